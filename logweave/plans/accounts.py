@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logweave.functions.text import split_fields
 from logweave.operators.relational import latest_per_key, smallest_keys, sorted_values_by_key
 from logweave.sources.tables import ACCOUNT_LINES, read_table
+from logweave.session import job
 
 MIN_FIELDS = 9
 
@@ -47,6 +48,7 @@ def account_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ACCOUNT_LINES).select("file_name", "line_no", "value")
 
 
+@job
 def account_records_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Account lines as named text fields; short lines go to ``account_quarantine``."""
     return parse_accounts(account_lines(spark, folder))
@@ -59,11 +61,13 @@ def latest_accounts(lines: DataFrame) -> DataFrame:
     return latest.select("user_id", "first_name", "last_name", "postal_code", "file_name", "line_no")
 
 
+@job
 def account_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert of all account exports keyed by user id, later lines replacing earlier ones."""
     return latest_accounts(account_lines(spark, folder))
 
 
+@job
 def account_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """User ids on two or more account lines, with the number of distinct line texts."""
     lines = account_lines(spark, folder)
@@ -74,12 +78,14 @@ def account_duplicates(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("lines") >= 2))
 
 
+@job
 def postal_code_user_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct account user ids per postal code (exact text)."""
     recs = parse_accounts(account_lines(spark, folder))
     return recs.groupBy("postal_code").agg(F.count_distinct("user_id").alias("users"))
 
 
+@job
 def names_by_postal_code(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """(first_name, last_name) pairs of the ``n`` smallest postal codes, duplicates kept, sorted."""
     recs = parse_accounts(account_lines(spark, folder))

@@ -16,6 +16,7 @@ from logweave.functions.text import split_fields
 from logweave.functions.xml import parse_activation_document
 from logweave.operators.relational import bounded_broadcast, count_by_key, latest_per_key, top_k
 from logweave.sources.tables import ACTIVATION_FILES, MODEL_LOOKUP, read_table
+from logweave.session import job
 
 # The lookup is a small reference file; it is broadcast only below this many rows.
 LOOKUP_BROADCAST_ROWS = 1_000_000
@@ -45,16 +46,19 @@ def activation_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ACTIVATION_FILES)
 
 
+@job
 def activation_models_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Activation XML files flattened to one row per activation element with its model text."""
     return activations(activation_files(spark, folder))
 
 
+@job
 def xml_bad_files(spark: SparkSession, folder: str) -> DataFrame:
     """Activation files that are not well-formed XML, set aside for inspection."""
     return bad_files(activation_files(spark, folder))
 
 
+@job
 def activations_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: whether it parses and how many activation elements it holds."""
     docs = parse_files(activation_files(spark, folder).select("file_name", "xml"))
@@ -67,17 +71,20 @@ def model_counts_of(acts: DataFrame) -> DataFrame:
     return count_by_key(acts, "model", "activations")
 
 
+@job
 def model_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Activations of every model, no limit."""
     return model_counts_of(activations(activation_files(spark, folder)))
 
 
+@job
 def top_activation_models(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` most activated models, ties broken by model text."""
     counts = model_counts(spark, folder)
     return top_k(counts, k, [F.desc("activations"), F.asc("model")]).select("activations", "model")
 
 
+@job
 def top_models_approx(spark: SparkSession, folder: str, k: int = 5, tracked: int = 10_000) -> DataFrame:
     """Approximate top ``k`` models from a mergeable frequent-items sketch.
 
@@ -116,6 +123,7 @@ def model_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, MODEL_LOOKUP).select("line_no", "value")
 
 
+@job
 def model_lookup_resolve(spark: SparkSession, folder: str) -> DataFrame:
     """The model-to-target lookup; for a repeated model the last line wins."""
     return resolve_lookup(model_lookup(spark, folder))
@@ -136,18 +144,21 @@ def untranslated(acts: DataFrame, lookup: DataFrame) -> DataFrame:
     return acts.join(small, "model", "left_anti").withColumn("reason", F.lit("unknown model"))
 
 
+@job
 def activation_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Each activation's model translated through the lookup (unknown models set aside)."""
     acts = activations(activation_files(spark, folder))
     return translate(acts, model_lookup_resolve(spark, folder)).select("file_name", "ordinal", "model", "target")
 
 
+@job
 def unknown_models(spark: SparkSession, folder: str) -> DataFrame:
     """Activation models the lookup does not cover, with their counts."""
     small = bounded_broadcast(model_lookup_resolve(spark, folder).select("model"), LOOKUP_BROADCAST_ROWS)
     return model_counts(spark, folder).join(small, "model", "left_anti")
 
 
+@job
 def target_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Translated activations per lookup target."""
     return count_by_key(activation_targets(spark, folder), "target", "activations")

@@ -21,6 +21,7 @@ from logweave.functions import json as J
 from logweave.functions.dates import date_key, time_key, wall_clock
 from logweave.operators.relational import count_by_key, latest_per_key, top_k
 from logweave.sources.tables import AUDIT_MESSAGES, read_table
+from logweave.session import job
 
 AUDIT_COLUMNS = ["id", "chain", "hotel", "brand", "region", "category", "subCategory", "userId",
                  "organization", "action", "creationDate", "creationTime", "code1", "code2", "code3",
@@ -116,16 +117,19 @@ def rejected(messages: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", F.col("_text").alias("value"), F.col("_reason").alias("reason")))
 
 
+@job
 def audit_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Audit messages rejected by the flattening, with their raw text."""
     return rejected(audit_messages(spark, folder))
 
 
+@job
 def audit_daily_action_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Changes per creation date and action."""
     return count_by_key(audit_records(audit_messages(spark, folder)), ["creationDate", "action"], "changes")
 
 
+@job
 def audit_hotel_ranking(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` (chain, hotel) pairs with most changes."""
     counts = count_by_key(audit_records(audit_messages(spark, folder)), ["chain", "hotel"], "changes")
@@ -133,6 +137,7 @@ def audit_hotel_ranking(spark: SparkSession, folder: str, k: int = 10) -> DataFr
             .select("rank", "chain", "hotel", "changes"))
 
 
+@job
 def audit_user_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Changes and distinct hotels per organization and user."""
     return (audit_records(audit_messages(spark, folder)).groupBy("organization", "userId")
@@ -150,6 +155,7 @@ def late_messages(messages: DataFrame, lateness: str = "1 hour") -> DataFrame:
                     F.floor(delay / F.lit(1_000_000)).cast("bigint").alias("delay_seconds")))
 
 
+@job
 def audit_late_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Audit changes that reached the broker more than an hour after they were made."""
     return late_messages(audit_messages(spark, folder))
@@ -172,6 +178,7 @@ def replay_dedup(messages: DataFrame) -> DataFrame:
                         *AUDIT_COLUMNS)
 
 
+@job
 def audit_replay_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Audit rows with re-sent copies of the same message removed."""
     return replay_dedup(audit_messages(spark, folder))
@@ -185,6 +192,7 @@ def entity_latest(rows: DataFrame) -> DataFrame:
     return latest_per_key(ordered, "id", ["_o1", "_o2", "_o3", "_o4"]).select(*AUDIT_COLUMNS)
 
 
+@job
 def audit_entity_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Current state per audited entity id (a delete is kept as the latest state)."""
     return entity_latest(valid_rows(audit_messages(spark, folder)))
@@ -224,6 +232,7 @@ def backfill(spark: SparkSession, messages: DataFrame, table: str, quarantine: s
     return read_audit_table(spark, table)
 
 
+@job
 def audit_backfill(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Rebuild the audit table from all retained messages; running it twice leaves the same rows."""
     from logweave.session import work_dir
@@ -232,6 +241,7 @@ def audit_backfill(spark: SparkSession, folder: str, table: str | None = None) -
     return backfill(spark, audit_messages(spark, folder), table, f"{base}/quarantine")
 
 
+@job
 def audit_day_slice(spark: SparkSession, folder: str, day: str = "20250615",
                     table: str | None = None) -> DataFrame:
     """One day of the audit table, read back with its declared string schema.

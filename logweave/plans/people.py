@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logweave.functions import json as J
 from logweave.functions.dates import iso_instant
 from logweave.sources.tables import PERSON_JSON, read_table
+from logweave.session import job
 
 
 def person_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +54,7 @@ def valid_people(docs: DataFrame) -> DataFrame:
                     F.variant_get("_doc", "$.children", "array<variant>").alias("_children"))
 
 
+@job
 def person_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Name, city and the first child's age of every valid document."""
     p = valid_people(person_json(spark, folder))
@@ -60,6 +62,7 @@ def person_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return p.select("file_name", "line_no", "name", "city", age.alias("first_child_age"))
 
 
+@job
 def person_children(spark: SparkSession, folder: str) -> DataFrame:
     """One row per child of each valid document, with its birth instant."""
     p = valid_people(person_json(spark, folder))
@@ -71,12 +74,14 @@ def person_children(spark: SparkSession, folder: str) -> DataFrame:
                        F.variant_get(c, "$.age", "int").alias("age"), birth.alias("birthdate"))
 
 
+@job
 def person_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that fail the required-field checks, value unchanged, with a reason."""
     d = checked(person_json(spark, folder)).where(F.col("_reason").isNotNull())
     return d.select("file_name", "line_no", "value", F.col("_reason").alias("reason"))
 
 
+@job
 def persons_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Valid people and their children per city."""
     p = valid_people(person_json(spark, folder))

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from logweave.functions.text import utf16_length, words
 from logweave.operators.relational import count_by_key, count_matching, top_k
 from logweave.sources.tables import TEXT_LINES, read_table
+from logweave.session import job
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TEXT_LINES)
 
 
+@job
 def line_match_counts(spark: SparkSession, folder: str,
                       needle_a: str = "a", needle_b: str = "b") -> DataFrame:
     """Lines containing ``needle_a`` and lines containing ``needle_b``, in one scan."""
@@ -36,23 +38,27 @@ def count_words(lines: DataFrame) -> DataFrame:
     return count_by_key(word_rows(lines), "word", "total")
 
 
+@job
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over the whole corpus as one batch."""
     return count_words(text_lines(spark, folder).select("value"))
 
 
+@job
 def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent words, ties broken by word."""
     counts = word_counts(spark, folder)
     return top_k(counts, k, [F.desc("total"), F.asc("word")], "rank").select("rank", "word", "total")
 
 
+@job
 def distinct_words_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct words (relative std. deviation ``rsd``)."""
     w = word_rows(text_lines(spark, folder).select("value"))
     return w.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
+@job
 def line_length_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: line count and min, max and mean UTF-16 line length."""
     lines = text_lines(spark, folder).select("file_name", utf16_length("value").alias("_len"))

@@ -19,6 +19,7 @@ from logweave.functions.weblog import PARSED_COLUMNS, parse_line
 from logweave.operators.relational import count_by_key, smallest_keys, sorted_values_by_key, top_k
 from logweave.plans.accounts import account_lines, latest_accounts, parse_accounts
 from logweave.sources.tables import WEBLOG_LINES, read_table
+from logweave.session import job
 
 PAGE_MARK = ".htm"
 IMAGE_MARK = ".jpg"
@@ -59,11 +60,13 @@ def page_hits(lines: DataFrame) -> DataFrame:
     return count_by_key(page_requests(lines), "user_id", "hits")
 
 
+@job
 def user_hit_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Hits per user id, most first, then user id by code point; no limit."""
     return page_hits(weblog_lines(spark, folder)).orderBy(F.desc("hits"), F.asc("user_id"))
 
 
+@job
 def user_ip_lists(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """All addresses (duplicates kept, sorted) of the ``n`` smallest user ids' page requests."""
     reqs = page_requests(weblog_lines(spark, folder))
@@ -79,12 +82,14 @@ def _hits_with_names(spark: SparkSession, folder: str) -> DataFrame:
     return hits.join(accounts, "user_id", "inner").select("user_id", "hits", "first_name", "last_name")
 
 
+@job
 def account_hits(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` busiest users' page hits with their account names (one row per account line)."""
     return top_k(_hits_with_names(spark, folder), n,
                  [F.desc("hits"), F.asc("user_id"), F.asc("first_name"), F.asc("last_name")])
 
 
+@job
 def account_hits_all(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every user's page hits joined to account names, stored as a Parquet table.
 
@@ -96,12 +101,14 @@ def account_hits_all(spark: SparkSession, folder: str, out: str | None = None) -
     return spark.read.parquet(out)
 
 
+@job
 def hits_without_account(spark: SparkSession, folder: str) -> DataFrame:
     """User ids with page hits that equal no account id as exact text."""
     ids = parse_accounts(account_lines(spark, folder)).select("user_id")
     return page_hits(weblog_lines(spark, folder)).join(ids, "user_id", "left_anti")
 
 
+@job
 def accounts_without_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Current accounts whose user id makes no page request."""
     hit_ids = page_requests(weblog_lines(spark, folder)).select("user_id")
@@ -116,6 +123,7 @@ def image_requests(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", first_token("value").alias("ip")))
 
 
+@job
 def image_request_ips(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Client address of every ``.jpg`` line, also saved as a text folder with one address per line."""
     from logweave.session import work_dir
@@ -125,6 +133,7 @@ def image_request_ips(spark: SparkSession, folder: str, out: str | None = None)
     return ips
 
 
+@job
 def image_line_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """UTF-16 length of every ``.jpg`` line."""
     lines = weblog_lines(spark, folder)
@@ -158,12 +167,14 @@ def weblog_rejects(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "value", F.col("_reason").alias("reason")))
 
 
+@job
 def weblog_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Typed columns of every valid web-log line."""
     return (parse_weblog(weblog_lines(spark, folder).select("file_name", "line_no", "value"))
             .select("file_name", "line_no", *PARSED_COLUMNS))
 
 
+@job
 def weblog_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every web-log line that fails parsing, with where it came from."""
     return weblog_rejects(weblog_lines(spark, folder).select("file_name", "line_no", "value"))
@@ -180,24 +191,28 @@ def kb_requests(parsed: DataFrame) -> DataFrame:
             .withColumn("doc_id", F.regexp_extract(doc_path, KB_DOC_PATH, 1)))
 
 
+@job
 def kb_doc_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and distinct signed-in users per knowledge-base document."""
     return (kb_requests(_parsed(spark, folder)).groupBy("doc_id")
             .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("user_id").alias("users")))
 
 
+@job
 def top_kb_docs(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most requested knowledge-base documents."""
     counts = count_by_key(kb_requests(_parsed(spark, folder)), "doc_id", "requests")
     return top_k(counts, k, [F.desc("requests"), F.asc("doc_id")], "rank").select("rank", "doc_id", "requests")
 
 
+@job
 def hourly_kb_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Knowledge-base requests per UTC hour of event time (late lines in their own hour)."""
     reqs = kb_requests(_parsed(spark, folder))
     return count_by_key(reqs.select(F.date_trunc("hour", "event_time").alias("hour")), "hour", "requests")
 
 
+@job
 def daily_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and bytes per UTC event date and status."""
     parsed = _parsed(spark, folder).withColumn("event_date", F.to_date("event_time"))
@@ -209,12 +224,14 @@ def _signed_in(spark: SparkSession, folder: str) -> DataFrame:
     return _parsed(spark, folder).where(F.col("user_id").isNotNull())
 
 
+@job
 def user_distinct_ips(spark: SparkSession, folder: str) -> DataFrame:
     """Per signed-in user: requests and exact distinct client addresses."""
     return (_signed_in(spark, folder).groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("distinct_ips")))
 
 
+@job
 def user_distinct_ips_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Per signed-in user: HyperLogLog++ estimate of distinct client addresses.
 
@@ -226,12 +243,14 @@ def user_distinct_ips_approx(spark: SparkSession, folder: str, rsd: float = 0.01
             .agg(F.approx_count_distinct("ip", rsd).cast("double").alias("distinct_ips")))
 
 
+@job
 def ip_hit_ranking(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` client addresses with the most valid requests."""
     counts = count_by_key(_parsed(spark, folder), "ip", "requests")
     return top_k(counts, k, [F.desc("requests"), F.asc("ip")], "rank").select("rank", "ip", "requests")
 
 
+@job
 def daily_top_users(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Per UTC event date, the ``k`` signed-in users with most ``.htm`` page requests."""
     pages = (_signed_in(spark, folder).where(F.col("path").contains(PAGE_MARK))
@@ -261,6 +280,7 @@ def late_lines(parsed: DataFrame, delay: str = "10 minutes") -> DataFrame:
             .select("file_name", "line_no", "event_time", "watermark"))
 
 
+@job
 def late_log_lines(spark: SparkSession, folder: str, delay: str = "10 minutes") -> DataFrame:
     """Valid lines that arrive after the event-time watermark of the file stream passed them."""
     lines = weblog_lines(spark, folder).select("file_name", "file_time", "line_no", "value")
@@ -298,6 +318,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
             .select("file_name", "original_file_name", "lines"))
 
 
+@job
 def weblog_resent_files(spark: SparkSession, folder: str) -> DataFrame:
     """Web-log files delivered again under another name with identical content."""
     return resent_files(weblog_lines(spark, folder).select("file_name", "file_time", "line_no", "value"))

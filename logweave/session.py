@@ -7,10 +7,16 @@ all executors. ``work_dir`` reads that setting from the running session.
 
 from __future__ import annotations
 
+import functools
+import tempfile
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+F_ = TypeVar("F_", bound=Callable)
+
 # Settings every job relies on. The session zone must be UTC: dates are
 # formatted from wall-clock text and daylight-saving gaps would shift them.
 SESSION_DEFAULTS = {
@@ -24,14 +30,16 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
-# Settings that can only be changed before the first stateful query runs.
-_RUNTIME_KEYS = [k for k in SESSION_DEFAULTS if k != "spark.sql.streaming.stateStore.providerClass"]
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime defaults to a session that was built elsewhere."""
-    for key in _RUNTIME_KEYS:
-        spark.conf.set(key, SESSION_DEFAULTS[key])
+    """Apply the defaults to a session that was built elsewhere.
+
+    The state store provider is recorded in each streaming checkpoint, so
+    changing it affects only queries started from a fresh checkpoint.
+    """
+    for key, value in SESSION_DEFAULTS.items():
+        spark.conf.set(key, value)
     return spark
 
 
@@ -63,6 +71,31 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
 
 
+def _ensure_checkpoint_root(spark: SparkSession) -> None:
+    """Keep the cluster's checkpoint folder; only a local session without one gets a fresh folder."""
+    try:
+        checkpoint_root(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Session defaults plus a checkpoint folder, as every job expects."""
+    configure(spark)
+    _ensure_checkpoint_root(spark)
+    return spark
+
+
+def job(fn: F_) -> F_:
+    """Mark a job entry point ``fn(spark, ...)``: the session is prepared before it runs."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        return fn(prepare(spark), *args, **kwargs)
+    return run  # type: ignore[return-value]
+
+
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/logweave/{job}/{uuid.uuid4().hex}"
