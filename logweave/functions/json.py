@@ -4,11 +4,18 @@ Payloads are parsed once into a ``VARIANT`` (``try_parse_json``), which
 keeps each value's JSON type. That makes the type rules exact where a
 schema-bound ``from_json`` would coerce: a number is not accepted where a
 string is required, and a quoted number is not an integer.
+
+A parsed document is used by many checks and extractions. ``let`` binds it
+once per row through a higher-order function, and ``rows_where`` selects
+rows by a computed record without a ``Filter`` the optimizer could push
+below the parse (which would repeat the parse inside every check).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -24,21 +31,49 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once per row, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def rows_where(df: DataFrame, record: str, keep: Callable[[Column], Column]) -> DataFrame:
+    """Rows whose struct column ``record`` satisfies ``keep``.
+
+    The selection is a generator over a zero-or-one element array, so the
+    expression behind ``record`` is computed once per row and never copied
+    into a pushed-down predicate.
+    """
+    others = [c for c in df.columns if c != record]
+    return df.select(*others, F.explode(F.filter(F.array(record), keep)).alias(record))
+
+
+def materialize(df: DataFrame, record: str) -> DataFrame:
+    """``df`` with the struct ``record`` computed once per row before any later filter.
+
+    Filters written afterwards stop at this point instead of being pushed
+    below it with the expression behind ``record`` copied into them.
+    """
+    return rows_where(df, record, lambda r: F.lit(True))
+
+
+def _node(doc: Column, path: str) -> Column:
+    return doc if path == "$" else F.variant_get(doc, path, "variant")
+
+
 def type_at(doc: Column, path: str) -> Column:
-    """JSON type name of the value at ``path`` (``STRING``, ``BIGINT``, ``OBJECT<...>`` ...).
+    """JSON type name of a scalar at ``path`` (``STRING``, ``BIGINT`` ...); null when missing.
 
-    Null when the path is missing; ``NULL`` for an explicit JSON null.
+    An explicit JSON null gives ``NULL``.
     """
-    node = doc if path == "$" else F.variant_get(doc, path, "variant")
-    return F.schema_of_variant(node)
+    return F.schema_of_variant(_node(doc, path))
 
 
 def is_object(doc: Column, path: str = "$") -> Column:
-    return F.coalesce(F.startswith(type_at(doc, path), F.lit("OBJECT")), F.lit(False))
+    return F.try_variant_get(doc, path, "map<string,variant>").isNotNull()
 
 
 def is_array(doc: Column, path: str = "$") -> Column:
-    return F.coalesce(F.startswith(type_at(doc, path), F.lit("ARRAY")), F.lit(False))
+    return F.try_variant_get(doc, path, "array<variant>").isNotNull()
 
 
 def is_string(doc: Column, path: str) -> Column:
@@ -57,4 +92,5 @@ def string_at(doc: Column, path: str) -> Column:
 
 def array_size(doc: Column, path: str) -> Column:
     """Number of elements of the array at ``path``; null when it is not an array."""
-    return F.when(is_array(doc, path), F.size(F.variant_get(doc, path, "array<variant>")))
+    arr = F.try_variant_get(doc, path, "array<variant>")
+    return F.when(arr.isNotNull(), F.size(arr))

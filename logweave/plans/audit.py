@@ -58,7 +58,7 @@ def _s(doc: Column, path: str) -> Column:
 
 
 def _reason(doc: Column, last_modified: Column) -> Column:
-    r = F.when(F.col("_text").isNull(), F.lit("null value"))
+    r = F.when(doc.isNull(), F.lit("null value or not JSON"))
     r = r.when(~J.is_object(doc), F.lit("value is not a JSON object"))
     r = r.when(F.coalesce(J.array_size(doc, "$.data"), F.lit(0)) == 0, F.lit("data missing or empty"))
     for path, label in REQUIRED_STRINGS:
@@ -70,40 +70,50 @@ def _reason(doc: Column, last_modified: Column) -> Column:
     return r.when(last_modified.isNull(), F.lit("lastModified is not a real date-time"))
 
 
+def _record(doc: Column) -> Column:
+    """Struct of ``_reason`` (null when valid), ``_last_modified`` and the 17 columns."""
+    def build(lm: Column) -> Column:
+        p, s = f"{D0}.properties", f"{D0}.scope"
+        cols = {
+            "id": _s(doc, f"{D0}.id"),
+            "chain": _s(doc, f"{s}.chainCode"),
+            "hotel": _s(doc, f"{s}.propertyCode"),
+            "brand": _s(doc, f"{s}.brandCode"),
+            "region": _s(doc, f"{s}.regionCode"),
+            "category": _s(doc, f"{p}.category"),
+            "subCategory": _s(doc, f"{p}.subCategory"),
+            "userId": _s(doc, "$.header.security.userId"),
+            "organization": _s(doc, "$.header.security.organization"),
+            "action": _s(doc, f"{p}.action"),
+            "creationDate": date_key(lm),
+            "creationTime": time_key(lm),
+            "code1": _s(doc, f"{p}.codes[0]"),
+            "code2": _s(doc, f"{p}.codes[1]"),
+            "code3": _s(doc, f"{p}.codes[2]"),
+            "date1": _s(doc, f"{p}.dates[0]"),
+            "date2": _s(doc, f"{p}.dates[1]"),
+        }
+        return F.struct(_reason(doc, lm).alias("_reason"), lm.alias("_last_modified"),
+                        *[v.alias(k) for k, v in cols.items()])
+    return J.let(wall_clock(J.string_at(doc, f"{D0}.lastModified")), build)
+
+
 def flatten(messages: DataFrame) -> DataFrame:
-    """Every message with ``_reason`` (null when valid), ``_last_modified`` and the 17 columns."""
-    text = J.utf8_text(F.col("value"))
-    d = messages.withColumn("_text", text).withColumn("_doc", J.parse(F.col("_text")))
-    doc = F.col("_doc")
-    lm = wall_clock(_s(doc, f"{D0}.lastModified"))
-    p, s = f"{D0}.properties", f"{D0}.scope"
-    cols = {
-        "id": _s(doc, f"{D0}.id"),
-        "chain": _s(doc, f"{s}.chainCode"),
-        "hotel": _s(doc, f"{s}.propertyCode"),
-        "brand": _s(doc, f"{s}.brandCode"),
-        "region": _s(doc, f"{s}.regionCode"),
-        "category": _s(doc, f"{p}.category"),
-        "subCategory": _s(doc, f"{p}.subCategory"),
-        "userId": _s(doc, "$.header.security.userId"),
-        "organization": _s(doc, "$.header.security.organization"),
-        "action": _s(doc, f"{p}.action"),
-        "creationDate": date_key(lm),
-        "creationTime": time_key(lm),
-        "code1": _s(doc, f"{p}.codes[0]"),
-        "code2": _s(doc, f"{p}.codes[1]"),
-        "code3": _s(doc, f"{p}.codes[2]"),
-        "date1": _s(doc, f"{p}.dates[0]"),
-        "date2": _s(doc, f"{p}.dates[1]"),
-    }
+    """Every message with ``_text`` (decoded value) and the struct ``_rec`` (see ``_record``).
+
+    The payload is decoded and parsed once per message.
+    """
     keep = [c for c in messages.columns if c != "value"]
-    return d.select(*keep, "_text", _reason(doc, lm).alias("_reason"), lm.alias("_last_modified"),
-                    *[v.alias(k) for k, v in cols.items()])
+    text = J.utf8_text(F.col("value"))
+    return messages.select(*keep, text.alias("_text"),
+                           J.let(J.parse(text), _record).alias("_rec"))
 
 
 def valid_rows(messages: DataFrame) -> DataFrame:
     """Valid messages: envelope columns, ``_last_modified`` and the 17 columns."""
-    return flatten(messages).where(F.col("_reason").isNull()).drop("_reason", "_text")
+    v = J.rows_where(flatten(messages), "_rec", lambda r: r["_reason"].isNull())
+    keep = [c for c in messages.columns if c != "value"]
+    return v.select(*keep, "_rec._last_modified", *[f"_rec.{c}" for c in AUDIT_COLUMNS])
 
 
 def audit_records(messages: DataFrame) -> DataFrame:
@@ -113,8 +123,9 @@ def audit_records(messages: DataFrame) -> DataFrame:
 
 def rejected(messages: DataFrame) -> DataFrame:
     """Invalid messages with their decoded text and a reason."""
-    return (flatten(messages).where(F.col("_reason").isNotNull())
-            .select("topic", "partition", "offset", F.col("_text").alias("value"), F.col("_reason").alias("reason")))
+    bad = J.rows_where(flatten(messages), "_rec", lambda r: r["_reason"].isNotNull())
+    return bad.select("topic", "partition", "offset", F.col("_text").alias("value"),
+                      F.col("_rec._reason").alias("reason"))
 
 
 @job
@@ -225,8 +236,7 @@ def backfill(spark: SparkSession, messages: DataFrame, table: str, quarantine: s
     Each creationDate partition present in the batch is replaced, not appended
     to. Invalid messages are written to ``quarantine`` when given.
     """
-    flat = flatten(messages)
-    write_partitions(flat.where(F.col("_reason").isNull()), table)
+    write_partitions(audit_records(messages), table)
     if quarantine:
         rejected(messages).write.mode("overwrite").parquet(quarantine)
     return read_audit_table(spark, table)

@@ -40,9 +40,10 @@ def _reason(doc: Column) -> Column:
 
 
 def checked(docs: DataFrame) -> DataFrame:
-    """Rows with ``_doc`` (variant) and ``_reason`` (null when valid)."""
-    d = docs.withColumn("_doc", J.parse(F.col("value")))
-    return d.withColumn("_reason", _reason(F.col("_doc")))
+    """Rows with ``_doc`` (variant) and ``_reason`` (null when valid), parsed once per row."""
+    rec = J.let(J.parse(F.col("value")), lambda d: F.struct(d.alias("doc"), _reason(d).alias("reason")))
+    d = J.materialize(docs.select("*", rec.alias("_rec")), "_rec")
+    return d.select(*docs.columns, F.col("_rec.doc").alias("_doc"), F.col("_rec.reason").alias("_reason"))
 
 
 def valid_people(docs: DataFrame) -> DataFrame:
