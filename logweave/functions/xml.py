@@ -19,12 +19,16 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Executors receive this module's functions by value, so the package need
 # not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PARSED_DOCUMENT = "struct<well_formed: boolean, models: array<string>>"
+PARSED_DOCUMENT = T.StructType([
+    T.StructField("well_formed", T.BooleanType()),
+    T.StructField("models", T.ArrayType(T.StringType())),
+])
 
 ROW_TAG = "activation"
 MODEL_TAG = "model"

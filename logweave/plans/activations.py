@@ -129,33 +129,37 @@ def model_lookup_resolve(spark: SparkSession, folder: str) -> DataFrame:
     return resolve_lookup(model_lookup(spark, folder))
 
 
+def checked_lookup(lookup: DataFrame) -> DataFrame:
+    """The resolved lookup (model, target), marked for broadcast once its size is checked."""
+    return bounded_broadcast(lookup.select("model", "target"), LOOKUP_BROADCAST_ROWS)
+
+
 def translate(acts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Activations whose model equals a lookup model exactly, with its target.
 
-    The resolved lookup is broadcast after its size is checked.
+    ``lookup`` comes from ``checked_lookup``.
     """
-    small = bounded_broadcast(lookup.select("model", "target"), LOOKUP_BROADCAST_ROWS)
-    return acts.join(small, "model", "inner")
+    return acts.join(lookup, "model", "inner")
 
 
 def untranslated(acts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Activations with no lookup entry, with reason ``unknown model``."""
-    small = bounded_broadcast(lookup.select("model"), LOOKUP_BROADCAST_ROWS)
-    return acts.join(small, "model", "left_anti").withColumn("reason", F.lit("unknown model"))
+    return acts.join(lookup.select("model"), "model", "left_anti").withColumn("reason", F.lit("unknown model"))
 
 
 @job
 def activation_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Each activation's model translated through the lookup (unknown models set aside)."""
     acts = activations(activation_files(spark, folder))
-    return translate(acts, model_lookup_resolve(spark, folder)).select("file_name", "ordinal", "model", "target")
+    lookup = checked_lookup(model_lookup_resolve(spark, folder))
+    return translate(acts, lookup).select("file_name", "ordinal", "model", "target")
 
 
 @job
 def unknown_models(spark: SparkSession, folder: str) -> DataFrame:
     """Activation models the lookup does not cover, with their counts."""
-    small = bounded_broadcast(model_lookup_resolve(spark, folder).select("model"), LOOKUP_BROADCAST_ROWS)
-    return model_counts(spark, folder).join(small, "model", "left_anti")
+    lookup = checked_lookup(model_lookup_resolve(spark, folder))
+    return model_counts(spark, folder).join(lookup.select("model"), "model", "left_anti")
 
 
 @job

@@ -59,7 +59,7 @@ def valid_people(docs: DataFrame) -> DataFrame:
 def person_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Name, city and the first child's age of every valid document."""
     p = valid_people(person_json(spark, folder))
-    age = F.variant_get(F.col("_children")[0], "$.age", "int")
+    age = F.try_variant_get(F.col("_children")[0], "$.age", "int")
     return p.select("file_name", "line_no", "name", "city", age.alias("first_child_age"))
 
 
@@ -72,7 +72,7 @@ def person_children(spark: SparkSession, folder: str) -> DataFrame:
     birth = iso_instant(F.when(J.is_string(c, "$.birthdate"), F.variant_get(c, "$.birthdate", "string")))
     return kids.select("file_name", "line_no", F.col("_i").cast("int").alias("child_index"),
                        F.variant_get(c, "$.name", "string").alias("child_name"),
-                       F.variant_get(c, "$.age", "int").alias("age"), birth.alias("birthdate"))
+                       F.try_variant_get(c, "$.age", "int").alias("age"), birth.alias("birthdate"))
 
 
 @job

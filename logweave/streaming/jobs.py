@@ -27,7 +27,7 @@ from logweave.plans import audit
 from logweave.plans.text import count_words
 from logweave.plans.tweets import authored, authors_by_range, bad_messages
 from logweave.plans.weblogs import parse_weblog, weblog_rejects
-from logweave.streaming.sinks import BATCH_ID, append_once, jdbc_append_once, show, write_batch
+from logweave.streaming.sinks import BATCH_ID, jdbc_append_once, show, write_batch
 
 DEFAULT_WORDS_SQL = "select word, count(*) as total from words group by word"
 
@@ -170,7 +170,7 @@ def activation_lookup(files: DataFrame, lookup: DataFrame, out: str, quarantine:
     ``lookup`` is resolved and cached once; its size is checked before it is
     broadcast to each batch. Unknown models and malformed files go to ``quarantine``.
     """
-    resolved = lookup.select("model", "target").persist()
+    resolved = acts.checked_lookup(lookup.select("model", "target").persist())
 
     def process(batch: DataFrame, batch_id: int) -> None:
         docs = acts.parse_files(batch).persist()
