@@ -46,7 +46,7 @@ def append_once(df: DataFrame, batch_id: int, stored: Callable[[], DataFrame | N
     existing = stored()
     if existing is not None:
         done = existing.where(F.col(BATCH_ID) == F.lit(batch_id)).select(BATCH_ID, *key)
-        rows = rows.join(done, [BATCH_ID, *key], "left_anti")
+        rows = rows.join(done, [BATCH_ID, *key], "left_anti").select(*rows.columns)
     append(rows)
 
 
