@@ -117,6 +117,7 @@ def test_latest_account_line_wins(spark):
     assert got == [("1", "New", "N", "222", "a.csv", 2)]
 
 
+# Made-up log lines for the test, including deliberately malformed ones.
 COMBINED = [
     '10.0.0.1 - 7 [01/Jun/2025:06:42:14 +0200] "GET /KBDOC-00012.html?x=1 HTTP/1.1" 200 512 "-" "Agent One/1.0 (x)"',
     '10.0.0.2 - - [31/Jun/2025:06:42:14 +0000] "GET /a.htm HTTP/1.1" 200 5 "-" "A"',
@@ -183,6 +184,7 @@ def test_activation_models_at_any_depth():
 
 
 def test_activation_model_text_rules():
+    # Made-up documents for the test; the last one but one is cut off on purpose.
     doc = ("<r><activation><model>x&amp;<![CDATA[<y>]]><b>z</b>\n</model></activation>"
            "<activation><model>a</model><x/><model>b</model></activation></r>")
     assert activation_models(doc) == (True, ["x&<y>z", "ab"])
@@ -243,6 +245,7 @@ def test_seeded_max_sum_over_explicit_partitions(spark):
 
 
 def test_bad_tweets_have_reasons_and_law_holds(spark):
+    # Made-up messages for the test: tombstones, wrong types, invalid UTF-8 and cut-off JSON.
     m = kafka_df(spark, [("tweets", 0, 0, '{"user":{"screen_name":"ann"}}'), ("tweets", 0, 1, None),
                          ("tweets", 0, 2, '{"user":{"screen_name":7}}'), ("tweets", 0, 3, '{"user":null}'),
                          ("tweets", 0, 4, '[1]'), ("tweets", 0, 5, b'{"user":{"screen_name":"\xff"}}'),
@@ -283,6 +286,7 @@ def test_audit_flatten_sample(spark):
 
 
 def test_audit_bad_rows_are_quarantined(spark):
+    # Made-up payloads for the test, each broken in one way.
     bads = [
         "{not json",
         AUDIT_OK.replace('"data": [{', '"data": [], "x": [{'),
@@ -329,6 +333,7 @@ PERSON = ('{"name": "joe", "address": {"street": "Bulevard", "city": "Helsinki"}
 
 
 def test_person_profile_children_and_quarantine(spark):
+    # Made-up person documents for the test, most of them invalid on purpose.
     docs = lines_df(spark, [PERSON,
                             '{"name": "a", "address": {"street": "s", "city": "c"}, "children": []}',
                             '{"name": "a", "address": {"street": "s", "city": null}, "children": [{"name": "x", "age": 1}]}',
@@ -348,3 +353,16 @@ def test_person_profile_children_and_quarantine(spark):
 def test_latest_per_key_with_hot_key(spark):
     df = spark.range(0, 5000).select((F.col("id") % 2).alias("k"), F.col("id").alias("o"), (F.col("id") * 10).alias("v"))
     assert sorted(rows(latest_per_key(df, "k", ["o"]))) == [(0, 4998, 49980), (1, 4999, 49990)]
+
+
+def test_file_readers_number_lookup_lines(spark, scratch):
+    from logweave.sources import files
+    path = f"{scratch}/lookup.txt"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("A old\nCD combo\n\nA new\n")
+    lines = files.numbered_lines(spark, path)
+    assert [(r[1], r[2]) for r in rows(lines)] == [(1, "A old"), (2, "CD combo"), (3, ""), (4, "A new")]
+    assert sorted(rows(activations.resolve_lookup(lines.select("line_no", "value")))) == \
+        [("A", "new", 4), ("CD", "combo", 2)]
+    assert [r[2] for r in rows(files.text_lines(spark, path))] == ["A old", "CD combo", "", "A new"]
+    assert rows(files.whole_documents(spark, path))[0][2] == "A old\nCD combo\n\nA new\n"

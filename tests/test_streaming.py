@@ -83,6 +83,7 @@ def test_append_once_skips_rows_already_stored_for_the_batch(spark, scratch):
 
 
 def test_model_counts_per_batch_from_xml_files(spark, scratch):
+    # Made-up XML files for the test; b.xml is cut off on purpose.
     inbox = f"{scratch}/in"
     put_text(inbox, "a.xml", "<r><activation><model>A</model></activation><activation/></r>", 1_700_000_000)
     put_text(inbox, "b.xml", "<r><activation><model>A", 1_700_000_010)
@@ -124,6 +125,7 @@ AUDIT = ('{{"header": {{"security": {{"userId": "u", "organization": "o"}}}}, "d
 
 
 def test_audit_ingest_partitions_by_date_and_quarantines(spark, scratch):
+    # Made-up audit records for the test, one of them broken on purpose.
     inbox = f"{scratch}/in"
     kafka_file(spark, inbox, "p1", [
         ("audit", 0, 0, AUDIT.format(id="e1", lm="2025-06-15T10:00:00", action="create")),
@@ -170,6 +172,7 @@ def test_constant_batches_repeat_the_same_rows(spark, scratch):
 
 
 def test_kafka_decode_replaces_invalid_bytes(spark, scratch):
+    # Made-up records for the test with deliberately invalid UTF-8 bytes.
     inbox = f"{scratch}/in"
     t = dt.datetime(2025, 6, 1)
     data = [(b"k\xff", b'{"a": "\xe2\x82"}', "tweets", 0, 0, t, 0), (None, None, "audit", 0, 0, t, 0),
