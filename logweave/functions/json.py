@@ -6,16 +6,16 @@ schema-bound ``from_json`` would coerce: a number is not accepted where a
 string is required, and a quoted number is not an integer.
 
 A parsed document is used by many checks and extractions. ``let`` binds it
-once per row through a higher-order function, and ``rows_where`` selects
-rows by a computed record without a ``Filter`` the optimizer could push
-below the parse (which would repeat the parse inside every check).
+once per row through a higher-order function; ``operators.relational.rows_where``
+then selects rows by the computed record without a ``Filter`` the optimizer
+could push below the parse (which would repeat the parse inside every check).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -36,26 +36,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def rows_where(df: DataFrame, record: str, keep: Callable[[Column], Column]) -> DataFrame:
-    """Rows whose struct column ``record`` satisfies ``keep``.
-
-    The selection is a generator over a zero-or-one element array, so the
-    expression behind ``record`` is computed once per row and never copied
-    into a pushed-down predicate.
-    """
-    others = [c for c in df.columns if c != record]
-    return df.select(*others, F.explode(F.filter(F.array(record), keep)).alias(record))
-
-
-def materialize(df: DataFrame, record: str) -> DataFrame:
-    """``df`` with the struct ``record`` computed once per row before any later filter.
-
-    Filters written afterwards stop at this point instead of being pushed
-    below it with the expression behind ``record`` copied into them.
-    """
-    return rows_where(df, record, lambda r: F.lit(True))
-
-
 def _node(doc: Column, path: str) -> Column:
     return doc if path == "$" else F.variant_get(doc, path, "variant")
 

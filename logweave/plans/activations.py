@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import split_fields
 from logweave.functions.xml import parse_activation_document
-from logweave.operators.relational import bounded_broadcast, count_by_key, latest_per_key, top_k
+from logweave.operators.relational import bounded_broadcast, count_by_key, latest_per_key, rows_where, top_k
 from logweave.sources.tables import ACTIVATION_FILES, MODEL_LOOKUP, read_table
 from logweave.session import job
 
@@ -27,19 +27,26 @@ def parse_files(files: DataFrame) -> DataFrame:
     return files.withColumn("_doc", parse_activation_document("xml"))
 
 
+def well_formed(docs: DataFrame, keep: bool = True) -> DataFrame:
+    """Parsed files that are (or, with ``keep=False``, are not) well-formed.
+
+    Selected behind a generator so the parser runs once per file and never
+    inside a predicate pushed below the scan's redistribution.
+    """
+    return rows_where(docs, "_doc", (lambda d: d["well_formed"]) if keep else (lambda d: ~d["well_formed"]))
+
+
 def activations(files: DataFrame) -> DataFrame:
     """One row per activation of the well-formed files: file_name, ordinal (1-based), model."""
-    docs = parse_files(files.select("file_name", "xml"))
-    return (docs.where(F.col("_doc.well_formed"))
-            .select("file_name", F.posexplode("_doc.models").alias("_pos", "model"))
+    docs = well_formed(parse_files(files.select("file_name", "xml")))
+    return (docs.select("file_name", F.posexplode("_doc.models").alias("_pos", "model"))
             .select("file_name", (F.col("_pos") + 1).cast("int").alias("ordinal"), "model"))
 
 
 def bad_files(files: DataFrame) -> DataFrame:
     """Files whose xml is not a well-formed document, with arrival time and length."""
-    docs = parse_files(files.select("file_name", "file_time", "xml"))
-    return (docs.where(~F.col("_doc.well_formed"))
-            .select("file_name", "file_time", F.length("xml").cast("bigint").alias("length")))
+    docs = well_formed(parse_files(files.select("file_name", "file_time", "xml")), keep=False)
+    return (docs.select("file_name", "file_time", F.length("xml").cast("bigint").alias("length")))
 
 
 def activation_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from logweave.functions import json as J
 from logweave.functions.dates import date_key, time_key, wall_clock
-from logweave.operators.relational import count_by_key, latest_per_key, top_k
+from logweave.operators.relational import count_by_key, latest_per_key, rows_where, top_k
 from logweave.sources.tables import AUDIT_MESSAGES, read_table
 from logweave.session import job
 
@@ -111,7 +111,7 @@ def flatten(messages: DataFrame) -> DataFrame:
 
 def valid_rows(messages: DataFrame) -> DataFrame:
     """Valid messages: envelope columns, ``_last_modified`` and the 17 columns."""
-    v = J.rows_where(flatten(messages), "_rec", lambda r: r["_reason"].isNull())
+    v = rows_where(flatten(messages), "_rec", lambda r: r["_reason"].isNull())
     keep = [c for c in messages.columns if c != "value"]
     return v.select(*keep, "_rec._last_modified", *[f"_rec.{c}" for c in AUDIT_COLUMNS])
 
@@ -123,7 +123,7 @@ def audit_records(messages: DataFrame) -> DataFrame:
 
 def rejected(messages: DataFrame) -> DataFrame:
     """Invalid messages with their decoded text and a reason."""
-    bad = J.rows_where(flatten(messages), "_rec", lambda r: r["_reason"].isNotNull())
+    bad = rows_where(flatten(messages), "_rec", lambda r: r["_reason"].isNotNull())
     return bad.select("topic", "partition", "offset", F.col("_text").alias("value"),
                       F.col("_rec._reason").alias("reason"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions import json as J
 from logweave.functions.dates import iso_instant
+from logweave.operators.relational import materialize
 from logweave.sources.tables import PERSON_JSON, read_table
 from logweave.session import job
 
@@ -42,7 +43,7 @@ def _reason(doc: Column) -> Column:
 def checked(docs: DataFrame) -> DataFrame:
     """Rows with ``_doc`` (variant) and ``_reason`` (null when valid), parsed once per row."""
     rec = J.let(J.parse(F.col("value")), lambda d: F.struct(d.alias("doc"), _reason(d).alias("reason")))
-    d = J.materialize(docs.select("*", rec.alias("_rec")), "_rec")
+    d = materialize(docs.select("*", rec.alias("_rec")), "_rec")
     return d.select(*docs.columns, F.col("_rec.doc").alias("_doc"), F.col("_rec.reason").alias("_reason"))
 
 

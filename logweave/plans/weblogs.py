@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import first_token, split_fields, utf16_length
 from logweave.functions.weblog import PARSED_COLUMNS, parse_line
-from logweave.operators.relational import count_by_key, smallest_keys, sorted_values_by_key, top_k
+from logweave.operators.relational import bounded_broadcast, count_by_key, smallest_keys, sorted_values_by_key, top_k
 from logweave.plans.accounts import account_lines, latest_accounts, parse_accounts
 from logweave.sources.tables import WEBLOG_LINES, read_table
 from logweave.session import job
@@ -26,6 +26,9 @@ IMAGE_MARK = ".jpg"
 KB_DOC_PATH = r"^/KBDOC-([0-9]+)\.html$"
 MIN_FIELDS = 3
 
+# Per-file summaries are broadcast only below this many files.
+FILE_BROADCAST_ROWS = 1_000_000
+
 
 def weblog_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, WEBLOG_LINES)
@@ -294,7 +297,8 @@ def resent_files(lines: DataFrame) -> DataFrame:
     order-free 64-bit hash sums), so files are grouped without comparing
     lines pairwise. Every later file of a group is then checked line by line
     against the group's earliest file only; a fingerprint collision fails that
-    check and is not reported.
+    check and is not reported. Only the lines of those files take part in the
+    check.
     """
     h1 = F.xxhash64("line_no", "value").cast("decimal(38,0)")
     h2 = F.hash("value", "line_no").cast("decimal(38,0)")
@@ -305,13 +309,19 @@ def resent_files(lines: DataFrame) -> DataFrame:
               .agg(F.min("file_time").alias("file_time"), F.count(F.lit(1)).alias("lines"),
                    F.sum("_h1").alias("_h1"), F.sum("_h2").alias("_h2")))
     w = Window.partitionBy("lines", "_h1", "_h2").orderBy("file_time", "file_name")
+    # One row per later copy: small, and read three times below, so it is
+    # computed once and checkpointed to the shared checkpoint folder.
     candidates = (prints.withColumn("original_file_name", F.first("file_name").over(w))
                   .where(F.col("file_name") != F.col("original_file_name"))
-                  .select("file_name", "original_file_name", "lines"))
-    copy = lines.select("file_name", "line_no", "value")
-    orig = lines.select(F.col("file_name").alias("original_file_name"), "line_no", "value")
-    matched = (candidates.join(copy, "file_name")
-               .join(orig, ["original_file_name", "line_no", "value"])
+                  .select("file_name", "original_file_name", "lines")).checkpoint()
+    # Only the lines of candidate copies and of their originals are compared.
+    copy = lines.select("file_name", "line_no", "value").join(
+        bounded_broadcast(candidates, FILE_BROADCAST_ROWS), "file_name")
+    originals = candidates.select(F.col("original_file_name").alias("file_name")).distinct()
+    orig = (lines.select("file_name", "line_no", "value")
+            .join(bounded_broadcast(originals, FILE_BROADCAST_ROWS), "file_name", "left_semi")
+            .withColumnRenamed("file_name", "original_file_name"))
+    matched = (copy.join(orig, ["original_file_name", "line_no", "value"])
                .groupBy("file_name", "original_file_name", "lines")
                .agg(F.count_distinct("line_no", "value").alias("_same")))
     return (matched.where(F.col("_same") == F.col("lines"))

@@ -152,12 +152,12 @@ def model_counts_per_batch(files: DataFrame, out: str, quarantine: str, checkpoi
     """Model counts of each batch of arriving XML files; malformed files go to ``quarantine``."""
     def process(batch: DataFrame, batch_id: int) -> None:
         docs = acts.parse_files(batch).persist()
-        good = docs.where(F.col("_doc.well_formed"))
-        rows = good.select(F.explode("_doc.models").alias("model"))
+        rows = acts.well_formed(docs).select(F.explode("_doc.models").alias("model"))
         counts = acts.model_counts_of(rows)
         show(counts, batch_id, console_rows)
         write_batch(counts, batch_id, out)
-        bad = docs.where(~F.col("_doc.well_formed")).select("file_name", "file_time", F.lit("not well-formed XML").alias("reason"))
+        bad = acts.well_formed(docs, keep=False).select("file_name", "file_time",
+                                                        F.lit("not well-formed XML").alias("reason"))
         write_batch(bad, batch_id, quarantine)
         docs.unpersist()
     return start(files, process, checkpoint, trigger)
@@ -174,12 +174,12 @@ def activation_lookup(files: DataFrame, lookup: DataFrame, out: str, quarantine:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         docs = acts.parse_files(batch).persist()
-        rows = (docs.where(F.col("_doc.well_formed"))
+        rows = (acts.well_formed(docs)
                 .select("file_name", F.posexplode("_doc.models").alias("_pos", "model"))
                 .select("file_name", (F.col("_pos") + 1).cast("int").alias("ordinal"), "model"))
         write_batch(acts.translate(rows, resolved).select("model", "target"), batch_id, out)
         unknown = acts.untranslated(rows, resolved).select("file_name", "ordinal", "model", "reason")
-        malformed = docs.where(~F.col("_doc.well_formed")).select(
+        malformed = acts.well_formed(docs, keep=False).select(
             "file_name", F.lit(None).cast("int").alias("ordinal"), F.lit(None).cast("string").alias("model"),
             F.lit("not well-formed XML").alias("reason"))
         write_batch(unknown.unionByName(malformed), batch_id, quarantine)
