@@ -52,18 +52,21 @@ def parse_line(value: Column) -> dict[str, Column]:
     the logged local time minus its offset, null when that calendar date or
     time does not exist.
     """
-    t = F.split(value, " ", 12)
-    stamp = F.concat(_without_first(t[3]), F.lit(" "), _without_last(t[4]))
+    parts = F.split(value, " ", 12)
+
+    def t(i: int) -> Column:
+        return F.get(parts, i)  # null, not an error, on a line with fewer fields
+    stamp = F.concat(_without_first(t(3)), F.lit(" "), _without_last(t(4)))
     return {
         "_shape_ok": value.rlike(LINE_PATTERN),
-        "ip": t[0],
-        "user_id": _dash_is_null(t[2]),
+        "ip": t(0),
+        "user_id": _dash_is_null(t(2)),
         "event_time": F.try_to_timestamp(stamp, F.lit(TIME_FORMAT)),
-        "method": _without_first(t[5]),
-        "path": t[6],
-        "protocol": _without_last(t[7]),
-        "status": t[8].cast("int"),
-        "bytes": F.when(t[9] == F.lit("-"), F.lit(None).cast("bigint")).otherwise(t[9].try_cast("bigint")),
-        "referer": _dash_is_null(_inner(t[10])),
-        "agent": _inner(t[11]),
+        "method": _without_first(t(5)),
+        "path": t(6),
+        "protocol": _without_last(t(7)),
+        "status": t(8).try_cast("int"),
+        "bytes": F.when(t(9) == F.lit("-"), F.lit(None).cast("bigint")).otherwise(t(9).try_cast("bigint")),
+        "referer": _dash_is_null(_inner(t(10))),
+        "agent": _inner(t(11)),
     }

@@ -31,8 +31,8 @@ def parse_accounts(lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     return (_split(lines).where(F.size(f) >= MIN_FIELDS)
             .select("file_name", "line_no",
-                    f[USER_ID].alias("user_id"), f[FIRST_NAME].alias("first_name"),
-                    f[LAST_NAME].alias("last_name"), f[POSTAL_CODE].alias("postal_code")))
+                    F.get(f, USER_ID).alias("user_id"), F.get(f, FIRST_NAME).alias("first_name"),
+                    F.get(f, LAST_NAME).alias("last_name"), F.get(f, POSTAL_CODE).alias("postal_code")))
 
 
 def account_quarantine(lines: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def account_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """User ids on two or more account lines, with the number of distinct line texts."""
     lines = account_lines(spark, folder)
     recs = (_split(lines).where(F.size("_f") >= MIN_FIELDS)
-            .select(F.col("_f")[USER_ID].alias("user_id"), "value"))
+            .select(F.get(F.col("_f"), USER_ID).alias("user_id"), "value"))
     return (recs.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("value").alias("distinct_versions"))
             .where(F.col("lines") >= 2))

@@ -116,7 +116,7 @@ def _lookup_tokens(lines: DataFrame) -> DataFrame:
 def resolve_lookup(lines: DataFrame) -> DataFrame:
     """model -> target from lines with at least two space tokens; the greatest line_no wins."""
     good = (_lookup_tokens(lines).where(F.size("_t") >= 2)
-            .select(F.col("_t")[0].alias("model"), F.col("_t")[1].alias("target"), "line_no"))
+            .select(F.get("_t", 0).alias("model"), F.get("_t", 1).alias("target"), "line_no"))
     return latest_per_key(good, "model", ["line_no"]).select("model", "target", "line_no")
 
 

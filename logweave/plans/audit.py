@@ -54,7 +54,7 @@ def audit_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _s(doc: Column, path: str) -> Column:
-    return F.variant_get(doc, path, "string")
+    return F.try_variant_get(doc, path, "string")
 
 
 def _reason(doc: Column, last_modified: Column) -> Column:

@@ -28,7 +28,7 @@ def _child_ok(child: Column) -> Column:
 
 
 def _reason(doc: Column) -> Column:
-    kids = F.variant_get(doc, "$.children", "array<variant>")
+    kids = F.try_variant_get(doc, "$.children", "array<variant>")
     return (F.when(doc.isNull(), F.lit("not valid JSON"))
             .when(~J.is_object(doc), F.lit("not a JSON object"))
             .when(~J.is_string(doc, "$.name"), F.lit("name missing or not a string"))
@@ -51,16 +51,16 @@ def valid_people(docs: DataFrame) -> DataFrame:
     """Valid documents with name, city and the children array."""
     d = checked(docs).where(F.col("_reason").isNull())
     return d.select("file_name", "line_no",
-                    F.variant_get("_doc", "$.name", "string").alias("name"),
-                    F.variant_get("_doc", "$.address.city", "string").alias("city"),
-                    F.variant_get("_doc", "$.children", "array<variant>").alias("_children"))
+                    F.try_variant_get("_doc", "$.name", "string").alias("name"),
+                    F.try_variant_get("_doc", "$.address.city", "string").alias("city"),
+                    F.try_variant_get("_doc", "$.children", "array<variant>").alias("_children"))
 
 
 @job
 def person_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Name, city and the first child's age of every valid document."""
     p = valid_people(person_json(spark, folder))
-    age = F.try_variant_get(F.col("_children")[0], "$.age", "int")
+    age = F.try_variant_get(F.get("_children", 0), "$.age", "int")
     return p.select("file_name", "line_no", "name", "city", age.alias("first_child_age"))
 
 
@@ -70,9 +70,9 @@ def person_children(spark: SparkSession, folder: str) -> DataFrame:
     p = valid_people(person_json(spark, folder))
     kids = p.select("file_name", "line_no", F.posexplode("_children").alias("_i", "_c"))
     c = F.col("_c")
-    birth = iso_instant(F.when(J.is_string(c, "$.birthdate"), F.variant_get(c, "$.birthdate", "string")))
+    birth = iso_instant(F.when(J.is_string(c, "$.birthdate"), F.try_variant_get(c, "$.birthdate", "string")))
     return kids.select("file_name", "line_no", F.col("_i").cast("int").alias("child_index"),
-                       F.variant_get(c, "$.name", "string").alias("child_name"),
+                       F.try_variant_get(c, "$.name", "string").alias("child_name"),
                        F.try_variant_get(c, "$.age", "int").alias("age"), birth.alias("birthdate"))
 
 

@@ -46,7 +46,7 @@ def page_requests(lines: DataFrame) -> DataFrame:
     return (lines.where(F.col("value").contains(PAGE_MARK))
             .select("file_name", "line_no", f.alias("_f"))
             .where(F.size("_f") >= MIN_FIELDS)
-            .select("file_name", "line_no", F.col("_f")[0].alias("ip"), F.col("_f")[2].alias("user_id")))
+            .select("file_name", "line_no", F.get("_f", 0).alias("ip"), F.get("_f", 2).alias("user_id")))
 
 
 def page_request_quarantine(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
-F_ = TypeVar("F_", bound=Callable)
+JobFn = TypeVar("JobFn", bound=Callable)
 
 # Settings every job relies on. The session zone must be UTC: dates are
 # formatted from wall-clock text and daylight-saving gaps would shift them.
@@ -88,12 +88,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def job(fn: F_) -> F_:
+def job(fn: JobFn) -> JobFn:
     """Mark a job entry point ``fn(spark, ...)``: the session is prepared before it runs."""
     @functools.wraps(fn)
     def run(spark: SparkSession, *args, **kwargs):
         return fn(prepare(spark), *args, **kwargs)
-    return run  # type: ignore[return-value]
+    return run
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

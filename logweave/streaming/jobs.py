@@ -258,7 +258,7 @@ def tweet_author_counts_dedup(messages: DataFrame, out: str, checkpoint: str,
     """
     a = authored(messages)
     doc = F.col("_doc")
-    tweet = F.when(J.is_integer(doc, "$.id"), F.concat(F.lit("id:"), F.variant_get(doc, "$.id", "string"))) \
+    tweet = F.when(J.is_integer(doc, "$.id"), F.concat(F.lit("id:"), F.try_variant_get(doc, "$.id", "string"))) \
         .otherwise(F.concat_ws(":", F.lit("at"), F.col("topic"), F.col("partition").cast("string"),
                                F.col("offset").cast("string")))
     counts = (a.select("screen_name", tweet.alias("tweet"))
