@@ -32,6 +32,17 @@ def count_by_key(df: DataFrame, keys: Sequence[str] | str, name: str = "count")
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def approx_distinct(col: Column | str, lg_k: int = 14) -> Column:
+    """Estimated number of distinct values, as a double, from a mergeable HLL sketch.
+
+    Each task builds a DataSketches HLL sketch per group and the sketches are
+    unioned after the shuffle, so no value list ever travels. Small groups stay
+    in the sketch's exact list mode; large ones have a relative standard error
+    of about ``1.04 / sqrt(2 ** lg_k)`` (0.8 % at the default).
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str | None = None) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a bounded top-k, not a full sort.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.text import utf16_length, words
-from logweave.operators.relational import count_by_key, count_matching, top_k
+from logweave.operators.relational import approx_distinct, count_by_key, count_matching, top_k
 from logweave.sources.tables import TEXT_LINES, read_table
 from logweave.session import job
 
@@ -52,10 +52,10 @@ def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 
 @job
-def distinct_words_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct words (relative std. deviation ``rsd``)."""
+def distinct_words_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimate of the number of distinct words (see ``operators.relational.approx_distinct``)."""
     w = word_rows(text_lines(spark, folder).select("value"))
-    return w.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+    return w.agg(approx_distinct("word").alias("distinct_words"))
 
 
 @job

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import first_token, split_fields, utf16_length
 from logweave.functions.weblog import PARSED_COLUMNS, parse_line
-from logweave.operators.relational import bounded_broadcast, count_by_key, smallest_keys, sorted_values_by_key, top_k
+from logweave.operators.relational import approx_distinct, bounded_broadcast, count_by_key, smallest_keys, sorted_values_by_key, top_k
 from logweave.plans.accounts import account_lines, latest_accounts, parse_accounts
 from logweave.sources.tables import WEBLOG_LINES, read_table
 from logweave.session import job
@@ -235,15 +235,14 @@ def user_distinct_ips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def user_distinct_ips_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Per signed-in user: HyperLogLog++ estimate of distinct client addresses.
+def user_distinct_ips_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per signed-in user: sketch estimate of distinct client addresses.
 
-    ``rsd`` is the relative standard deviation of the estimate; at 0.01 a 5 %
-    error is five standard deviations. Sketches merge map-side, so a hot user
-    never ships its addresses through the shuffle.
+    Sketches merge map-side, so a hot user never ships its addresses through
+    the shuffle; see ``operators.relational.approx_distinct`` for the error.
     """
     return (_signed_in(spark, folder).groupBy("user_id")
-            .agg(F.approx_count_distinct("ip", rsd).cast("double").alias("distinct_ips")))
+            .agg(approx_distinct("ip").alias("distinct_ips")))
 
 
 @job

@@ -213,3 +213,11 @@ def test_activation_files_parse_consistently(spark, sf001):
     unknown = sum(r[1] for r in rows(activations.unknown_models(spark, sf001)))
     assert targets + unknown == sum(extract.values())
     assert sum(r[1] for r in rows(activations.target_counts(spark, sf001))) == targets
+
+
+def test_per_user_estimates_hold_the_bound_at_larger_scale(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    approx = {r[0]: r[1] for r in rows(weblogs.user_distinct_ips_approx(spark, folder))}
+    exact = {r[0]: r[2] for r in rows(weblogs.user_distinct_ips(spark, folder))}
+    assert approx.keys() == exact.keys()
+    assert max(abs(approx[k] - v) / v for k, v in exact.items()) <= 0.05
