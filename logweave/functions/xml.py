@@ -28,44 +28,57 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PARSED_DOCUMENT = T.StructType([
     T.StructField("well_formed", T.BooleanType()),
     T.StructField("models", T.ArrayType(T.StringType())),
+    T.StructField("accounts", T.ArrayType(T.StringType())),
 ])
 
 ROW_TAG = "activation"
 MODEL_TAG = "model"
+ACCOUNT_TAG = "account"
 
 
 def _local(tag: object) -> str:
     return tag.rsplit("}", 1)[-1] if isinstance(tag, str) else ""
 
 
-def activation_models(text: str | None) -> tuple[bool, list[str]]:
-    """Well-formedness and, for every ``activation`` element at any depth, its model text.
+def activation_fields(text: str | None) -> tuple[bool, list[str], list[str | None]]:
+    """Well-formedness and, for every ``activation`` element at any depth, its model and account.
 
     The model text is the text of all direct ``model`` children in order,
     nested markup dropped, entities and CDATA decoded, line breaks removed and
-    other spaces kept; ``''`` when there is no ``model`` child.
+    other spaces kept; ``''`` when there is no ``model`` child. The account is
+    the text of the first direct ``account`` child with surrounding white space
+    removed, or None when there is none.
     """
     if text is None:
-        return False, []
+        return False, [], []
     try:
         root = ET.fromstring(text)
     except ET.ParseError:
-        return False, []
-    models = []
+        return False, [], []
+    models, accounts = [], []
     for el in root.iter():
         if _local(el.tag) != ROW_TAG:
             continue
         parts = ["".join(child.itertext()) for child in el if _local(child.tag) == MODEL_TAG]
         models.append("".join(parts).replace("\r", "").replace("\n", ""))
-    return True, models
+        account = next((child for child in el if _local(child.tag) == ACCOUNT_TAG), None)
+        accounts.append(None if account is None else "".join(account.itertext()).strip())
+    return True, models, accounts
+
+
+def activation_models(text: str | None) -> tuple[bool, list[str]]:
+    """Well-formedness and the model text of every ``activation`` element (see ``activation_fields``)."""
+    ok, models, _ = activation_fields(text)
+    return ok, models
 
 
 @F.pandas_udf(PARSED_DOCUMENT)
 def _parse_documents(xml: pd.Series) -> pd.DataFrame:
-    parsed = [activation_models(x) for x in xml]
-    return pd.DataFrame({"well_formed": [p[0] for p in parsed], "models": [p[1] for p in parsed]})
+    parsed = [activation_fields(x) for x in xml]
+    return pd.DataFrame({"well_formed": [p[0] for p in parsed], "models": [p[1] for p in parsed],
+                         "accounts": [p[2] for p in parsed]})
 
 
 def parse_activation_document(xml: Column | str) -> Column:
-    """``struct<well_formed, models>`` for a column of whole XML documents."""
+    """``struct<well_formed, models, accounts>`` for a column of whole XML documents."""
     return _parse_documents(F.col(xml) if isinstance(xml, str) else xml)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logweave.functions.text import split_fields
 from logweave.functions.xml import parse_activation_document
 from logweave.operators.relational import bounded_broadcast, count_by_key, latest_per_key, rows_where, top_k
+from logweave.plans.accounts import account_lines, latest_accounts
 from logweave.sources.tables import ACTIVATION_FILES, MODEL_LOOKUP, read_table
 from logweave.session import job
 
@@ -43,6 +44,15 @@ def activations(files: DataFrame) -> DataFrame:
             .select("file_name", (F.col("_pos") + 1).cast("int").alias("ordinal"), "model"))
 
 
+def activation_accounts(files: DataFrame) -> DataFrame:
+    """One row per activation of the well-formed files: file_name, ordinal, account, model."""
+    docs = well_formed(parse_files(files.select("file_name", "xml")))
+    pairs = F.arrays_zip(F.col("_doc.accounts").alias("account"), F.col("_doc.models").alias("model"))
+    return (docs.select("file_name", F.posexplode(pairs).alias("_pos", "_a"))
+            .select("file_name", (F.col("_pos") + 1).cast("int").alias("ordinal"),
+                    F.col("_a.account").alias("account"), F.col("_a.model").alias("model")))
+
+
 def bad_files(files: DataFrame) -> DataFrame:
     """Files whose xml is not a well-formed document, with arrival time and length."""
     docs = well_formed(parse_files(files.select("file_name", "file_time", "xml")), keep=False)
@@ -173,3 +183,21 @@ def unknown_models(spark: SparkSession, folder: str) -> DataFrame:
 def target_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Translated activations per lookup target."""
     return count_by_key(activation_targets(spark, folder), "target", "activations")
+
+
+@job
+def activations_by_postal_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Activations per postal code of the activating account.
+
+    An activation's ``account`` is matched as exact text against the user ids
+    of the current account table (the last line per user id); activations with
+    no matching account are left out. Activations are counted per account
+    before the join, so the join meets one row per account, and a busy
+    account adds no skew to it.
+    """
+    per_account = count_by_key(activation_accounts(activation_files(spark, folder))
+                               .where(F.col("account").isNotNull()), "account", "activations")
+    current = latest_accounts(account_lines(spark, folder)).select(
+        F.col("user_id").alias("account"), "postal_code")
+    return (per_account.join(current, "account")
+            .groupBy("postal_code").agg(F.sum("activations").cast("bigint").alias("activations")))

@@ -221,3 +221,23 @@ def test_per_user_estimates_hold_the_bound_at_larger_scale(spark, data_root):
     exact = {r[0]: r[2] for r in rows(weblogs.user_distinct_ips(spark, folder))}
     assert approx.keys() == exact.keys()
     assert max(abs(approx[k] - v) / v for k, v in exact.items()) <= 0.05
+
+
+def test_activations_by_postal_code_match_python(spark, sf001):
+    import xml.etree.ElementTree as ET
+    latest = {}
+    for r in sorted(table(sf001, "account_lines"), key=lambda r: (r["file_name"], r["line_no"])):
+        f = r["value"].rstrip(",").split(",") if r["value"].rstrip(",") else ([""] if r["value"] == "" else [])
+        if len(f) >= 9:
+            latest[f[0]] = f[8]
+    want = collections.Counter()
+    for r in table(sf001, "activation_files"):
+        try:
+            root = ET.fromstring(r["xml"])
+        except ET.ParseError:
+            continue
+        for el in root.iter("activation"):
+            acc = el.find("account")
+            if acc is not None and "".join(acc.itertext()).strip() in latest:
+                want[latest["".join(acc.itertext()).strip()]] += 1
+    assert dict(rows(activations.activations_by_postal_code(spark, sf001))) == dict(want)
