@@ -269,11 +269,14 @@ def tweet_author_counts_dedup(messages: DataFrame, out: str, checkpoint: str,
 
 # ---------------------------------------------------------------- upserts
 
+# Order of changes to one entity: wall-clock time, broker time, partition, offset.
+ENTITY_ORDER = ["_o1", "_o2", "_o3", "_o4"]
 
-def _committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Versions of a versioned table whose write finished (``v=<n>`` folders with ``_SUCCESS``)."""
+
+def _committed_versions(spark: SparkSession, folder: str) -> list[int]:
+    """Versions under ``folder`` whose write finished (``v=<n>`` folders holding ``_SUCCESS``)."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
+    path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
@@ -285,47 +288,63 @@ def _committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
-def read_versioned(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version of a versioned table (optionally older than ``before``)."""
-    versions = [v for v in _committed_versions(spark, table) if before is None or v < before]
-    return spark.read.parquet(f"{table}/v={versions[-1]}") if versions else None
+def _ordered_changes(rows: DataFrame) -> DataFrame:
+    return rows.select("id", F.col("_last_modified").alias("_o1"), F.col("timestamp").alias("_o2"),
+                       F.col("partition").alias("_o3"), F.col("offset").alias("_o4"),
+                       *[c for c in audit.AUDIT_COLUMNS if c != "id"])
+
+
+def _entity_state(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame | None:
+    """Newest change per id from the newest compacted base plus the batches after it."""
+    from logweave.operators.relational import latest_per_key
+    bases = [v for v in _committed_versions(spark, f"{table}/base") if upto is None or v <= upto]
+    parts = []
+    if bases:
+        parts.append(spark.read.parquet(f"{table}/base/v={bases[-1]}"))
+    jvm = spark.sparkContext._jvm
+    changes_path = jvm.org.apache.hadoop.fs.Path(f"{table}/changes")
+    if changes_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(changes_path):
+        changes = read_batches(spark, f"{table}/changes")
+        if bases:
+            changes = changes.where(F.col(BATCH_ID) > F.lit(bases[-1]))
+        if upto is not None:
+            changes = changes.where(F.col(BATCH_ID) <= F.lit(upto))
+        parts.append(changes.drop(BATCH_ID))
+    if not parts:
+        return None
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest_per_key(merged, "id", ENTITY_ORDER)
 
 
 def audit_entity_merge(messages: DataFrame, table: str, checkpoint: str,
-                       trigger: str | None = "30 seconds") -> StreamingQuery:
-    """Merge each batch's newest change per entity id into a keyed table.
-
-    Each batch writes a complete new version ``v=<batch_id>`` from the
-    previous committed version plus the batch, keeping the newest change per
-    id (wall-clock time, broker time, partition, offset). A replayed batch
-    rebuilds the same version from the same inputs, so the result does not
-    change. Read the table with ``read_versioned``.
+                       trigger: str | None = "30 seconds", compact_every: int = 50) -> StreamingQuery:
+    """Merge each batch's newest change per entity id into a keyed table (merge on read).
+
+    A batch stores only its own newest change per id under
+    ``changes/batch_id=<n>`` (a replay replaces it), so its cost follows the
+    batch, not the table. The current state is the newest change per id
+    (wall-clock time, broker time, partition, offset) over the latest
+    compacted base and the batches after it; every ``compact_every`` batches
+    that state is written as a new base ``base/v=<n>``, which a replay rebuilds
+    identically. Read the table with ``entity_table``.
     """
-    order = ["_o1", "_o2", "_o3", "_o4"]
-
-    def ordered(rows: DataFrame) -> DataFrame:
-        return rows.select("id", F.col("_last_modified").alias("_o1"), F.col("timestamp").alias("_o2"),
-                           F.col("partition").alias("_o3"), F.col("offset").alias("_o4"),
-                           *[c for c in audit.AUDIT_COLUMNS if c != "id"])
+    from logweave.operators.relational import latest_per_key
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        from logweave.operators.relational import latest_per_key
-        spark = batch.sparkSession
-        changes = ordered(audit.valid_rows(batch))
-        previous = read_versioned(spark, table, before=batch_id)
-        if previous is not None:
-            changes = changes.unionByName(previous)
-        merged = latest_per_key(changes, "id", order)
-        merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+        newest = latest_per_key(_ordered_changes(audit.valid_rows(batch)), "id", ENTITY_ORDER)
+        write_batch(newest, batch_id, f"{table}/changes")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            state = _entity_state(batch.sparkSession, table, upto=batch_id)
+            state.write.mode("overwrite").parquet(f"{table}/base/v={batch_id}")
     return start(messages, process, checkpoint, trigger)
 
 
 def entity_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current state of a table written by ``audit_entity_merge``."""
-    df = read_versioned(spark, table)
-    if df is None:
+    """Current state of a table written by ``audit_entity_merge``: the 17 columns, one row per id."""
+    state = _entity_state(spark, table)
+    if state is None:
         return spark.createDataFrame([], audit.AUDIT_SCHEMA)
-    return df.select(*audit.AUDIT_COLUMNS)
+    return state.select(*audit.AUDIT_COLUMNS)
 
 
 # ------------------------------------------------------------ constant data

@@ -150,7 +150,8 @@ def test_entity_merge_keeps_newest_change_and_replays_identically(spark, scratch
         ("audit", 0, 0, AUDIT.format(id="e1", lm="2025-06-15T10:00:00", action="create")),
         ("audit", 0, 1, AUDIT.format(id="e2", lm="2025-06-15T10:00:00", action="create"))])
     table, ck = f"{scratch}/table", f"{scratch}/ck"
-    jobs.finish(jobs.audit_entity_merge(sources.kafka_record_files(spark, f"{inbox}/*", topics="audit"), table, ck, trigger=None))
+    jobs.finish(jobs.audit_entity_merge(sources.kafka_record_files(spark, f"{inbox}/*", topics="audit"), table, ck,
+                                        trigger=None, compact_every=1))
     kafka_file(spark, inbox, "p2", [
         ("audit", 0, 2, AUDIT.format(id="e1", lm="2025-06-16T10:00:00", action="delete")),
         ("audit", 0, 3, AUDIT.format(id="e2", lm="2025-06-14T10:00:00", action="update"))])
