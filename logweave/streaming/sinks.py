@@ -17,13 +17,17 @@ BATCH_ID = "batch_id"
 def write_batch(df: DataFrame, batch_id: int, table: str, partition_by: list[str] | None = None) -> None:
     """Write one batch's rows into ``table`` under its ``batch_id``.
 
-    Partitions are replaced dynamically, so re-running the batch overwrites
-    its own folders and never touches those of other batches.
+    A re-run of the batch replaces exactly its own folders and never touches
+    those of other batches: without further partition columns the folder
+    ``batch_id=<n>`` is overwritten directly; with them, partitions are
+    replaced dynamically under ``<col>=<value>/batch_id=<n>``.
     """
-    parts = list(partition_by or []) + [BATCH_ID]
+    if not partition_by:
+        df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_ID}={batch_id}")
+        return
     (df.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(table))
+     .partitionBy(*partition_by, BATCH_ID).parquet(table))
 
 
 def show(df: DataFrame, batch_id: int, rows: int) -> None:
