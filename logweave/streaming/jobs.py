@@ -248,22 +248,31 @@ def tweet_authors(messages: DataFrame, out: str, quarantine: str, checkpoint: st
 
 
 def tweet_author_counts_dedup(messages: DataFrame, out: str, checkpoint: str,
-                              trigger: str | None = "10 seconds") -> StreamingQuery:
+                              trigger: str | None = "10 seconds",
+                              retry_horizon: str | None = None) -> StreamingQuery:
     """Distinct tweets per author, kept in checkpointed state across retries, replays and restarts.
 
     A tweet is its integer ``id``; a valid message without one is its own
     tweet (keyed by topic, partition and offset). The seen (author, tweet)
     pairs live in the state store, so a re-delivered payload never counts
-    twice. Final counts: ``latest_batch_rows(spark, out, ["screen_name"])``.
+    twice. By default every pair is kept, which is exact; with
+    ``retry_horizon`` (for example ``"2 days"``) a pair is forgotten once the
+    broker time has moved that far past it, which bounds the state when
+    re-deliveries are known to arrive within that horizon. Final counts:
+    ``latest_batch_rows(spark, out, ["screen_name"])``.
     """
     a = authored(messages)
     doc = F.col("_doc")
     tweet = F.when(J.is_integer(doc, "$.id"), F.concat(F.lit("id:"), F.try_variant_get(doc, "$.id", "string"))) \
         .otherwise(F.concat_ws(":", F.lit("at"), F.col("topic"), F.col("partition").cast("string"),
                                F.col("offset").cast("string")))
-    counts = (a.select("screen_name", tweet.alias("tweet"))
-              .dropDuplicates(["screen_name", "tweet"])
-              .groupBy("screen_name").agg(F.count(F.lit(1)).alias("tweets")))
+    pairs = a.select("screen_name", tweet.alias("tweet"), "timestamp")
+    if retry_horizon is None:
+        seen = pairs.dropDuplicates(["screen_name", "tweet"])
+    else:
+        seen = (pairs.withWatermark("timestamp", retry_horizon)
+                .dropDuplicatesWithinWatermark(["screen_name", "tweet"]))
+    counts = seen.groupBy("screen_name").agg(F.count(F.lit(1)).alias("tweets"))
     return start(counts, lambda b, i: write_batch(b, i, out), checkpoint, trigger, output_mode="update")
 
 

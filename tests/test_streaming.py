@@ -118,6 +118,17 @@ def test_tweet_dedup_counts_each_tweet_once_across_restarts(spark, scratch):
     assert sorted(rows(jobs.latest_batch_rows(spark, out, ["screen_name"]))) == [("ann", 2), ("bo", 2)]
 
 
+def test_tweet_dedup_with_a_retry_horizon(spark, scratch):
+    inbox = f"{scratch}/in"
+    t1 = '{"id": 1, "user": {"screen_name": "ann"}}'
+    t2 = '{"id": 2, "user": {"screen_name": "ann"}}'
+    kafka_file(spark, inbox, "p1", [("tweets", 0, 0, t1), ("tweets", 0, 1, t1), ("tweets", 0, 2, t2)])
+    out = f"{scratch}/out"
+    stream = sources.kafka_record_files(spark, f"{inbox}/*", topics="tweets")
+    jobs.finish(jobs.tweet_author_counts_dedup(stream, out, f"{scratch}/ck", trigger=None, retry_horizon="1 day"))
+    assert rows(jobs.latest_batch_rows(spark, out, ["screen_name"])) == [("ann", 2)]
+
+
 AUDIT = ('{{"header": {{"security": {{"userId": "u", "organization": "o"}}}}, "data": [{{"id": "{id}",'
          ' "lastModified": "{lm}", "scope": {{"chainCode": "C", "propertyCode": "H"}},'
          ' "properties": {{"action": "{action}", "category": "c", "subCategory": "s",'
