@@ -234,7 +234,8 @@ def backfill(spark: SparkSession, messages: DataFrame, table: str, quarantine: s
     """Rebuild the date-partitioned table from ``messages`` in one batch; safe to re-run.
 
     Each creationDate partition present in the batch is replaced, not appended
-    to. Invalid messages are written to ``quarantine`` when given.
+    to. Invalid messages are written to ``quarantine`` when given, replacing
+    what an earlier run of the backfill wrote there.
     """
     write_partitions(audit_records(messages), table)
     if quarantine:

@@ -96,11 +96,12 @@ def account_hits(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 def account_hits_all(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every user's page hits joined to account names, stored as a Parquet table.
 
-    Returns the table as read back from ``out`` (a fresh work folder when not given).
+    Returns the table as read back from ``out`` (a fresh work folder when not
+    given); an existing ``out`` is never overwritten.
     """
     from logweave.session import work_dir
     out = out or work_dir(spark, "account_hits_all")
-    _hits_with_names(spark, folder).write.mode("overwrite").parquet(out)
+    _hits_with_names(spark, folder).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -128,11 +129,15 @@ def image_requests(lines: DataFrame) -> DataFrame:
 
 @job
 def image_request_ips(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Client address of every ``.jpg`` line, also saved as a text folder with one address per line."""
+    """Client address of every ``.jpg`` line, also saved as a text folder with one address per line.
+
+    The folder is ``out`` (a fresh work folder when not given); an existing
+    ``out`` is never overwritten.
+    """
     from logweave.session import work_dir
     ips = image_requests(weblog_lines(spark, folder))
     out = out or work_dir(spark, "image_request_ips")
-    ips.select("ip").write.mode("overwrite").text(out)
+    ips.select("ip").write.mode("errorifexists").text(out)
     return ips
 
 
