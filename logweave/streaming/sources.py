@@ -56,6 +56,21 @@ def whole_files(spark: SparkSession, directory: str, files_per_batch: int | None
         F.col("_metadata.file_modification_time").alias("file_time"), F.col("value").alias("xml"))
 
 
+def numbered_text_lines(spark: SparkSession, directory: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Lines of text files as they appear, with 1-based line numbers: file_name, file_time, line_no, value.
+
+    Each arriving file is read whole and its lines numbered in order, so
+    every line keeps its (file_name, line_no) identity; suited to files of
+    bounded size such as time-sliced server logs. A final line break does not
+    start an extra line; ``\r\n`` and ``\n`` both end a line.
+    """
+    files = whole_files(spark, directory, files_per_batch)
+    body = F.regexp_replace("xml", r"\r?\n\z", "")
+    lines = files.select("file_name", "file_time",
+                         F.posexplode(F.split(body, r"\r?\n", -1)).alias("_i", "value"))
+    return lines.select("file_name", "file_time", (F.col("_i") + 1).cast("int").alias("line_no"), "value")
+
+
 def record_files(spark: SparkSession, directory: str, schema: T.StructType,
                  files_per_batch: int | None = 1) -> DataFrame:
     """Records kept as Parquet, one folder ``file_name=<name>`` per source file, read as a stream.

@@ -195,3 +195,17 @@ def test_kafka_decode_replaces_invalid_bytes(spark, scratch):
     jobs.finish(jobs.kafka_decode(stream, out, f"{scratch}/ck", trigger=None))
     got = sorted(rows(spark.read.parquet(out).select("topic", "key_text", "value_text")))
     assert got == [("audit", None, None), ("tweets", "k�", '{"a": "�"}')]
+
+
+def test_weblog_ingest_from_arriving_text_files(spark, scratch):
+    # Made-up log files for the test; the second line of b.log is malformed on purpose.
+    inbox = f"{scratch}/in"
+    ok = '1.1.1.1 - 7 [{d}/Jun/2025:23:59:59 +0000] "GET /a.htm HTTP/1.1" 200 5 "-" "agent x"'
+    put_text(inbox, "a.log", ok.format(d="01") + "\n" + ok.format(d="02") + "\n", 1_700_000_000)
+    put_text(inbox, "b.log", ok.format(d="01") + "\nbroken line\n", 1_700_000_010)
+    table, bad = f"{scratch}/table", f"{scratch}/bad"
+    lines = sources.numbered_text_lines(spark, inbox)
+    jobs.finish(jobs.weblog_ingest(lines, table, bad, f"{scratch}/ck", trigger=None))
+    got = sorted((r.file_name, r.line_no, str(r.event_date)) for r in spark.read.parquet(table).collect())
+    assert got == [("a.log", 1, "2025-06-01"), ("a.log", 2, "2025-06-02"), ("b.log", 1, "2025-06-01")]
+    assert [(r.file_name, r.line_no) for r in spark.read.parquet(bad).collect()] == [("b.log", 2)]
