@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import split_fields
 from logweave.operators.relational import latest_per_key, smallest_keys, sorted_values_by_key
+from logweave.plans.quarantine import store_rejects
 from logweave.sources.tables import ACCOUNT_LINES, read_table
 from logweave.session import job
 
@@ -49,9 +50,11 @@ def account_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def account_records_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Account lines as named text fields; short lines go to ``account_quarantine``."""
-    return parse_accounts(account_lines(spark, folder))
+def account_records_parse(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
+    """Account lines as named text fields; short lines are stored in the quarantine."""
+    lines = account_lines(spark, folder)
+    store_rejects(spark, "account_records_parse", quarantine, account_lines=account_quarantine(lines))
+    return parse_accounts(lines)
 
 
 def latest_accounts(lines: DataFrame) -> DataFrame:
@@ -62,9 +65,11 @@ def latest_accounts(lines: DataFrame) -> DataFrame:
 
 
 @job
-def account_latest(spark: SparkSession, folder: str) -> DataFrame:
+def account_latest(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
     """Upsert of all account exports keyed by user id, later lines replacing earlier ones."""
-    return latest_accounts(account_lines(spark, folder))
+    lines = account_lines(spark, folder)
+    store_rejects(spark, "account_latest", quarantine, account_lines=account_quarantine(lines))
+    return latest_accounts(lines)
 
 
 @job
@@ -86,9 +91,11 @@ def postal_code_user_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def names_by_postal_code(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+def names_by_postal_code(spark: SparkSession, folder: str, n: int = 5, quarantine: str | bool | None = None) -> DataFrame:
     """(first_name, last_name) pairs of the ``n`` smallest postal codes, duplicates kept, sorted."""
-    recs = parse_accounts(account_lines(spark, folder))
+    lines = account_lines(spark, folder)
+    store_rejects(spark, "names_by_postal_code", quarantine, account_lines=account_quarantine(lines))
+    recs = parse_accounts(lines)
     keys = smallest_keys(recs, "postal_code", n)
     chosen = recs.join(F.broadcast(keys), "postal_code", "left_semi")
     name = F.struct(F.col("first_name"), F.col("last_name"))

@@ -16,6 +16,7 @@ from logweave.functions.text import split_fields
 from logweave.functions.xml import parse_activation_document
 from logweave.operators.relational import bounded_broadcast, count_by_key, latest_per_key, rows_where, top_k
 from logweave.plans.accounts import account_lines, latest_accounts
+from logweave.plans.quarantine import store_rejects
 from logweave.sources.tables import ACTIVATION_FILES, MODEL_LOOKUP, read_table
 from logweave.session import job
 
@@ -64,9 +65,11 @@ def activation_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def activation_models_extract(spark: SparkSession, folder: str) -> DataFrame:
+def activation_models_extract(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
     """Activation XML files flattened to one row per activation element with its model text."""
-    return activations(activation_files(spark, folder))
+    files = activation_files(spark, folder)
+    store_rejects(spark, "activation_models_extract", quarantine, activation_files=bad_files(files))
+    return activations(files)
 
 
 @job
@@ -95,9 +98,11 @@ def model_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def top_activation_models(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """The ``k`` most activated models, ties broken by model text."""
-    counts = model_counts(spark, folder)
+def top_activation_models(spark: SparkSession, folder: str, k: int = 5, quarantine: str | bool | None = None) -> DataFrame:
+    """The ``k`` most activated models, ties broken by model text; malformed files are quarantined."""
+    files = activation_files(spark, folder)
+    store_rejects(spark, "top_activation_models", quarantine, activation_files=bad_files(files))
+    counts = model_counts_of(activations(files))
     return top_k(counts, k, [F.desc("activations"), F.asc("model")]).select("activations", "model")
 
 
@@ -141,9 +146,11 @@ def model_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def model_lookup_resolve(spark: SparkSession, folder: str) -> DataFrame:
+def model_lookup_resolve(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
     """The model-to-target lookup; for a repeated model the last line wins."""
-    return resolve_lookup(model_lookup(spark, folder))
+    lines = model_lookup(spark, folder)
+    store_rejects(spark, "model_lookup_resolve", quarantine, model_lookup=lookup_quarantine(lines))
+    return resolve_lookup(lines)
 
 
 def checked_lookup(lookup: DataFrame) -> DataFrame:
@@ -165,17 +172,18 @@ def untranslated(acts: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 @job
-def activation_targets(spark: SparkSession, folder: str) -> DataFrame:
-    """Each activation's model translated through the lookup (unknown models set aside)."""
+def activation_targets(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
+    """Each activation's model translated through the lookup; unknown models are quarantined."""
     acts = activations(activation_files(spark, folder))
-    lookup = checked_lookup(model_lookup_resolve(spark, folder))
+    lookup = checked_lookup(resolve_lookup(model_lookup(spark, folder)))
+    store_rejects(spark, "activation_targets", quarantine, activations=untranslated(acts, lookup))
     return translate(acts, lookup).select("file_name", "ordinal", "model", "target")
 
 
 @job
 def unknown_models(spark: SparkSession, folder: str) -> DataFrame:
     """Activation models the lookup does not cover, with their counts."""
-    lookup = checked_lookup(model_lookup_resolve(spark, folder))
+    lookup = checked_lookup(resolve_lookup(model_lookup(spark, folder)))
     return model_counts(spark, folder).join(lookup.select("model"), "model", "left_anti")
 
 

@@ -230,7 +230,7 @@ def read_audit_table(spark: SparkSession, table: str, day: str | None = None) ->
     return df.select(*AUDIT_COLUMNS)
 
 
-def backfill(spark: SparkSession, messages: DataFrame, table: str, quarantine: str | None = None) -> DataFrame:
+def backfill(spark: SparkSession, messages: DataFrame, table: str, quarantine: str | bool | None = None) -> DataFrame:
     """Rebuild the date-partitioned table from ``messages`` in one batch; safe to re-run.
 
     Each creationDate partition present in the batch is replaced, not appended

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from logweave.functions.text import first_token, split_fields, utf16_length
 from logweave.functions.weblog import PARSED_COLUMNS, parse_line
 from logweave.operators.relational import approx_distinct, bounded_broadcast, count_by_key, smallest_keys, sorted_values_by_key, top_k
-from logweave.plans.accounts import account_lines, latest_accounts, parse_accounts
+from logweave.plans.accounts import account_lines, account_quarantine, latest_accounts, parse_accounts
+from logweave.plans.quarantine import store_rejects
 from logweave.sources.tables import WEBLOG_LINES, read_table
 from logweave.session import job
 
@@ -64,36 +65,44 @@ def page_hits(lines: DataFrame) -> DataFrame:
 
 
 @job
-def user_hit_ranking(spark: SparkSession, folder: str) -> DataFrame:
+def user_hit_ranking(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
     """Hits per user id, most first, then user id by code point; no limit."""
-    return page_hits(weblog_lines(spark, folder)).orderBy(F.desc("hits"), F.asc("user_id"))
+    lines = weblog_lines(spark, folder)
+    store_rejects(spark, "user_hit_ranking", quarantine, weblog_lines=page_request_quarantine(lines))
+    return page_hits(lines).orderBy(F.desc("hits"), F.asc("user_id"))
 
 
 @job
-def user_ip_lists(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+def user_ip_lists(spark: SparkSession, folder: str, n: int = 5, quarantine: str | bool | None = None) -> DataFrame:
     """All addresses (duplicates kept, sorted) of the ``n`` smallest user ids' page requests."""
-    reqs = page_requests(weblog_lines(spark, folder))
+    lines = weblog_lines(spark, folder)
+    store_rejects(spark, "user_ip_lists", quarantine, weblog_lines=page_request_quarantine(lines))
+    reqs = page_requests(lines)
     keys = smallest_keys(reqs, "user_id", n)
     chosen = reqs.join(F.broadcast(keys), "user_id", "left_semi")
     return sorted_values_by_key(chosen, "user_id", F.col("ip"), "ips").orderBy("user_id")
 
 
-def _hits_with_names(spark: SparkSession, folder: str) -> DataFrame:
+def _hits_with_names(spark: SparkSession, folder: str, job: str, quarantine: str | bool | None) -> DataFrame:
+    logs, accts = weblog_lines(spark, folder), account_lines(spark, folder)
+    store_rejects(spark, job, quarantine, weblog_lines=page_request_quarantine(logs),
+                  account_lines=account_quarantine(accts))
     # Aggregate before the join: one row per user meets the account lines.
-    hits = page_hits(weblog_lines(spark, folder))
-    accounts = parse_accounts(account_lines(spark, folder)).select("user_id", "first_name", "last_name")
+    hits = page_hits(logs)
+    accounts = parse_accounts(accts).select("user_id", "first_name", "last_name")
     return hits.join(accounts, "user_id", "inner").select("user_id", "hits", "first_name", "last_name")
 
 
 @job
-def account_hits(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+def account_hits(spark: SparkSession, folder: str, n: int = 10, quarantine: str | bool | None = None) -> DataFrame:
     """The ``n`` busiest users' page hits with their account names (one row per account line)."""
-    return top_k(_hits_with_names(spark, folder), n,
+    return top_k(_hits_with_names(spark, folder, "account_hits", quarantine), n,
                  [F.desc("hits"), F.asc("user_id"), F.asc("first_name"), F.asc("last_name")])
 
 
 @job
-def account_hits_all(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def account_hits_all(spark: SparkSession, folder: str, out: str | None = None,
+                     quarantine: str | bool | None = None) -> DataFrame:
     """Every user's page hits joined to account names, stored as a Parquet table.
 
     Returns the table as read back from ``out`` (a fresh work folder when not
@@ -101,7 +110,7 @@ def account_hits_all(spark: SparkSession, folder: str, out: str | None = None) -
     """
     from logweave.session import work_dir
     out = out or work_dir(spark, "account_hits_all")
-    _hits_with_names(spark, folder).write.mode("errorifexists").parquet(out)
+    _hits_with_names(spark, folder, "account_hits_all", quarantine).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -176,9 +185,11 @@ def weblog_rejects(lines: DataFrame) -> DataFrame:
 
 
 @job
-def weblog_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed columns of every valid web-log line."""
-    return (parse_weblog(weblog_lines(spark, folder).select("file_name", "line_no", "value"))
+def weblog_parse(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
+    """Typed columns of every valid web-log line; malformed lines are stored in the quarantine."""
+    lines = weblog_lines(spark, folder).select("file_name", "line_no", "value")
+    store_rejects(spark, "weblog_parse", quarantine, weblog_lines=weblog_rejects(lines))
+    return (parse_weblog(lines)
             .select("file_name", "line_no", *PARSED_COLUMNS))
 
 

@@ -366,3 +366,15 @@ def test_file_readers_number_lookup_lines(spark, scratch):
         [("A", "new", 4), ("CD", "combo", 2)]
     assert [r[2] for r in rows(files.text_lines(spark, path))] == ["A old", "CD combo", "", "A new"]
     assert rows(files.whole_documents(spark, path))[0][2] == "A old\nCD combo\n\nA new\n"
+
+
+def test_jobs_store_their_rejected_rows(spark, sf001, scratch):
+    weblogs.account_hits(spark, sf001, quarantine=f"{scratch}/hits")
+    assert spark.read.parquet(f"{scratch}/hits/account_lines").count() > 0
+    assert set(spark.read.parquet(f"{scratch}/hits/weblog_lines").columns) == {"file_name", "line_no", "value", "reason"}
+    weblogs.weblog_parse(spark, sf001, quarantine=f"{scratch}/parse")
+    assert spark.read.parquet(f"{scratch}/parse/weblog_lines").count() == weblogs.weblog_quarantine(spark, sf001).count()
+    activations.activation_targets(spark, sf001, quarantine=f"{scratch}/targets")
+    assert set(r.reason for r in spark.read.parquet(f"{scratch}/targets/activations").collect()) == {"unknown model"}
+    people.person_profiles(spark, sf001, quarantine=f"{scratch}/people")
+    assert spark.read.parquet(f"{scratch}/people/person_json").count() == people.person_quarantine(spark, sf001).count()
