@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from logweave.llm import words
 from logweave.llm.components import components
 from logweave.llm.keys import row_key, stored, table
+from logweave.operators.relational import bounded_broadcast
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
@@ -124,8 +125,8 @@ def _sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             hashes, weights, owner = shingles(texts[part])
             n = len(texts[part])
             edges = np.searchsorted(owner, np.arange(n + 1))
-            once, twice = np.zeros(n + 1, np.uint64), words.mix(hashes + np.uint64(7))
-            sums = [np.concatenate([[np.uint64(0)], np.cumsum(x, dtype=np.uint64)]) for x in (words.mix(hashes), twice)]
+            sums = [np.concatenate([[np.uint64(0)], np.cumsum(words.mix(hashes + np.uint64(k)), dtype=np.uint64)])
+                    for k in (0, 7)]
             both = np.stack([x[edges[1:]] - x[edges[:-1]] for x in sums], axis=1)
             signed += list(signatures(hashes, weights, owner, n).astype(np.int16))
             sets += [both[i].tobytes() if edges[i + 1] > edges[i] else None for i in range(n)]
@@ -147,8 +148,8 @@ def _band_key(band: int, size: int) -> Column:
 
 
 def _with_leaders(members: DataFrame, key: str) -> DataFrame:
-    """Pairs of each member with the first and the last node of its group, in an order drawn per band."""
-    place = F.struct(F.xxhash64("node", "band").alias("place"), F.col("node"))
+    """Pairs of each member with the first and the last node of its group, in an order drawn per group."""
+    place = F.struct(F.xxhash64("node", key).alias("place"), F.col("node"))
     leaders = (members.groupBy(key).agg(F.min(place)["node"].alias("first"), F.max(place)["node"].alias("last"))
                .where("first <> last"))
     met = members.join(leaders, key)
@@ -159,11 +160,11 @@ def _with_leaders(members: DataFrame, key: str) -> DataFrame:
 
 def candidate_pairs(classes: DataFrame) -> DataFrame:
     """Distinct pairs ``a`` > ``b`` of nodes to compare, from columns ``node`` and ``signature``."""
-    bands = F.array(*[F.struct(F.lit(b).alias("band"), _band_key(b, PREFIX).alias("prefix"),
-                               _band_key(b, LONG).alias("long")) for b in range(BANDS)])
+    bands = F.array(*[F.struct(_band_key(b, PREFIX).alias("prefix"), _band_key(b, LONG).alias("long"))
+                      for b in range(BANDS)])
     members = classes.select("node", F.explode(bands).alias("band")).select("node", "band.*")
-    place = F.struct(F.xxhash64("node", "band").alias("place"), F.col("node"))
-    heads = members.groupBy("band", "prefix", "long").agg(F.min(place)["node"].alias("node"))
+    place = F.struct(F.xxhash64("node", "long").alias("place"), F.col("node"))
+    heads = members.groupBy("prefix", "long").agg(F.min(place)["node"].alias("node"))
     pairs = _with_leaders(members, "long").unionByName(_with_leaders(heads, "prefix"))
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
@@ -190,7 +191,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                    .join(worded.select(F.col("node").alias("b"), F.col("signature").alias("y")), "b")
                    .where(agreement >= MIN_AGREEMENT).select("a", "b"), "close_pairs")
 
-    involved = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # Sent to every task while 8 bytes a node allow it, so that the texts need no shuffle.
+    involved = bounded_broadcast(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), 5_000_000)
     sets = stored(docs.select(row_key(doc_id, text).alias("node"), F.col(text).alias("text"))
                   .join(involved, "node", "left_semi").dropDuplicates(["node"])
                   .select("node", F.pandas_udf(_shingle_hashes, "array<int>")("text").alias("set")), "shingles")

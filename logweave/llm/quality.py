@@ -92,8 +92,9 @@ def trusted_ratio(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", t
     return shares["trusted"] - shares["raw"]
 
 
-def judge(docs: DataFrame, ratio: np.ndarray, text: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` with a struct ``quality``: the statistics, ``score`` and the verdict ``kept``."""
+def judge(docs: DataFrame, ratio: np.ndarray, text: str = "text", min_score: float = MIN_SCORE,
+          result: str = "quality") -> DataFrame:
+    """``docs`` with a struct column ``result``: the statistics, ``score`` and the verdict ``kept``."""
     weights = docs.sparkSession.sparkContext.broadcast(ratio.astype(np.float32))
 
     def assess(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -107,7 +108,7 @@ def judge(docs: DataFrame, ratio: np.ndarray, text: str = "text", min_score: flo
             out["score"] = score
             yield out
 
-    return docs.withColumn("quality", F.pandas_udf(assess, _RESULT)(F.col(text)))
+    return docs.withColumn(result, F.pandas_udf(assess, _RESULT)(F.col(text)))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
