@@ -27,7 +27,7 @@ MAX_REPEATED_SHARE = 0.5  # of words inside three-word windows found more than o
 MIN_SCORE = -0.1
 TRUSTED_DOCUMENTS = 20_000  # the trusted multinomial is fitted on at most so many documents
 
-_SYMBOL = ~words._bytes_outside(*((ord(c), ord(c)) for c in "#*$%&|<>"))
+_SYMBOL = ~words.bytes_outside(*((ord(c), ord(c)) for c in "#*$%&|<>"))
 _RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "base_failed boolean, kept boolean, score double")
 

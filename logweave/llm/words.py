@@ -16,15 +16,15 @@ import numpy as np
 PIECE = 1 << 17  # bytes hashed at a time
 
 
-def _bytes_outside(*ranges: tuple[int, int]) -> np.ndarray:
+def bytes_outside(*ranges: tuple[int, int]) -> np.ndarray:
     inside = np.ones(256, dtype=bool)
     for first, last in ranges:
         inside[first:last + 1] = False
     return inside
 
 
-SPACED = _bytes_outside((0x20, 0x20), (0x09, 0x0D))  # anything between white space
-ALNUM = _bytes_outside((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))  # digits, a-z, non-ASCII
+SPACED = bytes_outside((0x20, 0x20), (0x09, 0x0D))  # anything between white space
+ALNUM = bytes_outside((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))  # digits, a-z, non-ASCII
 
 _random = np.random.default_rng(20240229)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -53,7 +53,8 @@ def _power(name: str, base: int, n: int) -> np.ndarray:
     return _powers[name][:n]
 
 
-def _edges(data: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def edges(data: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends in a byte array."""
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = is_word[data]
     change = np.flatnonzero(np.diff(inside))
@@ -64,7 +65,7 @@ def hash_words(texts: Iterable[bytes], is_word: np.ndarray = SPACED) -> HashedWo
     """The words of each text, in order. Equal words have equal hashes in every task."""
     texts = list(texts)
     data = np.frombuffer(b"\n".join(texts), dtype=np.uint8)
-    starts, ends = _edges(data, is_word)
+    starts, ends = edges(data, is_word)
     hashes = np.empty(len(starts), dtype=np.uint64)
     done = 0
     while done < len(starts):
@@ -81,6 +82,14 @@ def hash_words(texts: Iterable[bytes], is_word: np.ndarray = SPACED) -> HashedWo
     return HashedWords(hashes, np.searchsorted(starts, offsets), ends - starts)
 
 
+def stretches(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for the words from each ``first`` up to its ``end``, equal for equal words."""
+    total = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _power("up", _BASE, max(len(words), PIECE))[:len(words)], out=total[1:])
+    down = _power("down", pow(_BASE, -1, 2**64), max(len(words) + 1, PIECE))
+    return mix((total[end] - total[first]) * down[first])
+
+
 def runs(words: np.ndarray, size: int) -> np.ndarray:
     """A hash for every run of ``size`` consecutive words (also those that cross texts)."""
     n = max(0, len(words) - size + 1)
