@@ -96,16 +96,23 @@ def classified(found: DataFrame) -> DataFrame:
         "examples", F.coalesce("examples", F.array().cast("array<bigint>")))
 
 
+def _redacted_kind(text: Column, kind_no: int) -> Column:
+    least = KINDS[kind_no][3]
+
+    def kept(piece: Column) -> Column:
+        live = (F.length(piece["value"]) >= least) & ~F.array_contains("_examples", F.xxhash64(piece["value"]))
+        return F.concat(piece["gap"], F.when(live, F.lit(REDACTED)).otherwise(F.coalesce(piece["match"], F.lit(""))))
+
+    return F.array_join(F.transform(_pieces(text, kind_no), kept), "")
+
+
 def redacted(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
     """``docs`` with every live-looking secret replaced in ``text``; examples and all other text stay."""
     found = stored(secret_spans(docs, doc_id, text, owner, doc_id), "secrets")
     hits = classified(found.where(F.size("spans") > 0)).groupBy("row_key").agg(F.first("examples").alias("_examples"))
     clean = F.col(text)
-    for k, (_, _, _, least) in enumerate(KINDS):
-        def kept(piece: Column, least: int = least) -> Column:
-            live = (F.length(piece["value"]) >= least) & ~F.array_contains("_examples", F.xxhash64(piece["value"]))
-            return F.concat(piece["gap"], F.when(live, F.lit(REDACTED)).otherwise(F.coalesce(piece["match"], F.lit(""))))
-        clean = F.array_join(F.transform(_pieces(clean, k), kept), "")
+    for k in range(len(KINDS)):
+        clean = _redacted_kind(clean, k)
     keyed = docs.withColumn("_row_key", row_key(doc_id, text)).join(
         hits.withColumnRenamed("row_key", "_row_key"), "_row_key", "left")
     return keyed.withColumn(text, F.when(F.col("_examples").isNull(), F.col(text)).otherwise(clean)).select(*docs.columns)
