@@ -27,8 +27,15 @@ def utf8_text(raw: Column) -> Column:
 
 
 def parse(text: Column) -> Column:
-    """The JSON document as a variant; null when the text is null or not JSON."""
-    return F.try_parse_json(text)
+    """The JSON object as a variant; null when the text is null or anything but one JSON object.
+
+    The parser ignores what follows a complete value, so the text is read as the
+    only element of an array: a second value or trailing words then fail or
+    show up as further elements. Of a repeated key the last value counts.
+    """
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))),
+               lambda read: F.when(text.rlike(r"\}\s*\z") & F.variant_get(read, "$[1]", "variant").isNull(),
+                                   F.variant_get(read, "$[0]", "variant")))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

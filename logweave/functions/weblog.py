@@ -18,7 +18,7 @@ MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 
 LINE_PATTERN = (
     r"(?s)^\S+ \S+ \S+ \[\d{2}/(?:" + MONTHS + r")/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\] "
-    r'"\S+ \S+ \S+" \d{3} (?:\d+|-) "\S*" ".*"$'
+    r'"\S+ \S+ \S+" \d{3} (?:\d+|-) "\S*" ".*"\z'
 )
 
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"

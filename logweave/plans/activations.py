@@ -189,8 +189,10 @@ def unknown_models(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def target_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Translated activations per lookup target."""
-    return count_by_key(activation_targets(spark, folder), "target", "activations")
+    """Translated activations per lookup target, from the counts per model."""
+    lookup = checked_lookup(resolve_lookup(model_lookup(spark, folder)))
+    return (model_counts(spark, folder).join(lookup, "model")
+            .groupBy("target").agg(F.sum("activations").cast("bigint").alias("activations")))
 
 
 @job

@@ -214,7 +214,7 @@ def audit_entity_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_partitions(records: DataFrame, table: str) -> None:
     """Replace the creationDate partitions present in ``records``; others are left alone."""
-    (records.select(*AUDIT_COLUMNS).repartition(PARTITION_COLUMN)
+    (records.select(*AUDIT_COLUMNS).hint("rebalance", PARTITION_COLUMN)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN).parquet(table))
 

@@ -124,7 +124,7 @@ def hits_without_account(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def accounts_without_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Current accounts whose user id makes no page request."""
-    hit_ids = page_requests(weblog_lines(spark, folder)).select("user_id")
+    hit_ids = page_requests(weblog_lines(spark, folder)).select("user_id").distinct()
     return (latest_accounts(account_lines(spark, folder))
             .join(hit_ids, "user_id", "left_anti")
             .select("user_id", "first_name", "last_name"))

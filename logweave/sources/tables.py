@@ -24,18 +24,13 @@ def table_path(folder: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task slots.
+    """Redistribute a table whose few large row groups would leave parsing to a few tasks.
 
-    A table stored as a few large row groups is read by a few tasks, which
-    leaves the per-row parsing (JSON, XML, regular expressions) to a few
-    cores. Such a scan is redistributed round-robin across the default
-    parallelism; a scan that already has enough splits, as any large table
-    does, is returned unchanged and costs no shuffle.
+    For callers who know their table is stored that way: it shuffles every row.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The stored table ``name`` in ``folder``, spread over the task slots when it has few splits."""
-    return spread(spark.read.parquet(table_path(folder, name)))
+    """The stored table ``name`` in ``folder``."""
+    return spark.read.parquet(table_path(folder, name))

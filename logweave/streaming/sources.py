@@ -49,8 +49,6 @@ def whole_files(spark: SparkSession, directory: str, files_per_batch: int | None
     r = spark.readStream.format("text").option("wholetext", True)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
     return r.load(directory).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_time"), F.col("value").alias("xml"))
@@ -100,16 +98,14 @@ def kafka(spark: SparkSession, bootstrap_servers: str, topics: str,
 
 
 def kafka_record_files(spark: SparkSession, directory: str, topics: str | None = None,
-                       glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Kafka records kept as Parquet files with Kafka's columns, read as a stream.
 
-    ``glob`` selects file names in ``directory`` (for example
-    ``{tweet_messages,audit_messages}.parquet``); ``topics`` (comma-separated)
-    keeps only those topics, as a subscription would.
+    ``directory`` may be a pattern over tables of one or several files each (for
+    example ``records/{tweet_messages,audit_messages}.parquet``); ``topics``
+    (comma-separated) keeps only those topics, as a subscription would.
     """
     r = spark.readStream.schema(KAFKA_SCHEMA)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
     df = r.parquet(directory).select(*KAFKA_COLUMNS)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from logweave.functions import dates
+from logweave.functions import dates, json, weblog
 from logweave.functions.text import split_fields, utf16_length
 from logweave.functions.xml import activation_models
 from logweave.operators.messages import offset_ranges, seeded_max_sum
@@ -269,19 +269,19 @@ def test_offset_ranges_skip_gaps(spark):
 
 
 AUDIT_OK = ('{"header": {"security": {"userId": "u1", "organization": "org1"}},'
-            ' "data": [{"id": "e1", "lastModified": "2017-09-28T22:20:42",'
+            ' "data": [{"id": "e1", "lastModified": "2025-06-11T07:45:09",'
             ' "scope": {"chainCode": "CH", "propertyCode": "H1", "brandCode": "BR"},'
             ' "properties": {"action": "update", "category": "rate", "subCategory": "plan",'
-            ' "codes": ["c1", "c2", "c3", "c4"], "dates": ["2017-10-01", "2017-10-05"]}}]}')
+            ' "codes": ["c1", "c2", "c3", "c4"], "dates": ["2025-07-03", "2025-07-08"]}}]}')
 
 
 def test_audit_flatten_sample(spark):
     second = AUDIT_OK.replace('}]}', '}, {"id": "e2"}], "extra": 1}').replace(
-        "2017-09-28T22:20:42", "2017-09-28T22:20:42.123+02:00")
+        "2025-06-11T07:45:09", "2025-06-11T07:45:09.123+02:00")
     m = kafka_df(spark, [("audit", 0, 0, AUDIT_OK), ("audit", 0, 1, second)])
     got = rows(audit.audit_records(m))
-    want = ("e1", "CH", "H1", "BR", None, "rate", "plan", "u1", "org1", "update", "20170928", "222042",
-            "c1", "c2", "c3", "2017-10-01", "2017-10-05")
+    want = ("e1", "CH", "H1", "BR", None, "rate", "plan", "u1", "org1", "update", "20250611", "074509",
+            "c1", "c2", "c3", "2025-07-03", "2025-07-08")
     assert got == [want, want]
 
 
@@ -291,9 +291,9 @@ def test_audit_bad_rows_are_quarantined(spark):
         "{not json",
         AUDIT_OK.replace('"data": [{', '"data": [], "x": [{'),
         AUDIT_OK.replace('"c1", "c2", "c3", "c4"', '"c1", "c2"'),
-        AUDIT_OK.replace('"2017-10-01", "2017-10-05"', '"2017-10-01"'),
+        AUDIT_OK.replace('"2025-07-03", "2025-07-08"', '"2025-07-03"'),
         AUDIT_OK.replace('"header"', '"heading"'),
-        AUDIT_OK.replace("2017-09-28T22", "2017-02-30T22"),
+        AUDIT_OK.replace("2025-06-11T07", "2025-06-31T07"),
         AUDIT_OK.replace('"category": "rate", ', ''),
         AUDIT_OK.replace('"id": "e1"', '"id": null'),
         None,
@@ -306,17 +306,17 @@ def test_audit_bad_rows_are_quarantined(spark):
 
 
 def test_audit_backfill_is_rerunnable_and_keeps_text_dates(spark, scratch):
-    m = kafka_df(spark, [("audit", 0, 0, AUDIT_OK), ("audit", 0, 1, AUDIT_OK.replace("2017-09-28", "2017-09-29"))])
+    m = kafka_df(spark, [("audit", 0, 0, AUDIT_OK), ("audit", 0, 1, AUDIT_OK.replace("2025-06-11", "2025-06-12"))])
     table = f"{scratch}/audit"
     first = sorted(rows(audit.backfill(spark, m, table)))
     second = sorted(rows(audit.backfill(spark, m, table)))
     assert first == second and len(first) == 2
-    day = rows(audit.read_audit_table(spark, table, "20170929"))
-    assert [r[10] for r in day] == ["20170929"]
+    day = rows(audit.read_audit_table(spark, table, "20250612"))
+    assert [r[10] for r in day] == ["20250612"]
 
 
 def test_audit_entity_latest_by_wall_clock_then_offset(spark):
-    newer = AUDIT_OK.replace("2017-09-28T22:20:42", "2017-09-29T00:00:00").replace('"update"', '"delete"')
+    newer = AUDIT_OK.replace("2025-06-11T07:45:09", "2025-06-12T00:00:00").replace('"update"', '"delete"')
     m = kafka_df(spark, [("audit", 0, 0, newer), ("audit", 0, 1, AUDIT_OK)])
     got = rows(audit.entity_latest(audit.valid_rows(m)))
     assert [(r[0], r[9]) for r in got] == [("e1", "delete")]
@@ -328,8 +328,8 @@ def test_audit_replay_dedup_keeps_first_copy(spark):
     assert [(r[0], r[1]) for r in got] == [(0, 9)]
 
 
-PERSON = ('{"name": "joe", "address": {"street": "Bulevard", "city": "Helsinki"}, "children": '
-          '[{"name": "Mary", "age": 5, "birthdate": "2004-09-04T18:06:22Z"}, {"name": "Mazy", "age": 3}]}')
+PERSON = ('{"name": "Ines", "address": {"street": "Rua Nova 4", "city": "Porto"}, "children": '
+          '[{"name": "Rui", "age": 5, "birthdate": "2019-02-17T09:30:05Z"}, {"name": "Lia", "age": 3}]}')
 
 
 def test_person_profile_children_and_quarantine(spark):
@@ -341,13 +341,13 @@ def test_person_profile_children_and_quarantine(spark):
                             '{"name": "a", "children": [{"name": "x", "age": 1}]}',
                             '{"name": "a"'], "p.json")
     valid = people.valid_people(docs)
-    assert [(r["name"], r["city"]) for r in valid.collect()] == [("joe", "Helsinki")]
+    assert [(r["name"], r["city"]) for r in valid.collect()] == [("Ines", "Porto")]
     q = rows(people.checked(docs).where("_reason is not null").select("line_no"))
     assert [r[0] for r in q] == [2, 3, 4, 5, 6]
     kids = (valid.select(F.posexplode("_children").alias("i", "c"))
             .select("i", F.variant_get("c", "$.name", "string"),
                     dates.iso_instant(F.variant_get("c", "$.birthdate", "string"))))
-    assert rows(kids) == [(0, "Mary", dt.datetime(2004, 9, 4, 18, 6, 22)), (1, "Mazy", None)]
+    assert rows(kids) == [(0, "Rui", dt.datetime(2019, 2, 17, 9, 30, 5)), (1, "Lia", None)]
 
 
 def test_latest_per_key_with_hot_key(spark):
@@ -378,3 +378,18 @@ def test_jobs_store_their_rejected_rows(spark, sf001, scratch):
     assert set(r.reason for r in spark.read.parquet(f"{scratch}/targets/activations").collect()) == {"unknown model"}
     people.person_profiles(spark, sf001, quarantine=f"{scratch}/people")
     assert spark.read.parquet(f"{scratch}/people/person_json").count() == people.person_quarantine(spark, sf001).count()
+
+
+def test_only_whole_json_objects_count(spark):
+    # Deliberately malformed payloads, made up for this test.
+    texts = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1, "a": 2}', '{"a": 1} words', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}',
+             '{"a": 1}}', '{"a": 1}]', "[1]", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i for r in df.where(json.parse(F.col("t")).isNotNull()).collect()}
+    assert got == {0, 1, 2}
+
+
+def test_log_line_must_end_at_its_closing_quote(spark):
+    line = '1.2.3.4 - 7 [02/Jun/2025:10:00:00 +0000] "GET /a.htm HTTP/1.1" 200 5 "-" "A"'
+    df = spark.createDataFrame([(line + end,) for end in ("", "\n", "\r", "\u0085", "\u2028")], "value string")
+    assert [r[0] for r in df.select(F.col("value").rlike(weblog.LINE_PATTERN)).collect()] == [True] + [False] * 4
