@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from logweave.llm import words
 from logweave.llm.keys import row_key, stored, table
-from logweave.operators.relational import bounded_broadcast
 
 RUN, MIN_WORDS, LONG_SENTENCE = 3, 12, 16
 _BREAK = re.compile(rb"(?<=[.!?])\s+|\n\s*")
@@ -94,7 +93,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                   .select("doc", "row_key", "r.*"), "runs")
     repeated = stored(runs.groupBy("run").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
                       .where("n > 1").select("run", "first"), "repeated_runs")
-    repeats = (runs.join(bounded_broadcast(repeated), "run").where(F.struct("doc", "at") > F.col("first"))
+    repeats = (runs.join(repeated, "run").where(F.struct("doc", "at") > F.col("first"))
                .select("row_key", F.struct("at", "size").alias("span")).distinct()
                .groupBy("row_key").agg(F.collect_list("span").alias("repeats")))
     joined = own.join(repeats, "row_key", "left").select("doc_id", "text", "repeats")
