@@ -15,7 +15,10 @@ on the signature, not on the length of the text.
    square of a group.
 3. Pairs whose signatures agree enough are checked exactly: the Jaccard
    similarity of the shingle sets must reach the threshold.
-4. Connected components of the checked pairs are the duplicate groups.
+4. Connected components of the checked pairs are the duplicate groups so far.
+   Members of a prefix group that ended up in different components may still be
+   linked without a leader's help, so each one outside the group's largest
+   component is compared with all the others. Few are left by then.
 
 Words are lower-cased runs of digits, letters and non-ASCII characters. A text
 of fewer than five words is one shingle. Documents without words (null or
@@ -41,6 +44,7 @@ MIN_SIMILARITY = 0.8
 BANDS, PREFIX, LONG = 25, 5, 7  # coordinates in a band's prefix and in its long key
 COORDINATES = BANDS * PREFIX
 MIN_AGREEMENT = MIN_SIMILARITY - 0.15  # four standard errors below the threshold
+MAX_LOW_BITS = 30  # lowest bits that differ between similar signatures: 13 expected, plus five standard errors
 
 _UNIT = 1 << 28  # fixed-point time of one row of cells
 _NEVER = np.uint64(2**64 - 1)
@@ -169,6 +173,55 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _low_bits(first: int, size: int) -> Column:
+    """The lowest bits of ``size`` coordinates from ``first`` on, packed into one number."""
+    return F.aggregate(F.slice("signature", first + 1, size), F.lit(0).cast("long"),
+                       lambda bits, x: F.shiftleft(bits, 1).bitwiseOR(x.bitwiseAND(F.lit(1)).cast("long")))
+
+
+def remaining_pairs(classes: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` > ``b`` that share a band's prefix but not yet a component.
+
+    ``classes`` has columns ``node``, ``component`` and ``signature``. Pairs whose
+    signatures differ in too many of their lowest bits are dropped inside the join.
+    """
+    half = COORDINATES // 2
+    prefixes = F.array(*[_band_key(b, PREFIX) for b in range(BANDS)])
+    keyed = classes.select("node", "component", F.explode(prefixes).alias("prefix"))
+    divided = (keyed.groupBy("prefix", "component").agg(F.count("*").alias("n"))
+               .groupBy("prefix").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
+                                      F.count("*").alias("components"))
+               .where("components > 1").select("prefix", "largest"))
+    bits = classes.select("node", _low_bits(0, half).alias("low"), _low_bits(half, COORDINATES - half).alias("high"))
+    members = stored(keyed.join(divided, "prefix").join(bits, "node"), "divided_groups")
+    x, y = members.where("component <> largest").alias("x"), members.alias("y")
+    differing = (F.bit_count(F.col("x.low").bitwiseXOR(F.col("y.low")))
+                 + F.bit_count(F.col("x.high").bitwiseXOR(F.col("y.high"))))
+    met = x.join(y, F.col("x.prefix") == F.col("y.prefix")).where(
+        (F.col("x.component") != F.col("y.component")) & (differing <= MAX_LOW_BITS))
+    return met.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+
+
+def similar_pairs(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose shingle sets are similar enough.
+
+    ``signed`` has ``node`` and ``signature``, ``texts`` has ``node`` and ``text``.
+    """
+    agreement = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda equal: equal)) / COORDINATES
+    close = stored(pairs.join(signed.select(F.col("node").alias("a"), F.col("signature").alias("x")), "a")
+                   .join(signed.select(F.col("node").alias("b"), F.col("signature").alias("y")), "b")
+                   .where(agreement >= MIN_AGREEMENT).select("a", "b"), "close_pairs")
+
+    # Sent to every task while 8 bytes a node allow it, so that the texts need no shuffle.
+    involved = bounded_broadcast(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), 5_000_000)
+    sets = stored(texts.join(involved, "node", "left_semi").dropDuplicates(["node"])
+                  .select("node", F.pandas_udf(_shingle_hashes, "array<int>")("text").alias("set")), "shingles")
+    shared = F.size(F.array_intersect("x", "y"))
+    return (close.join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
+            .join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
+            .where(shared >= MIN_SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``row_key`` of id and text, ``class_id`` and ``class_key``.
 
@@ -185,23 +238,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                      .select("shingle_set", "head", F.col("head.row_key").alias("node"), "signature"), "classes")
 
     worded = classes.where(F.length("shingle_set") > 8).select("node", "signature")
-    pairs = candidate_pairs(worded)
-    agreement = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda equal: equal)) / COORDINATES
-    close = stored(pairs.join(worded.select(F.col("node").alias("a"), F.col("signature").alias("x")), "a")
-                   .join(worded.select(F.col("node").alias("b"), F.col("signature").alias("y")), "b")
-                   .where(agreement >= MIN_AGREEMENT).select("a", "b"), "close_pairs")
-
-    # Sent to every task while 8 bytes a node allow it, so that the texts need no shuffle.
-    involved = bounded_broadcast(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), 5_000_000)
-    sets = stored(docs.select(row_key(doc_id, text).alias("node"), F.col(text).alias("text"))
-                  .join(involved, "node", "left_semi").dropDuplicates(["node"])
-                  .select("node", F.pandas_udf(_shingle_hashes, "array<int>")("text").alias("set")), "shingles")
-    shared = F.size(F.array_intersect("x", "y"))
-    linked = (close.join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
-              .join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
-              .where(shared >= MIN_SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b"))
+    texts = docs.select(row_key(doc_id, text).alias("node"), F.col(text).alias("text"))
+    groups = components(similar_pairs(candidate_pairs(worded), worded, texts))
+    divided = worded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    missed = similar_pairs(remaining_pairs(divided), worded, texts)
+    groups = components(missed.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
-    groups = components(linked)
     grouped = classes.select("shingle_set", "head", "node").join(groups, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     heads = grouped.groupBy("component").agg(F.min("head").alias("head"))

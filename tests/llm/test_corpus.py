@@ -75,6 +75,25 @@ def test_near_duplicates_share_a_class(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_lose_no_link_in_a_large_group(spark):
+    """Copies with so many changes that some resemble few of the others, as a brute-force comparison finds them."""
+    base, rng = story(30, 300), np.random.default_rng(31)
+    texts = []
+    for n in range(150):
+        changed = set(rng.choice(300, int(rng.integers(2, 9)), replace=False).tolist())
+        texts.append([f"new{n}x{i}" if i in changed else w.strip(".") for i, w in enumerate(base)])
+    sets = [{tuple(t[i:i + 5]) for i in range(296)} for t in texts]
+    group = list(range(150))
+    for i in range(150):
+        for j in range(i):
+            if group[i] != group[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert 1 < len(set(group)) < 150
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()} == dict(enumerate(group))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     got = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
