@@ -15,10 +15,10 @@ on the signature, not on the length of the text.
    square of a group.
 3. Pairs whose signatures agree enough are checked exactly: the Jaccard
    similarity of the shingle sets must reach the threshold.
-4. Connected components of the checked pairs are the duplicate groups so far.
-   Members of a prefix group that ended up in different components may still be
-   linked without a leader's help, so each one outside the group's largest
-   component is compared with all the others. Few are left by then.
+4. Two contraction steps unite most linked classes. Members of a prefix group
+   still apart may be linked without a leader's help, so each one outside the
+   group's largest component is compared with all the others.
+5. Connected components of all checked pairs are the duplicate groups.
 
 Words are lower-cased runs of digits, letters and non-ASCII characters. A text
 of fewer than five words is one shingle. Documents without words (null or
@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import words
-from logweave.llm.components import components
+from logweave.llm.components import components, contracted
 from logweave.llm.keys import row_key, stored, table
 from logweave.operators.relational import bounded_broadcast
 
@@ -239,10 +239,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     worded = classes.where(F.length("shingle_set") > 8).select("node", "signature")
     texts = docs.select(row_key(doc_id, text).alias("node"), F.col(text).alias("text"))
-    groups = components(similar_pairs(candidate_pairs(worded), worded, texts))
-    divided = worded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    missed = similar_pairs(remaining_pairs(divided), worded, texts)
-    groups = components(missed.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    # Two steps unite most of each component; what they leave apart is compared, then all links are followed.
+    links = contracted(similar_pairs(candidate_pairs(worded), worded, texts), steps=2)
+    lowest = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    divided = worded.join(lowest, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = components(links.unionByName(similar_pairs(remaining_pairs(divided), worded, texts)))
 
     grouped = classes.select("shingle_set", "head", "node").join(groups, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
