@@ -287,11 +287,12 @@ def late_lines(parsed: DataFrame, delay: str = "10 minutes") -> DataFrame:
     batch is the greatest event time of all earlier batches minus ``delay``.
     The running maximum is built from one row per file in two bounded steps:
     within each arrival day (a window per day), and across days (a window
-    over one row per day), so no window holds every file.
+    over one row per day), so no window holds every file. The summary of the
+    files is checkpointed: it is read twice, and the lines need no shuffle to meet it.
     """
     files = (parsed.groupBy("file_name")
              .agg(F.min("file_time").alias("file_time"), F.max("event_time").alias("_max"))
-             .withColumn("_day", F.to_date("file_time")))
+             .withColumn("_day", F.to_date("file_time"))).checkpoint()
     in_day = Window.partitionBy("_day").orderBy("file_time", "file_name").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("_before_in_day", F.max("_max").over(in_day))
     days = files.groupBy("_day").agg(F.max("_max").alias("_day_max"))
@@ -299,7 +300,7 @@ def late_lines(parsed: DataFrame, delay: str = "10 minutes") -> DataFrame:
     days = days.select("_day", F.max("_day_max").over(earlier_days).alias("_before_day"))
     marks = files.join(days, "_day").select(
         "file_name", (F.greatest("_before_in_day", "_before_day") - F.expr(f"INTERVAL {delay}")).alias("watermark"))
-    return (parsed.join(marks, "file_name")
+    return (parsed.join(bounded_broadcast(marks, FILE_BROADCAST_ROWS), "file_name")
             .where(F.col("event_time") < F.col("watermark"))
             .select("file_name", "line_no", "event_time", "watermark"))
 
