@@ -1,7 +1,8 @@
 """Remove passages that repeat anywhere in the corpus, keeping their first occurrence.
 
-A text is cut into sentences; one longer than ``LONG_SENTENCE`` words goes on as
-another piece after so many. From every sentence on, the shortest run of at
+A text is cut into sentences, and a sentence of more than ``LONG_SENTENCE`` words
+into pieces of about eight words. The words themselves decide where such a piece
+starts, so a passage is cut alike wherever it stands in a text without breaks. From every sentence on, the shortest run of at
 least ``RUN`` sentences and ``MIN_WORDS`` words is hashed. A run that occurred
 before, in a document with a smaller id or earlier in the same one, is a
 repeat, and all its sentences are removed. Short runs alone never match, so
@@ -24,17 +25,25 @@ from logweave.llm import words
 from logweave.llm.keys import row_key, stored, table
 
 RUN, MIN_WORDS, LONG_SENTENCE = 3, 12, 16
+NEAR = 3  # words on either side that decide whether a piece starts at a word
 _BREAK = re.compile(rb"(?<=[.!?])\s+|\n\s*")
 
 
-def pieces(text: bytes, first: int = 0) -> list[int]:
-    """The index of the word each sentence (or piece of a long one) starts with, counted from ``first``."""
-    starts = []
-    for sentence in _BREAK.split(text):
-        size = len(sentence.split())
-        starts += range(first, first + size, LONG_SENTENCE)
-        first += size
-    return starts
+def _cuts(hashes: np.ndarray) -> np.ndarray:
+    """Words that start a pair whose hash is the smallest among the pairs around it."""
+    pairs = np.pad(words.runs(hashes, 2), NEAR, constant_values=2**64 - 1)
+    return np.flatnonzero(pairs[NEAR:-NEAR] == np.lib.stride_tricks.sliding_window_view(pairs, 2 * NEAR + 1).min(axis=1))
+
+
+def pieces(text: bytes, hashes: np.ndarray) -> np.ndarray:
+    """The index of the word each sentence (or piece of a long one) starts with; ``hashes`` are the text's words."""
+    sizes = np.array([len(sentence.split()) for sentence in _BREAK.split(text)])
+    ends = np.cumsum(sizes)
+    starts = (ends - sizes)[sizes > 0]
+    if sizes.max() <= LONG_SENTENCE:
+        return starts
+    cuts = _cuts(hashes)
+    return np.union1d(starts, cuts[sizes[np.searchsorted(ends, cuts, side="right")] > LONG_SENTENCE])
 
 
 def _runs(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -43,9 +52,9 @@ def _runs(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         texts, hashes, at, size = words.encoded(batch), [], [], []
         for part in words.groups(map(len, texts), 1 << 20):
             found = words.hash_words(texts[part])
-            own = [pieces(t, int(n)) for t, n in zip(texts[part], found.first)]
+            own = [a + pieces(t, found.hashes[a:b]) for t, a, b in zip(texts[part], found.first, found.first[1:])]
             count = np.array([len(p) for p in own])
-            starts = np.array([*(p for one in own for p in one), len(found.hashes)], dtype=np.int64)
+            starts = np.concatenate([*own, [len(found.hashes)]]).astype(np.int64)
             ends = np.repeat(np.cumsum(count), count)  # where the pieces of the same text end
             here = np.arange(len(starts) - 1)
             last = np.maximum(np.searchsorted(starts, starts[:-1] + MIN_WORDS), here + RUN)
@@ -69,7 +78,7 @@ def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             text = value.encode("utf-8", "replace")
             begin = words.edges(np.frombuffer(text, dtype=np.uint8), words.SPACED)[0]
-            starts = pieces(text)
+            starts = pieces(text, words.hash_words([text]).hashes)
             offsets = [*begin[starts].tolist(), len(text)]
             gone = np.zeros(len(starts), dtype=bool)
             for span in spans:

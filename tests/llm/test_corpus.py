@@ -141,6 +141,18 @@ def test_repeats_go_but_their_first_place_stays(spark, docs, empty):
     assert repeated_spans.without_repeats(empty).count() == 0
 
 
+def test_a_passage_without_sentence_breaks_goes_wherever_it_starts(spark):
+    passage = [w.strip(".") for w in story(23, 80)]
+    for lead in (1, 5, 12, 19):
+        own = [[w.strip(".") for w in story(s, 30 + lead)] for s in (24, 25)]
+        texts = [(1, " ".join(own[0][:30] + passage)), (2, " ".join(own[1] + passage + own[0][30:]))]
+        got = {r.doc_id: r for r in repeated_spans.without_repeats(
+            spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+        left = got[2].text.split()
+        assert got[1].text == texts[0][1] and left[:len(own[1])] == own[1] and left[-lead:] == own[0][30:]
+        assert len(left) - len(own[1]) - lead == 80 - got[2].removed_words < 30
+
+
 def test_toxicity_sees_through_disguise(spark, docs, empty):
     texts = [(1, "you 1d10t"), (2, "an idiot proof plan"), (3, None), (4, "a fine day")]
     got = toxicity.scored(spark.createDataFrame(texts, "doc_id long, text string"), {"idiot": 9.0}).collect()
