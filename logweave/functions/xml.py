@@ -40,14 +40,17 @@ def _local(tag: object) -> str:
     return tag.rsplit("}", 1)[-1] if isinstance(tag, str) else ""
 
 
-def activation_fields(text: str | None) -> tuple[bool, list[str], list[str | None]]:
+def _child_text(element: ET.Element, tag: str) -> str:
+    parts = ["".join(child.itertext()) for child in element if _local(child.tag) == tag]
+    return "".join(parts).replace("\r", "").replace("\n", "")
+
+
+def activation_fields(text: str | None) -> tuple[bool, list[str], list[str]]:
     """Well-formedness and, for every ``activation`` element at any depth, its model and account.
 
-    The model text is the text of all direct ``model`` children in order,
+    Each is the text of all direct ``model`` (or ``account``) children in order,
     nested markup dropped, entities and CDATA decoded, line breaks removed and
-    other spaces kept; ``''`` when there is no ``model`` child. The account is
-    the text of the first direct ``account`` child with surrounding white space
-    removed, or None when there is none.
+    other spaces kept; ``''`` when there is no such child.
     """
     if text is None:
         return False, [], []
@@ -59,10 +62,8 @@ def activation_fields(text: str | None) -> tuple[bool, list[str], list[str | Non
     for el in root.iter():
         if _local(el.tag) != ROW_TAG:
             continue
-        parts = ["".join(child.itertext()) for child in el if _local(child.tag) == MODEL_TAG]
-        models.append("".join(parts).replace("\r", "").replace("\n", ""))
-        account = next((child for child in el if _local(child.tag) == ACCOUNT_TAG), None)
-        accounts.append(None if account is None else "".join(account.itertext()).strip())
+        models.append(_child_text(el, MODEL_TAG))
+        accounts.append(_child_text(el, ACCOUNT_TAG))
     return True, models, accounts
 
 

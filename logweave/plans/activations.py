@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logweave.functions.text import split_fields
 from logweave.functions.xml import parse_activation_document
 from logweave.operators.relational import bounded_broadcast, count_by_key, latest_per_key, rows_where, top_k
-from logweave.plans.accounts import account_lines, latest_accounts
+from logweave.plans.accounts import account_lines, latest_accounts, parse_accounts
 from logweave.plans.quarantine import store_rejects
 from logweave.sources.tables import ACTIVATION_FILES, MODEL_LOOKUP, read_table
 from logweave.session import job
@@ -199,15 +199,31 @@ def target_counts(spark: SparkSession, folder: str) -> DataFrame:
 def activations_by_postal_code(spark: SparkSession, folder: str) -> DataFrame:
     """Activations per postal code of the activating account.
 
-    An activation's ``account`` is matched as exact text against the user ids
-    of the current account table (the last line per user id); activations with
-    no matching account are left out. Activations are counted per account
+    An activation's ``account``, without surrounding white space, is matched as
+    exact text against the user ids of the current account table (the last line
+    per user id); activations with no matching account are left out. Activations are counted per account
     before the join, so the join meets one row per account, and a busy
     account adds no skew to it.
     """
+    trimmed = F.regexp_replace("account", r"^\s+|\s+$", "")
     per_account = count_by_key(activation_accounts(activation_files(spark, folder))
-                               .where(F.col("account").isNotNull()), "account", "activations")
+                               .where(F.col("account") != "").withColumn("account", trimmed), "account", "activations")
     current = latest_accounts(account_lines(spark, folder)).select(
         F.col("user_id").alias("account"), "postal_code")
     return (per_account.join(current, "account")
             .groupBy("postal_code").agg(F.sum("activations").cast("bigint").alias("activations")))
+
+
+@job
+def activation_account_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model, activations whose account text is on no account line, and how many such texts there are.
+
+    Finds devices activated against unknown accounts. Texts are compared as
+    they stand, so ``7``, ``007`` and `` 7`` differ; an activation without an account has
+    the text ``''``. Activations are counted per model and account before the
+    join, so neither a common model nor a busy account weighs on it.
+    """
+    pairs = count_by_key(activation_accounts(activation_files(spark, folder)), ["model", "account"], "n")
+    known = parse_accounts(account_lines(spark, folder)).select(F.col("user_id").alias("account")).distinct()
+    return (pairs.join(known, "account", "left_anti").groupBy("model")
+            .agg(F.sum("n").cast("bigint").alias("activations"), F.count(F.lit(1)).alias("accounts")))

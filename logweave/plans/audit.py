@@ -13,7 +13,7 @@ are quarantined with their raw text and a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -209,6 +209,37 @@ def audit_entity_latest(spark: SparkSession, folder: str) -> DataFrame:
     return entity_latest(valid_rows(audit_messages(spark, folder)))
 
 
+def entity_history(messages: DataFrame) -> DataFrame:
+    """Every change of each entity with its version number and the time span it held.
+
+    Changes are ordered as in ``entity_latest``; of re-sent copies of a message
+    the last one counts. Versions are numbered within each day of an entity and
+    moved on by the number of changes on its earlier days, so the
+    changes of an entity that changes all the time are spread over tasks.
+    """
+    v = valid_rows(messages.withColumn("_digest", F.sha2(F.col("value"), 256))
+                   .withColumn("_size", F.octet_length("value")))
+    order = ["_last_modified", "timestamp", "partition", "offset"]
+    changes = (latest_per_key(v.select("_digest", "_size", *order, *AUDIT_COLUMNS), ["_digest", "_size"], order)
+               .drop("_digest", "_size").checkpoint())
+    in_day = Window.partitionBy("id", "creationDate").orderBy(*order)
+    days = changes.groupBy("id", "creationDate").agg(F.count(F.lit(1)).alias("_n"), F.min("_last_modified").alias("_first"))
+    by_day = Window.partitionBy("id").orderBy("creationDate")
+    days = days.select("id", "creationDate", (F.sum("_n").over(by_day) - F.col("_n")).alias("_before"),
+                       F.lead("_first").over(by_day).alias("_next_day"))
+    numbered = changes.withColumn("_no", F.row_number().over(in_day)).withColumn(
+        "_next", F.lead("_last_modified").over(in_day))
+    return numbered.join(days, ["id", "creationDate"]).select(
+        "id", (F.col("_before") + F.col("_no")).cast("int").alias("version"), F.col("_last_modified").alias("valid_from"),
+        F.coalesce("_next", "_next_day").alias("valid_to"), *[c for c in AUDIT_COLUMNS if c != "id"])
+
+
+@job
+def audit_entity_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state each audited entity has been in, to look up its state at any past moment."""
+    return entity_history(audit_messages(spark, folder))
+
+
 # ------------------------------------------------------------------ table
 
 

@@ -354,3 +354,44 @@ def resent_files(lines: DataFrame) -> DataFrame:
 def weblog_resent_files(spark: SparkSession, folder: str) -> DataFrame:
     """Web-log files delivered again under another name with identical content."""
     return resent_files(weblog_lines(spark, folder).select("file_name", "file_time", "line_no", "value"))
+
+
+def visits(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of signed-in users: a request ``gap_minutes`` or more after the previous one opens a new visit.
+
+    Requests in the same slot of ``gap_minutes`` always belong together, so each
+    task first reduces its lines to one row per user and slot. Only these rows
+    are put in order, however many requests a user makes.
+    """
+    gap = gap_minutes * 60_000_000
+    at = F.unix_micros("event_time")
+    slots = (parsed.where(F.col("user_id").isNotNull())
+             .groupBy("user_id", F.floor(at / F.lit(gap)).alias("_slot"))
+             .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"), F.count(F.lit(1)).alias("_n")))
+    earlier = Window.partitionBy("user_id").orderBy("_slot")
+    pause = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(earlier))
+    opened = slots.withColumn("_opens", F.coalesce((pause >= gap).cast("int"), F.lit(1)))
+    return (opened.withColumn("_visit", F.sum("_opens").over(earlier)).groupBy("user_id", "_visit")
+            .agg(F.min("_first").alias("visit_start"), F.max("_last").alias("visit_end"),
+                 F.sum("_n").cast("bigint").alias("requests")).drop("_visit"))
+
+
+@job
+def weblog_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits per signed-in user with start, end and number of requests; late lines count at their own time."""
+    return visits(parse_weblog(weblog_lines(spark, folder)), gap_minutes)
+
+
+@job
+def weblog_user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users first seen on each day, how many are active so many days later.
+
+    Tasks reduce lines to the set of days per user, which the calendar bounds,
+    before anything is shuffled.
+    """
+    active = parse_weblog(weblog_lines(spark, folder)).where(F.col("user_id").isNotNull())
+    day = F.to_date("event_time")
+    users = active.groupBy("user_id").agg(F.min(day).alias("first_date"), F.collect_set(day).alias("_days"))
+    later = users.select("first_date", F.explode("_days").alias("_day"))
+    return later.groupBy("first_date", F.date_diff("_day", "first_date").alias("days_later")).agg(
+        F.count(F.lit(1)).alias("users"))

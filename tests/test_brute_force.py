@@ -241,3 +241,80 @@ def test_activations_by_postal_code_match_python(spark, sf001):
             if acc is not None and "".join(acc.itertext()).strip() in latest:
                 want[latest["".join(acc.itertext()).strip()]] += 1
     assert dict(rows(activations.activations_by_postal_code(spark, sf001))) == dict(want)
+
+
+def signed_in(spark, folder) -> dict[str, list[dt.datetime]]:
+    """Request times of every signed-in user, in order."""
+    times = collections.defaultdict(list)
+    for user, t in rows(weblogs.weblog_parse(spark, folder, quarantine=False).select("user_id", "event_time")):
+        if user is not None:
+            times[user].append(t)
+    return {user: sorted(ts) for user, ts in times.items()}
+
+
+def test_visits_match_python(spark, sf001):
+    want = []
+    for user, times in signed_in(spark, sf001).items():
+        visit = []
+        for t in times:
+            if visit and t - visit[-1] >= dt.timedelta(minutes=30):
+                want.append((user, visit[0], visit[-1], len(visit)))
+                visit = []
+            visit.append(t)
+        want.append((user, visit[0], visit[-1], len(visit)))
+    assert sorted(rows(weblogs.weblog_sessions(spark, sf001))) == sorted(want)
+
+
+def test_a_visit_ends_at_a_pause_of_exactly_the_gap(spark):
+    start = dt.datetime(2025, 6, 1, 23, 50)
+    minutes = [0, 29, 29, 59, 88, 117, 147]
+    parsed = spark.createDataFrame([("7", start + dt.timedelta(minutes=m)) for m in minutes] + [(None, start)],
+                                   "user_id string, event_time timestamp")
+    got = sorted(rows(weblogs.visits(parsed)))
+    assert [((a - start).seconds // 60, (b - start).seconds // 60, n) for _, a, b, n in got] == [
+        (0, 29, 3), (59, 117, 3), (147, 147, 1)]
+
+
+def test_user_retention_matches_python(spark, sf001):
+    want = collections.Counter()
+    for times in signed_in(spark, sf001).values():
+        first = times[0].date()
+        want.update((first, (day - first).days) for day in {t.date() for t in times})
+    assert {r[:2]: r[2] for r in rows(weblogs.weblog_user_retention(spark, sf001))} == dict(want)
+
+
+def test_activations_of_unknown_accounts_match_python(spark, sf001):
+    import xml.etree.ElementTree as ET
+    known = set()
+    for r in table(sf001, "account_lines"):
+        fields = r["value"].rstrip(",").split(",")
+        if len(fields) >= 9:
+            known.add(fields[0])
+    found = collections.defaultdict(list)
+    for r in table(sf001, "activation_files"):
+        try:
+            root = ET.fromstring(r["xml"])
+        except ET.ParseError:
+            continue
+        for el in root.iter("activation"):
+            model, account = ("".join("".join(c.itertext()) for c in el.findall(tag)).replace("\r", "").replace("\n", "")
+                              for tag in ("model", "account"))
+            if account not in known:
+                found[model].append(account)
+    want = {(model, len(accounts), len(set(accounts))) for model, accounts in found.items()}
+    assert want and set(rows(activations.activation_account_gaps(spark, sf001))) == want
+
+
+def test_entity_history_has_no_gaps_and_ends_in_the_latest_state(spark, sf001):
+    columns = ["id", "version", "valid_from", "valid_to"]
+    history = audit.audit_entity_history(spark, sf001)
+    spans = collections.defaultdict(list)
+    for entity, version, start, end in sorted(rows(history.select(*columns)), key=lambda r: r[:2]):
+        spans[entity].append((version, start, end))
+    for versions in spans.values():
+        assert [v[0] for v in versions] == list(range(1, len(versions) + 1))
+        assert [v[2] for v in versions] == [*(v[1] for v in versions[1:]), None]
+        assert [v[1] for v in versions] == sorted(v[1] for v in versions)
+    last = rows(history.where("valid_to is null").select(*audit.AUDIT_COLUMNS))
+    assert sorted(last, key=repr) == sorted(rows(audit.audit_entity_latest(spark, sf001)), key=repr)
+    assert sum(map(len, spans.values())) == audit.audit_replay_dedup(spark, sf001).count()
