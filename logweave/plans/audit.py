@@ -121,11 +121,11 @@ def audit_records(messages: DataFrame) -> DataFrame:
     return valid_rows(messages).select(*AUDIT_COLUMNS)
 
 
-def rejected(messages: DataFrame) -> DataFrame:
-    """Invalid messages with their decoded text and a reason."""
+def rejected(messages: DataFrame, *more: str) -> DataFrame:
+    """Invalid messages with their decoded text, a reason, and the columns named in ``more``."""
     bad = rows_where(flatten(messages), "_rec", lambda r: r["_reason"].isNotNull())
     return bad.select("topic", "partition", "offset", F.col("_text").alias("value"),
-                      F.col("_rec._reason").alias("reason"))
+                      F.col("_rec._reason").alias("reason"), *more)
 
 
 @job

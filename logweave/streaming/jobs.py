@@ -210,27 +210,26 @@ def kafka_decode(messages: DataFrame, out: str, checkpoint: str,
     return w.start(out)
 
 
-def audit_ingest(messages: DataFrame, table: str, quarantine: str, report: str, checkpoints: str,
-                 trigger: str | None = "30 seconds") -> list[StreamingQuery]:
-    """Audit records appended to a table partitioned by creationDate; invalid ones quarantined.
+def store_audit_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str, report: str) -> None:
+    """One batch of audit messages: valid rows to ``table``, the others to ``quarantine``, offset ranges to ``report``.
 
-    Two queries with their own checkpoints: the table is written by the file
-    sink (exactly once through its commit log); the second query stores each
-    batch's rejected messages and its offset range per partition.
+    Storing a batch again replaces its own rows in all three.
     """
-    w = (audit.audit_records(messages).writeStream.format("parquet")
-         .partitionBy(audit.PARTITION_COLUMN)
-         .option("checkpointLocation", f"{checkpoints}/table").outputMode("append"))
-    w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
-    main = w.start(table)
+    batch = batch.persist()
+    write_batch(audit.audit_records(batch), batch_id, table, [audit.PARTITION_COLUMN])
+    write_batch(audit.rejected(batch.withColumn("raw_value", F.col("value")), "raw_value"), batch_id, quarantine)
+    write_batch(offset_ranges(batch.select("topic", "partition", "offset")), batch_id, report)
+    batch.unpersist()
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(audit.rejected(batch), batch_id, quarantine)
-        write_batch(offset_ranges(batch.select("topic", "partition", "offset")), batch_id, report)
-        batch.unpersist()
-    side = start(messages, process, f"{checkpoints}/quarantine", trigger)
-    return [main, side]
+
+def audit_ingest(messages: DataFrame, table: str, quarantine: str, report: str, checkpoint: str,
+                 trigger: str | None = "30 seconds") -> StreamingQuery:
+    """Audit records into a table partitioned by creationDate; invalid ones quarantined with their raw bytes.
+
+    One query writes all outputs, so every message of a batch reaches either
+    the table or the quarantine, and the reported offsets are those of the batch.
+    """
+    return start(messages, lambda b, i: store_audit_batch(b, i, table, quarantine, report), checkpoint, trigger)
 
 
 def tweet_authors(messages: DataFrame, out: str, quarantine: str, checkpoint: str, console_rows: int = 20,

@@ -146,7 +146,7 @@ def test_audit_ingest_partitions_by_date_and_quarantines(spark, scratch):
     ])
     stream = sources.kafka_record_files(spark, f"{inbox}/*", topics="audit")
     table, q, report = f"{scratch}/table", f"{scratch}/q", f"{scratch}/report"
-    jobs.finish(*jobs.audit_ingest(stream, table, q, report, f"{scratch}/ck", trigger=None))
+    jobs.finish(jobs.audit_ingest(stream, table, q, report, f"{scratch}/ck", trigger=None))
     assert sorted(r[0] for r in rows(audit.read_audit_table(spark, table).select("id"))) == ["e1", "e2"]
     day = rows(audit.read_audit_table(spark, table, "20250615"))
     assert [(r[0], r[10]) for r in day] == [("e1", "20250615")]
@@ -155,6 +155,27 @@ def test_audit_ingest_partitions_by_date_and_quarantines(spark, scratch):
     assert got == [(0, 0, 2, 2), (1, 7, 8, 1)]
 
 
+def test_audit_ingest_keeps_every_message_across_restart_and_replay(spark, scratch):
+    # Made-up audit records for the test; each file holds one that is broken on purpose.
+    inbox, table, q, report = (f"{scratch}/{name}" for name in ("in", "table", "q", "report"))
+
+    def counts():
+        return (audit.read_audit_table(spark, table).count(), spark.read.parquet(q).count(),
+                spark.read.parquet(report).agg(F.sum("messages")).first()[0])
+
+    for n in range(2):
+        kafka_file(spark, inbox, f"p{n}", [
+            ("audit", 0, 10 * n, AUDIT.format(id=f"e{n}", lm="2025-06-15T10:00:00", action="create")),
+            ("audit", 0, 10 * n + 1, "{broken"),
+            ("audit", 0, 10 * n + 2, AUDIT.format(id=f"f{n}", lm=f"2025-06-1{n}T10:00:00", action="create"))])
+        stream = sources.kafka_record_files(spark, f"{inbox}/*", topics="audit")
+        jobs.finish(jobs.audit_ingest(stream, table, q, report, f"{scratch}/ck", trigger=None))
+        assert counts() == (2 * n + 2, n + 1, 3 * n + 3)
+    jobs.store_audit_batch(spark.read.schema(sources.KAFKA_SCHEMA).parquet(f"{inbox}/p1"), 1, table, q, report)
+    assert counts() == (4, 2, 6)
+    assert [bytes(r[0]) for r in rows(spark.read.parquet(q).select("raw_value").distinct())] == [b"{broken"]
+
+
 def test_entity_merge_keeps_newest_change_and_replays_identically(spark, scratch):
     inbox = f"{scratch}/in"
     kafka_file(spark, inbox, "p1", [
