@@ -1,11 +1,11 @@
 """Licence scan: which licences a text carries, found from its rarest licence words.
 
 Templates are short passages that identify a licence. Every template word is
-weighed by its rarity in the corpus. In each text the rarest template words
-look up the places of the same words in the templates; words that agree on
-where a template would start vote for it, the passage there is compared word
-by word, and the template's key phrase must stand in it. Three well-known phrases
-are counted on their own.
+weighed by its rarity in the corpus. Each template is looked up by its own
+rarest words, as many as it takes for every match to hold one of them in place.
+Wherever one stands in a text, the passage around it is compared word by word,
+and the template's key phrase must stand in it. Three well-known phrases are
+counted on their own.
 
 Words are runs of digits, letters (A-Z lower-cased) and non-ASCII characters.
 Null or empty text has no words, no labels and score 0.
@@ -46,8 +46,7 @@ TEMPLATES = [
     ("cc0", "dedicated to the public domain under the cc0 1 0 universal dedication", "cc0 1 0"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered"),
 ]
-RARE_WORDS = 8    # the rarest licence words of a text that look up templates
-MIN_MATCH = 0.6   # share of a template's rarity that must stand in place
+MIN_MATCH = 0.6  # share of a template's rarity that must stand in place
 
 _TABLE = bytes((b + 32 if 65 <= b <= 90 else b) if words.ALNUM[b] or 65 <= b <= 90 else 32 for b in range(256))
 _VOCABULARY = frozenset(w for _, passage, _ in TEMPLATES for w in passage.encode().split())
@@ -89,26 +88,26 @@ class TemplateIndex:
 
     def __init__(self, rarity: dict[bytes, float]) -> None:
         self.rarity = rarity
-        self.passages = [(label, passage.encode().split(), key.encode()) for label, passage, key in TEMPLATES]
+        self.passages = []
         self.postings = defaultdict(list)
-        for n, (_, passage, _) in enumerate(self.passages):
-            for offset, word in enumerate(passage):
-                self.postings[word].append((n, offset))
+        for n, (label, text, key) in enumerate(TEMPLATES):
+            passage = text.encode().split()
+            whole = rest = sum(rarity[w] for w in passage)
+            self.passages.append((label, passage, key.encode(), whole))
+            for word in sorted(set(passage), key=lambda w: (-rarity[w], w)):
+                if rest < MIN_MATCH * whole:  # the other words alone are no match
+                    break
+                places = [offset for offset, w in enumerate(passage) if w == word]
+                self.postings[word] += [(n, offset) for offset in places]
+                rest -= rarity[word] * len(places)
 
     def matches(self, found: list[bytes]) -> dict[str, float]:
         """The best match of each licence in a text, as a share of its template."""
-        present = sorted(_VOCABULARY.intersection(found), key=lambda w: (-self.rarity[w], w))
-        rare = frozenset(present[:RARE_WORDS])
-        votes: Counter = Counter()
-        for at, word in [(i, w) for i, w in enumerate(found) if w in rare]:
-            for n, offset in self.postings[word]:
-                votes[n, at - offset] += self.rarity[word]
+        starts = {(n, at - offset) for at, word in enumerate(found) if word in self.postings
+                  for n, offset in self.postings[word]}
         best: dict[str, float] = {}
-        for (n, start), vote in votes.items():
-            label, passage, key = self.passages[n]
-            whole = sum(self.rarity[w] for w in passage)
-            if vote < 0.3 * whole:
-                continue
+        for n, start in starts:
+            label, passage, key, whole = self.passages[n]
             there = found[max(0, start):start + len(passage)]
             offset = max(0, -start)
             share = sum(self.rarity[w] for w, own in zip(passage[offset:], there) if w == own) / whole

@@ -180,6 +180,13 @@ def test_licences_by_passage_and_phrase(spark, docs, empty):
     assert licenses.scanned(docs, licenses.word_rarity(empty)).count() == docs.count()
 
 
+def test_licences_do_not_crowd_each_other_out():
+    passages = [passage.encode().split() for _, passage, _ in licenses.TEMPLATES]
+    rarity = {w: 1 + len(w) / 10 for passage in passages for w in passage}
+    every = [w for passage in passages for w in [*passage, b"and", b"then"]]
+    assert licenses.TemplateIndex(rarity).matches(every) == {label: 1.0 for label, _, _ in licenses.TEMPLATES}
+
+
 def test_main_text_by_markup_and_by_repeats(spark):
     menu = "".join(f"<p>menu entry number {i} of this very site</p>" for i in range(4))
     page = "<html><nav>x</nav><article><h1>T &amp; U</h1><p>a\n b<br>c<div class='ad'>buy</div><script>'</p>'</script></article>y"
