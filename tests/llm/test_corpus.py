@@ -195,3 +195,21 @@ def test_main_text_by_markup_and_by_repeats(spark):
     got = {r.page_id: r.text for r in main_text.main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {1: "T & U\na b c", 2: "first own text", 3: "second own text", 4: "", 5: ""}
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<div class="site-content has-sidebar"><article><p>Text</article></div>', ["Text"]),
+    ('<div class="site-content has-sidebar"><p>Text</div><div class="site-footer">x</div>', ["Text"]),
+    ('<div class="sidebar"><article><p>Text<p class="ad">x</p></article>y</div>z', ["Text"]),
+    ('<aside><main><p>Text</main>y</aside>', ["Text"]),
+    ('<form><p>Text</p><label>Name</label><select><option>x</select></form>', ["Text"]),
+    ('<p>The text<div id="comments"><article>one remark</article><article>two remarks</article></div>', ["The text"]),
+    ('<article><header><h1>Title</h1></header><section id="related-work"><h2 id="search">Head</h2>Text</section></article>',
+     ["Title", "Head", "Text"]),
+    ('<article><pre><span class="token comment"># why</span> code</pre></article>', ["# why code"]),
+    ('<article><p class="ad">Buy<p>Text<p class="ad"><b>Buy<div>More</div></article>', ["Text", "More"]),
+    ('<ul><li class="ad">Buy<li>One<ul><li class="ad">Buy</ul>Two</ul>', ["One", "Two"]),
+    ('<dl><dt class="ad">Buy<dd>One</dl><table><tr class="ad"><td>Buy<tr><td class="ad">Buy<td>Two</table>', ["One", "Two"]),
+])
+def test_markup_rules_keep_the_text_of_an_article(page, text):
+    assert main_text.blocks(page)[0] == text
