@@ -213,3 +213,15 @@ def test_main_text_by_markup_and_by_repeats(spark):
 ])
 def test_markup_rules_keep_the_text_of_an_article(page, text):
     assert main_text.blocks(page)[0] == text
+
+
+def test_copies_and_quoted_articles_keep_their_text(spark):
+    menu = "".join(f"<p>menu entry number {i} of this very site</p>" for i in range(4))
+    own = [" ".join(story(s, 40)) for s in range(60, 64)]
+    teaser = " ".join(own[0].split()[:20])
+    texts = [own[0], own[0], own[1], own[2], f"{own[3]} {teaser}"]
+    rows = [(i, f"http://a.org/{i}", f"<body>{menu}<p>{text}</p><p>all of us at this site thank you</p></body>")
+            for i, text in enumerate(texts)] + [(9, "http://b.org/1", f"<p>{own[0]}"), (10, "http://b.org/1?print", f"<p>{own[0]}")]
+    got = {r.page_id: r.text for r in main_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict(enumerate(texts)) | {9: own[0], 10: own[0]}
