@@ -1,11 +1,13 @@
 """Near-duplicate documents from weighted minhash signatures.
 
 Documents are sets of five-word shingles. Each shingle owns a region as wide
-as its weight (long words tell more than function words), darts thrown by
+as its weight (long words tell slightly more than function words), darts thrown by
 hashing land in these regions, and every signature coordinate keeps the
 earliest dart that falls on it. Two documents agree on a coordinate with a
 probability equal to their weighted overlap, and the number of darts depends
-on the signature, not on the length of the text.
+on the signature, not on the length of the text. Weights differ so little that
+the overlap stays near the plain similarity, and every limit on signatures
+follows from the lowest overlap that similar documents can have.
 
 1. Documents with the same shingle set collapse into one class.
 2. Signatures are cut into bands. Within a band, classes are grouped by a long
@@ -28,6 +30,7 @@ empty text) duplicate nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
@@ -43,8 +46,14 @@ SHINGLE = 5
 MIN_SIMILARITY = 0.8
 BANDS, PREFIX, LONG = 25, 5, 7  # coordinates in a band's prefix and in its long key
 COORDINATES = BANDS * PREFIX
-MIN_AGREEMENT = MIN_SIMILARITY - 0.15  # four standard errors below the threshold
-MAX_LOW_BITS = 30  # lowest bits that differ between similar signatures: 13 expected, plus five standard errors
+MIN_WEIGHT = 0.9  # of a shingle of short words; one of long words weighs 1
+# Overlap of documents at the least similarity if all they share is light and all else heavy: 0.78. Such a pair
+# has no band's prefix in common with a chance of 0.0002.
+MIN_OVERLAP = MIN_SIMILARITY * MIN_WEIGHT / (MIN_SIMILARITY * MIN_WEIGHT + 1 - MIN_SIMILARITY)
+MIN_AGREEMENT = MIN_OVERLAP - 4 * sqrt(MIN_OVERLAP * (1 - MIN_OVERLAP) / COORDINATES)  # four standard errors below
+_BIT_DIFFERS = (1 - MIN_OVERLAP) / 2  # chance for the lowest bit of a coordinate
+MAX_LOW_BITS = ceil(COORDINATES * _BIT_DIFFERS  # lowest bits that differ: those expected, plus five standard errors
+                    + 5 * sqrt(COORDINATES * _BIT_DIFFERS * (1 - _BIT_DIFFERS)))
 
 _UNIT = 1 << 28  # fixed-point time of one row of cells
 _NEVER = np.uint64(2**64 - 1)
@@ -72,7 +81,7 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes, size, owner = hashes[order], size[order], owner[order]
     new = np.ones(len(hashes), dtype=bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return hashes[new], np.clip(size[new] / 20.0, 0.5, 2.0), owner[new]
+    return hashes[new], MIN_WEIGHT + (1 - MIN_WEIGHT) * np.minimum(size[new] / 40.0, 1.0), owner[new]
 
 
 def signatures(hashes: np.ndarray, weights: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:

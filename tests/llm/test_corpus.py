@@ -94,6 +94,18 @@ def test_near_duplicates_lose_no_link_in_a_large_group(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()} == dict(enumerate(group))
 
 
+def test_near_duplicates_may_differ_in_a_long_word(spark):
+    """Tables of short numbers with another 64-digit key each: 41 of 51 shingles are shared."""
+    rng, rows = np.random.default_rng(32), []
+    for n in range(0, 80, 2):
+        table = [str(x) for x in rng.integers(10, 100, 50)]
+        for i in (n, n + 1):
+            table[25] = "".join(rng.choice(list("0123456789abcdef"), 64))
+            rows.append((i, " ".join(table)))
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(80)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     got = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
