@@ -2,8 +2,11 @@
 
 A text is cut into sentences, and a sentence of more than ``LONG_SENTENCE`` words
 into pieces of about eight words. The words themselves decide where such a piece
-starts, so a passage is cut alike wherever it stands in a text without breaks. From every sentence on, the shortest run of at
-least ``RUN`` sentences and ``MIN_WORDS`` words is hashed. A run that occurred
+starts, so a passage is cut alike wherever it stands in a text without breaks. A
+single line break counts as a space, so that lines may be wrapped at any width.
+From every sentence on, the shortest run of at least ``RUN`` sentences and
+``MIN_WORDS`` words is hashed, and so are two sentences of ``PAIR_WORDS`` words: 50
+words copied from mid-sentence to mid-sentence may hold no more. A run that occurred
 before, in a document with a smaller id or earlier in the same one, is a
 repeat, and all its sentences are removed. Short runs alone never match, so
 stock phrases stay.
@@ -24,9 +27,9 @@ from pyspark.sql import functions as F
 from logweave.llm import words
 from logweave.llm.keys import row_key, stored, table
 
-RUN, MIN_WORDS, LONG_SENTENCE = 3, 12, 16
+RUN, MIN_WORDS, PAIR_WORDS, LONG_SENTENCE = 3, 12, 20, 16
 NEAR = 3  # words on either side that decide whether a piece starts at a word
-_BREAK = re.compile(rb"(?<=[.!?])\s+|\n\s*")
+_BREAK = re.compile(rb"(?<=[.!?])\s+|\n\s*\n\s*")
 
 
 def _cuts(hashes: np.ndarray) -> np.ndarray:
@@ -58,12 +61,19 @@ def _runs(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             ends = np.repeat(np.cumsum(count), count)  # where the pieces of the same text end
             here = np.arange(len(starts) - 1)
             last = np.maximum(np.searchsorted(starts, starts[:-1] + MIN_WORDS), here + RUN)
-            full = np.flatnonzero(last <= ends)
-            run = words.stretches(found.hashes, starts[full], starts[last[full]]).view(np.int64)
-            cuts = np.searchsorted(full, np.cumsum(count))[:-1]
+            second = np.minimum(here + 2, len(here))
+            pair = (here + 2 <= ends) & (starts[second] - starts[:-1] >= PAIR_WORDS)
+            # Two pairs that overlap find all that the run of their three pieces would.
+            full = np.flatnonzero((last <= ends) & ~(pair & np.append(pair[1:], False)))
+            first = np.concatenate([full, np.flatnonzero(pair)])
+            end = np.concatenate([last[full], second[pair]])
+            order = np.argsort(first, kind="stable")
+            first, end = first[order], end[order]
+            run = words.stretches(found.hashes, starts[first], starts[end]).view(np.int64)
+            cuts = np.searchsorted(first, np.cumsum(count))[:-1]
             hashes += np.split(run, cuts)
-            at += np.split((full - (ends - np.repeat(count, count))[full]).astype(np.int32), cuts)
-            size += np.split((last[full] - full).astype(np.int32), cuts)
+            at += np.split((first - (ends - np.repeat(count, count))[first]).astype(np.int32), cuts)
+            size += np.split((end - first).astype(np.int32), cuts)
         yield pd.DataFrame({"run": hashes, "at": at, "size": size})
 
 

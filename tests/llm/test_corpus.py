@@ -165,6 +165,25 @@ def test_a_passage_without_sentence_breaks_goes_wherever_it_starts(spark):
         assert len(left) - len(own[1]) - lead == 80 - got[2].removed_words < 30
 
 
+def test_a_passage_goes_however_its_lines_are_wrapped(spark):
+    passage = [w.strip(".") for w in story(26, 200)]
+    own = [[w.strip(".") for w in story(s, 33)] for s in (27, 28)]
+    one, two = ("\n".join(" ".join(text[i:i + width]) for i in range(0, len(text), width))
+                for text, width in ((own[0] + passage, 11), (own[1] + passage, 14)))
+    got = {r.doc_id: r for r in repeated_spans.without_repeats(
+        spark.createDataFrame([(1, one), (2, two)], "doc_id long, text string")).collect()}
+    assert got[1].text == one and got[2].text.split()[:33] == own[1] and got[2].removed_words > 170
+
+
+def test_a_passage_from_mid_sentence_to_mid_sentence_goes(spark):
+    names = [w.strip(".") for w in story(29, 52)]
+    passage = " ".join(w + "." * (i in (9, 25, 41)) for i, w in enumerate(names))
+    texts = [(1, f"One starts {passage} ends one."), (2, f"Another begins here {passage} stops.")]
+    got = {r.doc_id: r for r in repeated_spans.without_repeats(
+        spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got[1].text == texts[0][1] and got[2].removed_words == 32
+
+
 def test_toxicity_sees_through_disguise(spark, docs, empty):
     texts = [(1, "you 1d10t"), (2, "an idiot proof plan"), (3, None), (4, "a fine day")]
     got = toxicity.scored(spark.createDataFrame(texts, "doc_id long, text string"), {"idiot": 9.0}).collect()
