@@ -3,7 +3,8 @@
 A positional inverted index of the corpus answers phrase queries:
 
 1. The corpus frequency of every benchmark term is counted.
-2. Each 13-word window of an item is represented by its two rarest terms. Only
+2. Each 13-word window of an item is represented by its two rarest terms, and an
+   item by its four rarest at least, as proximity needs as many. Only
    these terms' postings (document, position) are stored, with one end marker
    per document that records its length.
 3. Postings minus the term's offset in the item give the place where the item
@@ -61,12 +62,14 @@ def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def rare_terms(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The two rarest places of every window, as distinct (item, place, term)."""
+    """The two rarest places of every window and those of each item's rarest terms, as distinct (item, place, term)."""
     spots = stored(_benchmark_windows(items), "benchmark_windows")
     frequency = _occurrences(docs, spots.select("term").distinct()).groupBy("term").agg(F.count("*").alias("n"))
     rarest = Window.partitionBy("item", "start").orderBy(F.coalesce("n", F.lit(0)), "term", "place")
+    in_item = Window.partitionBy("item").orderBy(F.coalesce("n", F.lit(0)), "term")
     return (spots.join(frequency, "term", "left").withColumn("rank", F.row_number().over(rarest))
-            .where("rank <= 2").select("item", "place", "term").distinct())
+            .withColumn("item_rank", F.dense_rank().over(in_item))
+            .where((F.col("rank") <= 2) | (F.col("item_rank") <= NEAR_TERMS)).select("item", "place", "term").distinct())
 
 
 def _covered(spans: Column) -> Column:
@@ -120,7 +123,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     postings = stored(_occurrences(keyed, rare.select("term").distinct().unionByName(ends)), "postings")
     met = postings.join(rare, "term")
 
-    needed = rare.groupBy("item").agg(F.least(F.lit(2), F.count("*")).alias("needed"))
+    needed = rare.groupBy("item").agg(F.least(F.lit(2), F.count("*")).alias("needed"),
+                                      F.least(F.lit(NEAR_TERMS), F.count_distinct("term")).alias("near_needed"))
     candidates = (met.groupBy("doc", "item", (F.col("pos") - F.col("place")).alias("origin"))
                   .agg(F.count("*").alias("terms")).join(needed, "item")
                   .where("terms >= needed").select("doc", "item", "origin"))
@@ -130,7 +134,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     blocks = F.array(F.floor(F.col("pos") / (2 * NEAR_WORDS)) * 2,
                      F.floor((F.col("pos") + NEAR_WORDS) / (2 * NEAR_WORDS)) * 2 + 1)
     near = (met.select("doc", "item", "term", F.explode(blocks).alias("block")).distinct()
-            .groupBy("doc", "item", "block").count().where(F.col("count") >= NEAR_TERMS)
+            .groupBy("doc", "item", "block").count().join(needed, "item").where("count >= near_needed")
             .join(items, "item").groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("near_items")))
 
     sized = postings.where(F.col("term") == END).select("doc", F.col("pos").cast("long").alias("n_words"))

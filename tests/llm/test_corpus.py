@@ -122,6 +122,14 @@ def test_contamination_finds_exact_windows_only(spark, docs, empty):
     assert contamination.contamination(empty, items).count() == 0
 
 
+def test_short_items_match_by_proximity(spark):
+    item = [w.strip(".") for w in story(33, 13)]
+    docs = spark.createDataFrame([(1, " ".join(item[::-1])), (2, " ".join(item[:2]))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, "alpha beta")], "item_id long, text string")
+    got = {r.doc_id: (r.spans, r.near_items) for r in contamination.contamination(docs, items).collect()}
+    assert got == {1: (None, ["1"]), 2: (None, None)}
+
+
 def test_secrets_are_located_and_live_ones_redacted(spark, empty):
     key, live = "EXAMPLEKEY123", "q8Zk2LmNw0"
     rows = [(i, f"\U0001f600 Password: {key} end", f"owner{i}") for i in range(6)]
