@@ -18,8 +18,8 @@ follows from the lowest overlap that similar documents can have.
 3. Pairs whose signatures agree enough are checked exactly: the Jaccard
    similarity of the shingle sets must reach the threshold.
 4. Two contraction steps unite most linked classes. Members of a prefix group
-   still apart may be linked without a leader's help, so each one outside the
-   group's largest component is compared with all the others.
+   still apart may be linked without a leader's help, so those outside the
+   group's largest component look for partners by their rarest shingles.
 5. Connected components of all checked pairs are the duplicate groups.
 
 Words are lower-cased runs of digits, letters and non-ASCII characters. A text
@@ -30,7 +30,7 @@ empty text) duplicate nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, sqrt
+from math import log, sqrt
 
 import numpy as np
 import pandas as pd
@@ -51,9 +51,7 @@ MIN_WEIGHT = 0.9  # of a shingle of short words; one of long words weighs 1
 # has no band's prefix in common with a chance of 0.0002.
 MIN_OVERLAP = MIN_SIMILARITY * MIN_WEIGHT / (MIN_SIMILARITY * MIN_WEIGHT + 1 - MIN_SIMILARITY)
 MIN_AGREEMENT = MIN_OVERLAP - 4 * sqrt(MIN_OVERLAP * (1 - MIN_OVERLAP) / COORDINATES)  # four standard errors below
-_BIT_DIFFERS = (1 - MIN_OVERLAP) / 2  # chance for the lowest bit of a coordinate
-MAX_LOW_BITS = ceil(COORDINATES * _BIT_DIFFERS  # lowest bits that differ: those expected, plus five standard errors
-                    + 5 * sqrt(COORDINATES * _BIT_DIFFERS * (1 - _BIT_DIFFERS)))
+SIZE_STEP = 1.01  # documents whose sizes differ by less are searched together
 
 _UNIT = 1 << 28  # fixed-point time of one row of cells
 _NEVER = np.uint64(2**64 - 1)
@@ -182,33 +180,78 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _low_bits(first: int, size: int) -> Column:
-    """The lowest bits of ``size`` coordinates from ``first`` on, packed into one number."""
-    return F.aggregate(F.slice("signature", first + 1, size), F.lit(0).cast("long"),
-                       lambda bits, x: F.shiftleft(bits, 1).bitwiseOR(x.bitwiseAND(F.lit(1)).cast("long")))
+def _shingle_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and its shingles as ``set``, for some nodes of ``texts``."""
+    # Sent to every task while 8 bytes a node allow it, so that the texts need no shuffle.
+    some = bounded_broadcast(nodes.distinct(), 5_000_000)
+    return stored(texts.join(some, "node", "left_semi").dropDuplicates(["node"])
+                  .select("node", F.pandas_udf(_shingle_hashes, "array<int>")("text").alias("set")), "shingles")
+
+
+def _similar(x: str, y: str) -> Column:
+    shared = F.size(F.array_intersect(x, y))
+    return shared >= MIN_SIMILARITY * (F.size(x) + F.size(y) - shared)
 
 
-def remaining_pairs(classes: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` > ``b`` that share a band's prefix but not yet a component.
+def divided_members(classes: DataFrame) -> DataFrame:
+    """Nodes that share a band's prefix with a node of another component.
 
-    ``classes`` has columns ``node``, ``component`` and ``signature``. Pairs whose
-    signatures differ in too many of their lowest bits are dropped inside the join.
+    ``classes`` has columns ``node``, ``component`` and ``signature``. ``apart`` tells whether the
+    node lies outside the largest component of one of its prefix groups.
     """
-    half = COORDINATES // 2
     prefixes = F.array(*[_band_key(b, PREFIX) for b in range(BANDS)])
     keyed = classes.select("node", "component", F.explode(prefixes).alias("prefix"))
     divided = (keyed.groupBy("prefix", "component").agg(F.count("*").alias("n"))
                .groupBy("prefix").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
                                       F.count("*").alias("components"))
                .where("components > 1").select("prefix", "largest"))
-    bits = classes.select("node", _low_bits(0, half).alias("low"), _low_bits(half, COORDINATES - half).alias("high"))
-    members = stored(keyed.join(divided, "prefix").join(bits, "node"), "divided_groups")
-    x, y = members.where("component <> largest").alias("x"), members.alias("y")
-    differing = (F.bit_count(F.col("x.low").bitwiseXOR(F.col("y.low")))
-                 + F.bit_count(F.col("x.high").bitwiseXOR(F.col("y.high"))))
-    met = x.join(y, F.col("x.prefix") == F.col("y.prefix")).where(
-        (F.col("x.component") != F.col("y.component")) & (differing <= MAX_LOW_BITS))
-    return met.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+    return stored(keyed.join(divided, "prefix").groupBy("node", "component")
+                  .agg(F.max(F.col("component") != F.col("largest")).alias("apart")), "divided_groups")
+
+
+def _size_bin(size: Column) -> Column:
+    return F.floor(F.log(size) / log(SIZE_STEP) + 1e-9).cast("int")
+
+
+def remaining_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """All similar pairs ``a`` > ``b`` of ``members`` in different components, one of them ``apart``.
+
+    With each document's shingles in one common order, rarest first, the first
+    one that two documents share stands at a place k of a document of size m only
+    if the m - k shingles from there on can hold all that similar documents must
+    share. So a place limits the size of the partner, and documents meet on a
+    shingle and on both their sizes. Those with many shingles of their own never
+    get to the shingles that a large group has in common.
+    """
+    sets = _shingle_sets(texts, members.select("node"))
+    each = sets.select("node", F.explode("set").alias("shingle"))
+    held = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = F.array_sort(F.collect_list(F.struct("n", "shingle")))
+    shared = each.join(held, "shingle").groupBy("node").agg(ordered.alias("shared"))
+    sized = sets.select("node", F.size("set").alias("size")).join(shared, "node").join(members, "node")
+    own = F.col("size") - F.size("shared")  # shingles of no other member come first and meet nobody
+    looked_at = F.floor((1 - MIN_SIMILARITY) * F.col("size") + 1e-6) + 1 - own
+    first = F.slice("shared", 1, F.greatest(looked_at, F.lit(0)).cast("int"))
+    placed = sized.select("node", "component", "apart", "size", own.alias("own"), F.posexplode(first).alias("k", "s"))
+    left = F.col("size") - F.col("own") - F.col("k")
+    most = left * ((1 + MIN_SIMILARITY) / MIN_SIMILARITY) - F.col("size")
+    reach = F.least(most, F.col("size") / MIN_SIMILARITY) + 1e-6
+    least = F.col("size") * MIN_SIMILARITY - 1e-6
+    met = stored(placed.where(reach >= least).select(
+        "node", "component", "apart", F.col("s.shingle").alias("shingle"), _size_bin(F.col("size")).alias("bin"),
+        F.explode(F.sequence(_size_bin(least), _size_bin(reach))).alias("partner")), "rare_shingles")
+    x, y = met.where("apart").alias("x"), met.alias("y")
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.bin") == F.col("y.partner"))
+                   & (F.col("x.partner") == F.col("y.bin"))).where("x.component <> y.component")
+    pairs = pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+    return _checked(pairs, sets)
+
+
+def _checked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose shingle sets are similar enough."""
+    return (pairs.join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
+            .join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
+            .where(_similar("x", "y")).select("a", "b"))
 
 
 def similar_pairs(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
@@ -221,14 +264,7 @@ def similar_pairs(pairs: DataFrame, signed: DataFrame, texts: DataFrame) -> Data
                    .join(signed.select(F.col("node").alias("b"), F.col("signature").alias("y")), "b")
                    .where(agreement >= MIN_AGREEMENT).select("a", "b"), "close_pairs")
 
-    # Sent to every task while 8 bytes a node allow it, so that the texts need no shuffle.
-    involved = bounded_broadcast(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), 5_000_000)
-    sets = stored(texts.join(involved, "node", "left_semi").dropDuplicates(["node"])
-                  .select("node", F.pandas_udf(_shingle_hashes, "array<int>")("text").alias("set")), "shingles")
-    shared = F.size(F.array_intersect("x", "y"))
-    return (close.join(sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b")
-            .join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a")
-            .where(shared >= MIN_SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b"))
+    return _checked(close, _shingle_sets(texts, close.select(F.explode(F.array("a", "b")).alias("node"))))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -252,7 +288,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     links = contracted(similar_pairs(candidate_pairs(worded), worded, texts), steps=2)
     lowest = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     divided = worded.join(lowest, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    groups = components(links.unionByName(similar_pairs(remaining_pairs(divided), worded, texts)))
+    groups = components(links.unionByName(remaining_links(divided_members(divided), texts)))
 
     grouped = classes.select("shingle_set", "head", "node").join(groups, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
