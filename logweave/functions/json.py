@@ -30,11 +30,13 @@ def parse(text: Column) -> Column:
     """The JSON object as a variant; null when the text is null or anything but one JSON object.
 
     The parser ignores what follows a complete value, so the text is read as the
-    only element of an array: a second value or trailing words then fail or
-    show up as further elements. Of a repeated key the last value counts.
+    first element of an array whose second is the length of the text. That one is
+    missing or different when the text holds a second value, trailing words
+    or brackets that close the array early. Of a repeated key the last value counts.
     """
-    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))),
-               lambda read: F.when(text.rlike(r"\}\s*\z") & F.variant_get(read, "$[1]", "variant").isNull(),
+    length = F.char_length(text)
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), length.cast("string"), F.lit("]"))),
+               lambda read: F.when(text.rlike(r"\}\s*\z") & (F.try_variant_get(read, "$[1]", "int") == length),
                                    F.variant_get(read, "$[0]", "variant")))
 
 

@@ -383,7 +383,7 @@ def test_jobs_store_their_rejected_rows(spark, sf001, scratch):
 def test_only_whole_json_objects_count(spark):
     # Deliberately malformed payloads, made up for this test.
     texts = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1, "a": 2}', '{"a": 1} words', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}',
-             '{"a": 1}}', '{"a": 1}]', "[1]", "", None]
+             '{"a": 1}}', '{"a": 1}]', "[1]", "", None, '{"a": 1}],{}', '{"a": 1}, 8],{}']
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i for r in df.where(json.parse(F.col("t")).isNotNull()).collect()}
     assert got == {0, 1, 2}
