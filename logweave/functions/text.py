@@ -10,9 +10,12 @@ so the trailing separators are stripped first.
 from __future__ import annotations
 
 import re
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c: Column | str) -> Column:
@@ -50,3 +53,11 @@ def utf16_length(value: Column | str) -> Column:
 def contains(value: Column | str, needle: str) -> Column:
     """Case-sensitive substring test on code points, no normalisation."""
     return _col(value).contains(needle)
+
+
+def composed(value: Column | str) -> Column:
+    """Text in the composed Unicode form NFC, in which an accented letter is one character."""
+    def normalize(text: pd.Series) -> pd.Series:
+        return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+    return F.pandas_udf(normalize, T.StringType())(_col(value))

@@ -29,11 +29,13 @@ PARSED_DOCUMENT = T.StructType([
     T.StructField("well_formed", T.BooleanType()),
     T.StructField("models", T.ArrayType(T.StringType())),
     T.StructField("accounts", T.ArrayType(T.StringType())),
+    T.StructField("timestamps", T.ArrayType(T.StringType())),
 ])
 
 ROW_TAG = "activation"
 MODEL_TAG = "model"
 ACCOUNT_TAG = "account"
+TIME_ATTRIBUTE = "timestamp"
 
 
 def _local(tag: object) -> str:
@@ -45,31 +47,33 @@ def _child_text(element: ET.Element, tag: str) -> str:
     return "".join(parts).replace("\r", "").replace("\n", "")
 
 
-def activation_fields(text: str | None) -> tuple[bool, list[str], list[str]]:
-    """Well-formedness and, for every ``activation`` element at any depth, its model and account.
+def activation_fields(text: str | None) -> tuple[bool, list[str], list[str], list[str | None]]:
+    """Well-formedness and, for every ``activation`` element at any depth, its model, account and timestamp.
 
-    Each is the text of all direct ``model`` (or ``account``) children in order,
+    Model and account are the text of all direct children of that name in order,
     nested markup dropped, entities and CDATA decoded, line breaks removed and
-    other spaces kept; ``''`` when there is no such child.
+    other spaces kept; ``''`` when there is no such child. The timestamp is the
+    attribute as it stands, None when it is missing.
     """
     if text is None:
-        return False, [], []
+        return False, [], [], []
     try:
         root = ET.fromstring(text)
     except ET.ParseError:
-        return False, [], []
-    models, accounts = [], []
+        return False, [], [], []
+    models, accounts, timestamps = [], [], []
     for el in root.iter():
         if _local(el.tag) != ROW_TAG:
             continue
         models.append(_child_text(el, MODEL_TAG))
         accounts.append(_child_text(el, ACCOUNT_TAG))
-    return True, models, accounts
+        timestamps.append(el.get(TIME_ATTRIBUTE))
+    return True, models, accounts, timestamps
 
 
 def activation_models(text: str | None) -> tuple[bool, list[str]]:
     """Well-formedness and the model text of every ``activation`` element (see ``activation_fields``)."""
-    ok, models, _ = activation_fields(text)
+    ok, models, *_ = activation_fields(text)
     return ok, models
 
 
@@ -77,9 +81,39 @@ def activation_models(text: str | None) -> tuple[bool, list[str]]:
 def _parse_documents(xml: pd.Series) -> pd.DataFrame:
     parsed = [activation_fields(x) for x in xml]
     return pd.DataFrame({"well_formed": [p[0] for p in parsed], "models": [p[1] for p in parsed],
-                         "accounts": [p[2] for p in parsed]})
+                         "accounts": [p[2] for p in parsed], "timestamps": [p[3] for p in parsed]})
 
 
 def parse_activation_document(xml: Column | str) -> Column:
-    """``struct<well_formed, models, accounts>`` for a column of whole XML documents."""
+    """``struct<well_formed, models, accounts, timestamps>`` for a column of whole XML documents."""
     return _parse_documents(F.col(xml) if isinstance(xml, str) else xml)
+
+
+def _plain_text(xml: Column) -> Column:
+    """The same XML with CDATA sections written as escaped text."""
+    parts = F.split(xml, r"<!\[CDATA\[", -1)
+
+    def escaped(part: Column) -> Column:
+        inner = F.substring_index(part, "]]>", 1)
+        text = F.replace(F.replace(inner, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+        return F.concat(text, F.substring(part, F.char_length(inner) + 4, F.char_length(part)))
+
+    rest = F.transform(F.slice(parts, 2, F.size(parts)), escaped)
+    return F.when(F.contains(xml, F.lit("<![CDATA[")), F.concat(F.get(parts, F.lit(0)), F.array_join(rest, ""))).otherwise(xml)
+
+
+def element_fields(element: Column) -> dict[str, Column]:
+    """``model``, ``account`` and ``timestamp`` of a single ``activation`` element, as ``activation_fields`` gives them.
+
+    For elements held one a row (see ``sources.files.xml_elements``), parsed by
+    Spark itself. All are null where the element is not well-formed.
+    """
+    broken = F.from_xml(element, "_corrupt_record string, other string")["_corrupt_record"].isNotNull()
+
+    def text(tag: str) -> Column:
+        parts = F.xpath(_plain_text(element), F.lit(f"/{ROW_TAG}/{tag}//text()"))
+        return F.when(~broken, F.translate(F.concat_ws("", parts), "\r\n", ""))
+
+    stamp = F.xpath(element, F.lit(f"/{ROW_TAG}/@{TIME_ATTRIBUTE}"))
+    return {"model": text(MODEL_TAG), "account": text(ACCOUNT_TAG),
+            "timestamp": F.when(~broken, F.get(stamp, F.lit(0)))}

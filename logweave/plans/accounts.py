@@ -8,10 +8,10 @@ quarantined, never counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.functions.text import split_fields
+from logweave.functions.text import composed, split_fields
 from logweave.operators.relational import latest_per_key, smallest_keys, sorted_values_by_key
 from logweave.plans.quarantine import store_rejects
 from logweave.sources.tables import ACCOUNT_LINES, read_table
@@ -20,7 +20,7 @@ from logweave.session import job
 MIN_FIELDS = 9
 
 # Positions of the named fields in an account line.
-USER_ID, FIRST_NAME, LAST_NAME, POSTAL_CODE = 0, 3, 4, 8
+USER_ID, FIRST_NAME, LAST_NAME, CITY, POSTAL_CODE = 0, 3, 4, 6, 8
 
 
 def _split(lines: DataFrame) -> DataFrame:
@@ -101,3 +101,47 @@ def names_by_postal_code(spark: SparkSession, folder: str, n: int = 5, quarantin
     name = F.struct(F.col("first_name"), F.col("last_name"))
     return (sorted_values_by_key(chosen, "postal_code", name, "names")
             .orderBy("postal_code"))
+
+
+def _shortened(name: Column) -> Column:
+    """The name and every form of it with one character left out."""
+    cut = F.transform(F.sequence(F.lit(1), F.char_length(name)), lambda i: F.concat(
+        F.substring(name, 1, i - 1), F.substring(name, i + 1, F.char_length(name))))
+    return F.array_distinct(F.array_append(cut, name))
+
+
+def same_person(accounts: DataFrame) -> DataFrame:
+    """Pairs of accounts in one city whose names are equal or one character apart.
+
+    ``accounts`` has user_id, first_name, last_name and city. Names one edit apart have a form in common when
+    each is shortened by a character or left as it is. So names are compared only with those that share such a
+    form, not with the whole city, and distinct names are compared once, however many accounts bear them.
+    """
+    def plain(column: str) -> Column:
+        return F.trim(composed(F.lower(column)))
+
+    people = (accounts.select("user_id", *[plain(c).alias(c) for c in ("first_name", "last_name", "city")])
+              .where((F.col("first_name") != "") & (F.col("last_name") != "") & (F.col("city") != ""))
+              .select("user_id", "city", F.concat_ws(" ", "first_name", "last_name").alias("name")))
+    forms = people.select("city", "name").distinct().select("city", "name", F.explode(_shortened(F.col("name"))).alias("form"))
+    x, y = forms.alias("x"), forms.alias("y")
+    close = (x.join(y, (F.col("x.city") == F.col("y.city")) & (F.col("x.form") == F.col("y.form")))
+             .where((F.col("x.name") < F.col("y.name")) & (F.levenshtein("x.name", "y.name") == 1))
+             .select("x.city", F.col("x.name").alias("name"), F.col("y.name").alias("other")).distinct())
+    others = people.select("city", F.col("name").alias("other"), F.col("user_id").alias("other_id"))
+    edited = close.join(people, ["city", "name"]).join(others, ["city", "other"]).withColumn("edits", F.lit(1))
+    equal = people.join(others.withColumnRenamed("other", "name"), ["city", "name"]).where(
+        F.col("user_id") < F.col("other_id")).withColumn("edits", F.lit(0))
+    return edited.select("user_id", "other_id", "edits").unionByName(equal.select("user_id", "other_id", "edits")).select(
+        F.least("user_id", "other_id").alias("user_id_a"), F.greatest("user_id", "other_id").alias("user_id_b"), "edits")
+
+
+@job
+def account_same_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of current accounts that probably belong to one person under different ids and spellings."""
+    f = split_fields("value", ",")
+    lines = (account_lines(spark, folder).select("file_name", "line_no", f.alias("_f")).where(F.size("_f") >= MIN_FIELDS)
+             .select("file_name", "line_no", F.get("_f", F.lit(USER_ID)).alias("user_id"),
+                     F.get("_f", F.lit(FIRST_NAME)).alias("first_name"), F.get("_f", F.lit(LAST_NAME)).alias("last_name"),
+                     F.get("_f", F.lit(CITY)).alias("city")))
+    return same_person(latest_per_key(lines, "user_id", ["file_name", "line_no"]))

@@ -9,14 +9,15 @@ which the last line of a repeated model wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.text import split_fields
-from logweave.functions.xml import parse_activation_document
+from logweave.functions.xml import ROW_TAG, element_fields, parse_activation_document
 from logweave.operators.relational import bounded_broadcast, count_by_key, latest_per_key, rows_where, top_k
 from logweave.plans.accounts import account_lines, latest_accounts, parse_accounts
 from logweave.plans.quarantine import store_rejects
+from logweave.sources.files import xml_elements
 from logweave.sources.tables import ACTIVATION_FILES, MODEL_LOOKUP, read_table
 from logweave.session import job
 
@@ -46,12 +47,46 @@ def activations(files: DataFrame) -> DataFrame:
 
 
 def activation_accounts(files: DataFrame) -> DataFrame:
-    """One row per activation of the well-formed files: file_name, ordinal, account, model."""
-    docs = well_formed(parse_files(files.select("file_name", "xml")))
-    pairs = F.arrays_zip(F.col("_doc.accounts").alias("account"), F.col("_doc.models").alias("model"))
-    return (docs.select("file_name", F.posexplode(pairs).alias("_pos", "_a"))
-            .select("file_name", (F.col("_pos") + 1).cast("int").alias("ordinal"),
-                    F.col("_a.account").alias("account"), F.col("_a.model").alias("model")))
+    """One row per activation of the well-formed files: file_name, ordinal, account, model, activated_at."""
+    return _flattened(files.select("file_name", "xml"), ["file_name"])
+
+
+def timed_activations(files: DataFrame) -> DataFrame:
+    """The same with the arrival time of the file: file_name, file_time, ordinal, account, model, activated_at."""
+    return _flattened(files.select("file_name", "file_time", "xml"), ["file_name", "file_time"])
+
+
+def _flattened(files: DataFrame, keep: list[str]) -> DataFrame:
+    docs = well_formed(parse_files(files))
+    fields = F.arrays_zip(F.col("_doc.accounts").alias("account"), F.col("_doc.models").alias("model"),
+                          F.col("_doc.timestamps").alias("timestamp"))
+    return (docs.select(*keep, F.posexplode(fields).alias("_pos", "_a"))
+            .select(*keep, (F.col("_pos") + 1).cast("int").alias("ordinal"), F.col("_a.account").alias("account"),
+                    F.col("_a.model").alias("model"), activation_time(F.col("_a.timestamp")).alias("activated_at")))
+
+
+def activation_time(timestamp: Column) -> Column:
+    """Instant of a timestamp attribute: one to ten ASCII digits, seconds since 1970; else null."""
+    return F.timestamp_seconds(F.when(timestamp.rlike(r"\A[0-9]{1,10}\z"), timestamp.cast("bigint")))
+
+
+def archived_activations(spark: SparkSession, path: str) -> DataFrame:
+    """One row per activation in XML files of any size at ``path``: file_name, account, model, activated_at.
+
+    Files are split over tasks at the activations, so no task holds a whole file; the price is that
+    an activation's position in its file is not known, and that in a truncated file
+    all activations before the cut count. Elements that are not well-formed are left out.
+    """
+    fields = element_fields(F.col("element"))
+    return (xml_elements(spark, path, ROW_TAG).where(F.col("element").isNotNull())
+            .select("file_name", F.struct(*[c.alias(name) for name, c in fields.items()]).alias("_a"))
+            .where(F.col("_a.model").isNotNull())
+            .select("file_name", "_a.account", "_a.model", activation_time(F.col("_a.timestamp")).alias("activated_at")))
+
+
+def archive_model_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Activations of every model in XML files of any size at ``path``."""
+    return model_counts_of(archived_activations(spark, path))
 
 
 def bad_files(files: DataFrame) -> DataFrame:

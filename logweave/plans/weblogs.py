@@ -11,7 +11,7 @@ Two views of a log line are used, as the jobs need them:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import first_token, split_fields, utf16_length
@@ -356,24 +356,31 @@ def weblog_resent_files(spark: SparkSession, folder: str) -> DataFrame:
     return resent_files(weblog_lines(spark, folder).select("file_name", "file_time", "line_no", "value"))
 
 
-def visits(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Visits of signed-in users: a request ``gap_minutes`` or more after the previous one opens a new visit.
+def visit_slots(parsed: DataFrame, gap_minutes: int = 30, **details: Column) -> DataFrame:
+    """One row per signed-in user and slot of ``gap_minutes`` with requests, numbered by visit.
 
-    Requests in the same slot of ``gap_minutes`` always belong together, so each
-    task first reduces its lines to one row per user and slot. Only these rows
-    are put in order, however many requests a user makes.
+    Requests in the same slot always belong to one visit, so each task first
+    reduces its lines to one row per user and slot. Only these rows are put in
+    order, however many requests a user makes. ``details`` are further
+    aggregates to keep per slot. Columns: user_id, slot, visit, first, last, n.
     """
     gap = gap_minutes * 60_000_000
     at = F.unix_micros("event_time")
     slots = (parsed.where(F.col("user_id").isNotNull())
-             .groupBy("user_id", F.floor(at / F.lit(gap)).alias("_slot"))
-             .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"), F.count(F.lit(1)).alias("_n")))
-    earlier = Window.partitionBy("user_id").orderBy("_slot")
-    pause = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(earlier))
+             .groupBy("user_id", F.floor(at / F.lit(gap)).alias("slot"))
+             .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n"),
+                  *[aggregate.alias(name) for name, aggregate in details.items()]))
+    earlier = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(earlier))
     opened = slots.withColumn("_opens", F.coalesce((pause >= gap).cast("int"), F.lit(1)))
-    return (opened.withColumn("_visit", F.sum("_opens").over(earlier)).groupBy("user_id", "_visit")
-            .agg(F.min("_first").alias("visit_start"), F.max("_last").alias("visit_end"),
-                 F.sum("_n").cast("bigint").alias("requests")).drop("_visit"))
+    return opened.withColumn("visit", F.sum("_opens").over(earlier)).drop("_opens")
+
+
+def visits(parsed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits of signed-in users: a request ``gap_minutes`` or more after the previous one opens a new visit."""
+    return (visit_slots(parsed, gap_minutes).groupBy("user_id", "visit")
+            .agg(F.min("first").alias("visit_start"), F.max("last").alias("visit_end"),
+                 F.sum("n").cast("bigint").alias("requests")).drop("visit"))
 
 
 @job

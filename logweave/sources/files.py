@@ -6,6 +6,8 @@ unchanged on files as they are delivered.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,23 @@ def whole_documents(spark: SparkSession, path: str, column: str = "xml") -> Data
         F.col("_metadata.file_modification_time").alias("file_time"), F.col("value").alias(column))
 
 
+def xml_elements(spark: SparkSession, path: str, tag: str) -> DataFrame:
+    """One row per element ``tag`` at any depth of the XML files at ``path``: file_name, file_time, element.
+
+    The files are cut at the opening tags by the text reader, so one very large file is read by many
+    tasks, and a file may hold any number of documents. ``element`` is the element's own
+    text, null where it does not end before the next one begins (a truncated file). Suited to exports of flat
+    records: elements of this name must not hold each other, nor be quoted in comments or CDATA sections.
+    """
+    attributes = r"""(?:\s+[^\s=<>/]+\s*=\s*(?:"[^"<]*"|'[^'<]*'))*\s*"""
+    pieces = spark.read.text(path, lineSep=f"<{tag}").select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("file_time"), "value")
+    whole = F.regexp_extract("value", rf"(?s)\A{attributes}(?:/>|>.*?</{re.escape(tag)}\s*>)", 0)
+    return (pieces.where(F.col("value").rlike(rf"\A{attributes}/?>|\A\s+[^\s<>]+=[^<]*\z"))
+            .select("file_name", "file_time", F.when(whole != "", F.concat(F.lit(f"<{tag}"), whole)).alias("element")))
+
+
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of small files with their 1-based line numbers: file_name, line_no, value.
 
