@@ -275,6 +275,46 @@ def tweet_author_counts_dedup(messages: DataFrame, out: str, checkpoint: str,
     return start(counts, lambda b, i: write_batch(b, i, out), checkpoint, trigger, output_mode="update")
 
 
+# ------------------------------------------------- activations and requests
+
+def _arrived_in_time(rows: DataFrame, at: str, delay: str, keep: bool = True) -> DataFrame:
+    in_time = F.col(at) >= F.col("file_time") - F.expr(f"INTERVAL {delay}")
+    return rows.where(in_time if keep else ~in_time)
+
+
+def first_requests(files: DataFrame, lines: DataFrame, out: str, late: str, checkpoint: str, within: str = "1 hour",
+                   delay: str = "4 days", trigger: str | None = "10 seconds") -> list[StreamingQuery]:
+    """Requests of each arriving activation's account in the time ``within`` after it, from two streams.
+
+    ``files`` are activation exports and ``lines`` web-log lines, each in order of arrival. Both sides wait in
+    checkpointed state until the watermark shows that no partner can come any more, so an early
+    request may arrive last; ``read_first_requests`` picks the earliest. What happened more than ``delay``
+    before its file arrived is stored under ``late`` instead, by a query of its own for each stream.
+    """
+    made = acts.timed_activations(files).where(F.col("activated_at").isNotNull())
+    asked = parse_weblog(lines).where(F.col("user_id").isNotNull()).select(
+        "file_name", "line_no", "file_time", "user_id", "event_time")
+    owners = _arrived_in_time(made, "activated_at", delay).drop("file_time").withWatermark("activated_at", delay)
+    requests = (_arrived_in_time(asked, "event_time", delay).select("user_id", "event_time")
+                .withWatermark("event_time", delay))
+    soon = ((F.col("account") == F.col("user_id")) & (F.col("event_time") >= F.col("activated_at"))
+            & (F.col("event_time") < F.col("activated_at") + F.expr(f"INTERVAL {within}")))
+    matched = owners.join(requests, soon).drop("user_id")
+
+    def store(rows: DataFrame, table: str, progress: str) -> StreamingQuery:
+        return start(rows, lambda batch, i: write_batch(batch, i, table), f"{checkpoint}/{progress}", trigger)
+
+    return [store(matched, out, "matched"),
+            store(_arrived_in_time(made, "activated_at", delay, keep=False), f"{late}/activations", "late_activations"),
+            store(_arrived_in_time(asked, "event_time", delay, keep=False), f"{late}/requests", "late_requests")]
+
+
+def read_first_requests(spark: SparkSession, out: str) -> DataFrame:
+    """One row per activation with a request in time: the earliest, whichever batch it came in."""
+    key = ["file_name", "ordinal", "account", "model", "activated_at"]
+    return read_batches(spark, out).groupBy(*key).agg(F.min("event_time").alias("first_request"))
+
+
 # ---------------------------------------------------------------- upserts
 
 # Order of changes to one entity: wall-clock time, broker time, partition, offset.
