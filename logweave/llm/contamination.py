@@ -119,7 +119,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
                              _exact_words(F.col(text)).alias("words")).dropDuplicates(["item"])
     rare = stored(rare_terms(keyed, items), "rare_terms")
 
-    ends = docs.sparkSession.createDataFrame([(END,)], "term string")
+    ends = docs.sparkSession.range(1).select(F.lit(END).alias("term"))
     postings = stored(_occurrences(keyed, rare.select("term").distinct().unionByName(ends)), "postings")
     met = postings.join(rare, "term")
 

@@ -19,6 +19,14 @@ def row_key(*columns: str | Column) -> Column:
     return F.xxhash64(*columns)
 
 
+def keyed_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """Whole rows of ``docs`` as ``row``, and the ``row_key`` of the given columns.
+
+    In this form rows can meet results of any column names; ``select("row.*")`` gives them back.
+    """
+    return docs.select(F.struct("*").alias("row"), row_key(*columns).alias("row_key"))
+
+
 def table(spark: SparkSession, folder: str, name: str, columns: Sequence[str]) -> DataFrame:
     """The named columns of a stored table."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").select(*columns)

@@ -10,7 +10,6 @@ Null text, and text without any letter, is ``und`` with score 0 and no spans.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +31,6 @@ SCRIPTS = {
     "indic": ((0xE0, 0xE0), {"hi", "bn", "ta", "te", "mr", "th"}),
     "east asian": ((0xE3, 0xED), {"zh", "ja", "ko"}),
 }
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _script_of(language: str) -> int:
@@ -111,7 +109,7 @@ def identified(docs: DataFrame, model: dict[str, np.ndarray], text: str = "text"
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows: list[tuple] = [(UNKNOWN, 0.0, [])] * len(batch)
-            lettered = [i for i, t in enumerate(batch) if isinstance(t, str) and _LETTER.search(t)]
+            lettered = [i for i, t in enumerate(batch) if isinstance(t, str) and any(map(str.isalpha, t))]
             if names and lettered:
                 scores, first = word_scores(words.encoded(batch.iloc[lettered]), shared.value, scripts)
                 path = best_path(scores, first)

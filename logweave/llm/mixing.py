@@ -13,6 +13,7 @@ does not count. Without labelled rows every rate is 1.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import ngrams, words
-from logweave.llm.keys import row_key, stored, table
+from logweave.llm.keys import keyed_rows, row_key, stored, table
 
 LABELLED_DOCUMENTS = 20_000  # the classifier is fitted on at most so many labelled rows
 SHARPNESS = 20.0  # how fast a lead in mean log likelihood turns into certainty
@@ -94,6 +95,9 @@ def fit_rates(members: DataFrame, domains: int, weights: np.ndarray | None = Non
         # Scaled by each domain's supply, a full step cannot overshoot.
         steps.append([float(x) for x in (total - target) / np.where(there, supply, 1.0)])
         total = _totals(members, domains, _rate(steps))
+    else:
+        if np.abs(total - target).max() > TOLERANCE * target.sum():
+            warnings.warn(f"mixing stopped after {STEPS} steps at {total.tolist()} words, short of {target.tolist()}")
     return steps
 
 
@@ -112,20 +116,23 @@ def document_rates(docs: DataFrame, labelled: DataFrame, domain: str = "lang", d
     members = stored(memberships(docs, model, doc_id, text), "memberships")
     rate = _rate(fit_rates(members, len(model), weights))
     names = F.array(*map(F.lit, sorted(model)))
-    chance = F.pmod(F.xxhash64("row_key"), F.lit(1000)) / 1000
+    chance = F.pmod(F.xxhash64("row_key"), F.lit(1_000_000)) / 1_000_000
     return (members.withColumn("rate", F.when(F.col("n_words") > 0, rate).otherwise(1.0))
             .select("doc_id", "row_key", "n_words",
                     F.element_at(names, F.array_position("posterior", F.array_max("posterior")).cast("int")).alias("domain"),
-                    "rate", F.floor(F.round("rate", 2) + chance).cast("int").alias("copies")))
+                    "rate", F.floor(F.round("rate", 6) + chance).cast("int").alias("copies")))
 
 
 def mixed(docs: DataFrame, labelled: DataFrame, domain: str = "lang", doc_id: str = "doc_id",
           text: str = "text") -> DataFrame:
-    """``docs`` sampled at the fitted rates: each row as often as its ``copies``, numbered in ``copy_no``."""
+    """``docs`` sampled at the fitted rates: each row as often as its ``copies``, numbered in ``copy_no``.
+
+    Columns of ``docs`` named ``mixing_rate`` or ``copy_no``, as from an earlier run, are replaced.
+    """
     rates = document_rates(docs, labelled, domain, doc_id, text).select(
-        F.col("row_key").alias("_row_key"), F.col("rate").alias("mixing_rate"), "copies").dropDuplicates(["_row_key"])
-    keyed = docs.withColumn("_row_key", row_key(doc_id, text)).join(rates, "_row_key").where("copies > 0")
-    return keyed.select(*docs.columns, "mixing_rate", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
+        "row_key", F.col("rate").alias("mixing_rate"), "copies").dropDuplicates(["row_key"])
+    keyed = keyed_rows(docs.drop("mixing_rate", "copy_no"), doc_id, text).join(rates, "row_key").where("copies > 0")
+    return keyed.select("row.*", "mixing_rate", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
 
 
 def mixing_report(spark: SparkSession, folder: str) -> DataFrame:

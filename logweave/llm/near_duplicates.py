@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import words
 from logweave.llm.components import components, contracted
-from logweave.llm.keys import row_key, stored, table
+from logweave.llm.keys import keyed_rows, row_key, stored, table
 from logweave.operators.relational import bounded_broadcast
 
 SHINGLE = 5
@@ -300,10 +300,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 def without_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of every duplicate group, the one with the smallest id."""
-    heads = near_duplicates(docs, doc_id, text).select("class_key").distinct()
-    keyed = docs.withColumn("_row_key", row_key(doc_id, text))
-    return keyed.join(heads, F.col("_row_key") == F.col("class_key"), "left_semi").dropDuplicates(
-        ["_row_key"]).drop("_row_key")
+    heads = near_duplicates(docs, doc_id, text).select(F.col("class_key").alias("row_key")).distinct()
+    return keyed_rows(docs, doc_id, text).join(heads, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def near_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:

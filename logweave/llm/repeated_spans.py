@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logweave.llm import words
 from logweave.llm.keys import row_key, stored, table
@@ -106,7 +107,9 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     key = row_key(doc_id, text)
     own = docs.select(F.col(doc_id).alias("doc_id"), key.alias("row_key"), F.col(text).alias("text"))
-    found = own.select(F.coalesce("doc_id", F.col("row_key")).alias("doc"), "row_key",
+    whole = isinstance(docs.schema[doc_id].dataType, T.IntegralType)
+    doc = F.coalesce(*[F.col(c) if whole else F.col(c).cast("string") for c in ("doc_id", "row_key")])
+    found = own.select(doc.alias("doc"), "row_key",
                        F.pandas_udf(_runs, "run array<bigint>, at array<int>, size array<int>")("text").alias("r"))
     runs = stored(found.select("doc", "row_key", F.explode(F.arrays_zip("r.run", "r.at", "r.size")).alias("r"))
                   .select("doc", "row_key", "r.*"), "runs")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.keys import row_key, stored, table
+from logweave.llm.keys import keyed_rows, row_key, stored, table
 
 # Kind, pattern, group that holds the value, fewest characters of the value.
 KINDS = [
@@ -100,7 +100,7 @@ def _redacted_kind(text: Column, kind_no: int) -> Column:
     least = KINDS[kind_no][3]
 
     def kept(piece: Column) -> Column:
-        live = (F.length(piece["value"]) >= least) & ~F.array_contains("_examples", F.xxhash64(piece["value"]))
+        live = (F.length(piece["value"]) >= least) & ~F.array_contains("examples", F.xxhash64(piece["value"]))
         return F.concat(piece["gap"], F.when(live, F.lit(REDACTED)).otherwise(F.coalesce(piece["match"], F.lit(""))))
 
     return F.array_join(F.transform(_pieces(text, kind_no), kept), "")
@@ -109,13 +109,13 @@ def _redacted_kind(text: Column, kind_no: int) -> Column:
 def redacted(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
     """``docs`` with every live-looking secret replaced in ``text``; examples and all other text stay."""
     found = stored(secret_spans(docs, doc_id, text, owner, doc_id), "secrets")
-    hits = classified(found.where(F.size("spans") > 0)).groupBy("row_key").agg(F.first("examples").alias("_examples"))
-    clean = F.col(text)
+    hits = classified(found.where(F.size("spans") > 0)).groupBy("row_key").agg(F.first("examples").alias("examples"))
+    clean = F.col("row")[text]
     for k in range(len(KINDS)):
         clean = _redacted_kind(clean, k)
-    keyed = docs.withColumn("_row_key", row_key(doc_id, text)).join(
-        hits.withColumnRenamed("row_key", "_row_key"), "_row_key", "left")
-    return keyed.withColumn(text, F.when(F.col("_examples").isNull(), F.col(text)).otherwise(clean)).select(*docs.columns)
+    keyed = keyed_rows(docs, doc_id, text).join(hits, "row_key", "left")
+    value = F.when(F.col("examples").isNull(), F.col("row")[text]).otherwise(clean)
+    return keyed.select(*[value.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def secrets_report(spark: SparkSession, folder: str) -> DataFrame:
