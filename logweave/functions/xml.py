@@ -12,8 +12,11 @@ quarantining) stays in Spark.
 
 from __future__ import annotations
 
+import re
 import sys
 import xml.etree.ElementTree as ET
+from collections.abc import Iterable
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -89,6 +92,73 @@ def parse_activation_document(xml: Column | str) -> Column:
     return _parse_documents(F.col(xml) if isinstance(xml, str) else xml)
 
 
+# A start tag; attribute values may hold '>'.
+_START_TAG = re.compile(rb"""<(?:[^"'>]|"[^"]*"|'[^']*')*>""")
+
+
+def _activation_spans(data: bytes) -> list[tuple[int, int]]:
+    """Start and end of every ``activation`` element of a well-formed document, in the order of their starts."""
+    spans: list[list[int]] = []
+    open_elements: list[int | None] = []
+    parser = expat.ParserCreate("utf-8", "}")
+
+    def start(name: str, _attributes: dict) -> None:
+        if _local(name) != ROW_TAG:
+            open_elements.append(None)
+            return
+        begin = parser.CurrentByteIndex
+        tag_end = _START_TAG.match(data, begin).end()
+        open_elements.append(len(spans))
+        spans.append([begin, tag_end if data[tag_end - 2:tag_end] == b"/>" else -1])
+
+    def end(_name: str) -> None:
+        number = open_elements.pop()
+        if number is not None and spans[number][1] < 0:
+            spans[number][1] = data.index(b">", parser.CurrentByteIndex) + 1
+
+    parser.StartElementHandler, parser.EndElementHandler = start, end
+    parser.Parse(data, True)
+    return [(begin, stop) for begin, stop in spans]
+
+
+def cut_activations(text: str | None, ordinals: Iterable[int] | None) -> str | None:
+    """The document without the activations numbered in ``ordinals`` (from 1, as ``activation_fields`` lists them).
+
+    Everything else stays as it is, character by character. An activation nested in one that goes stays
+    if it is not listed itself. Where the outermost element goes, an ``activations`` element takes its place, so the
+    result is well-formed. None for a document that is not.
+    """
+    if not activation_fields(text)[0]:
+        return None
+    gone = set() if ordinals is None else {int(i) for i in ordinals}
+    if not gone:
+        return text
+    data = text.encode()
+    spans = _activation_spans(data)
+    # At each place the innermost activation around it decides.
+    edges = sorted([(begin, 1, i) for i, (begin, _) in enumerate(spans, 1)] + [(stop, 0, -i) for i, (_, stop) in enumerate(spans, 1)])
+    outermost = bool(spans) and 1 in gone and ET.fromstring(text).tag.rsplit("}", 1)[-1] == ROW_TAG
+    out, around, at = [], [], 0
+    for place, opens, number in edges:
+        if not around or around[-1] not in gone:
+            out.append(data[at:place])
+        at = place
+        if opens:
+            around.append(number)
+        else:
+            around.pop()
+        if outermost and abs(number) == 1:
+            out.append(b"<activations>" if opens else b"</activations>")
+    out.append(data[at:])
+    return b"".join(out).decode()
+
+
+@F.pandas_udf(T.StringType())
+def without_activations(xml: pd.Series, ordinals: pd.Series) -> pd.Series:
+    """``cut_activations`` for a column of whole documents and a column of arrays of ordinals."""
+    return pd.Series([cut_activations(x, o) for x, o in zip(xml, ordinals)], dtype=object)
+
+
 def _plain_text(xml: Column) -> Column:
     """The same XML with CDATA sections written as escaped text."""
     parts = F.split(xml, r"<!\[CDATA\[", -1)

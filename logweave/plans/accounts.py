@@ -20,18 +20,18 @@ from logweave.session import job
 MIN_FIELDS = 9
 
 # Positions of the named fields in an account line.
-USER_ID, FIRST_NAME, LAST_NAME, CITY, POSTAL_CODE = 0, 3, 4, 6, 8
+USER_ID, CLOSED, FIRST_NAME, LAST_NAME, CITY, POSTAL_CODE = 0, 2, 3, 4, 6, 8
 
 
 def _split(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_f", split_fields("value", ","))
 
 
-def parse_accounts(lines: DataFrame) -> DataFrame:
-    """Named fields of every line with at least nine fields (repeats kept)."""
+def parse_accounts(lines: DataFrame, *more: str) -> DataFrame:
+    """Named fields of every line with at least nine fields (repeats kept), and the columns named in ``more``."""
     f = F.col("_f")
     return (_split(lines).where(F.size(f) >= MIN_FIELDS)
-            .select("file_name", "line_no",
+            .select("file_name", "line_no", *more,
                     F.get(f, USER_ID).alias("user_id"), F.get(f, FIRST_NAME).alias("first_name"),
                     F.get(f, LAST_NAME).alias("last_name"), F.get(f, POSTAL_CODE).alias("postal_code")))
 
@@ -64,6 +64,17 @@ def latest_accounts(lines: DataFrame) -> DataFrame:
     return latest.select("user_id", "first_name", "last_name", "postal_code", "file_name", "line_no")
 
 
+def closed_accounts(lines: DataFrame) -> DataFrame:
+    """User ids whose current line has a real date-time (``yyyy-MM-dd HH:mm:ss``) as its closing time."""
+    f = F.col("_f")
+    recs = (_split(lines).where(F.size(f) >= MIN_FIELDS)
+            .select("file_name", "line_no", F.get(f, USER_ID).alias("user_id"), F.get(f, CLOSED).alias("closed")))
+    time = F.try_to_timestamp("closed", F.lit("yyyy-MM-dd HH:mm:ss"))
+    return (latest_per_key(recs, "user_id", ["file_name", "line_no"])
+            .where(F.col("closed").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z") & time.isNotNull())
+            .select("user_id"))
+
+
 @job
 def account_latest(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
     """Upsert of all account exports keyed by user id, later lines replacing earlier ones."""

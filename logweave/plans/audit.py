@@ -240,6 +240,38 @@ def audit_entity_history(spark: SparkSession, folder: str) -> DataFrame:
     return entity_history(audit_messages(spark, folder))
 
 
+# Fields of an entity that a change can alter.
+CHANGING_FIELDS = ["chain", "hotel", "brand", "region", "category", "subCategory",
+                   "code1", "code2", "code3", "date1", "date2"]
+
+
+def field_changes(history: DataFrame) -> DataFrame:
+    """Fields in which a version of an entity differs from the one before it, with both values.
+
+    ``history`` comes from ``entity_history``. Each version is sent to its own number and to the next one, so
+    both sides of a comparison meet under (id, version) and an entity with many versions is spread over tasks.
+    """
+    fields = F.struct(*CHANGING_FIELDS)
+    sides = history.select("id", "valid_from", "userId", "action", fields.alias("_fields"),
+                           F.explode(F.array("version", F.col("version") + 1)).alias("_at"), "version")
+    own = F.col("version") == F.col("_at")
+    pairs = (sides.groupBy("id", "_at")
+             .agg(F.max(F.when(own, F.struct("valid_from", "userId", "action", "_fields"))).alias("_new"),
+                  F.max(F.when(~own, F.col("_fields"))).alias("_old"))
+             .where(F.col("_new").isNotNull() & F.col("_old").isNotNull()))
+    compared = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"_old.{c}").alias("old_value"),
+                                  F.col(f"_new._fields.{c}").alias("new_value")) for c in CHANGING_FIELDS])
+    differing = F.filter(compared, lambda f: ~f["old_value"].eqNullSafe(f["new_value"]))
+    return (pairs.select("id", F.col("_at").alias("version"), F.explode(differing).alias("_f"), "_new")
+            .select("id", "version", "_f.*", F.col("_new.valid_from").alias("changed_at"), "_new.userId", "_new.action"))
+
+
+@job
+def audit_field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each audited change altered, by whom and when."""
+    return field_changes(entity_history(audit_messages(spark, folder)))
+
+
 # ------------------------------------------------------------------ table
 
 

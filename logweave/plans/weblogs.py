@@ -171,9 +171,9 @@ def _with_parse(lines: DataFrame) -> DataFrame:
                         *[p[c].alias(c) for c in PARSED_COLUMNS])
 
 
-def parse_weblog(lines: DataFrame) -> DataFrame:
-    """Valid lines as typed columns (file_name, line_no, then the parsed fields)."""
-    keep = [c for c in ("file_name", "file_time", "line_no") if c in lines.columns]
+def parse_weblog(lines: DataFrame, *more: str) -> DataFrame:
+    """Valid lines as typed columns: file_name, line_no, the columns named in ``more``, then the parsed fields."""
+    keep = [c for c in ("file_name", "file_time", "line_no") if c in lines.columns] + list(more)
     return (_with_parse(lines).where(F.col("_reason").isNull())
             .select(*keep, *PARSED_COLUMNS))
 
