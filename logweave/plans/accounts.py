@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import composed, split_fields
 from logweave.operators.relational import latest_per_key, smallest_keys, sorted_values_by_key
-from logweave.plans.quarantine import store_rejects
+from logweave.plans.quarantine import Quarantine, sort_out
 from logweave.sources.tables import ACCOUNT_LINES, read_table
 from logweave.session import job
 
@@ -23,26 +23,38 @@ MIN_FIELDS = 9
 USER_ID, CLOSED, FIRST_NAME, LAST_NAME, CITY, POSTAL_CODE = 0, 2, 3, 4, 6, 8
 
 
+RECORD_COLUMNS = ["file_name", "line_no", "user_id", "first_name", "last_name", "postal_code"]
+REJECT_COLUMNS = ["file_name", "line_no", "value", "reason"]
+
+
 def _split(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_f", split_fields("value", ","))
 
 
+def _checked(lines: DataFrame) -> DataFrame:
+    """Every line with its named fields and a reason, null when it has at least nine fields."""
+    f = F.col("_f")
+    short = F.format_string("%d fields, at least %d needed", F.size(f), F.lit(MIN_FIELDS))
+    return _split(lines).select(
+        *lines.columns, F.get(f, USER_ID).alias("user_id"), F.get(f, FIRST_NAME).alias("first_name"),
+        F.get(f, LAST_NAME).alias("last_name"), F.get(f, POSTAL_CODE).alias("postal_code"),
+        F.when(F.size(f) < MIN_FIELDS, short).alias("reason"))
+
+
 def parse_accounts(lines: DataFrame, *more: str) -> DataFrame:
     """Named fields of every line with at least nine fields (repeats kept), and the columns named in ``more``."""
-    f = F.col("_f")
-    return (_split(lines).where(F.size(f) >= MIN_FIELDS)
-            .select("file_name", "line_no", *more,
-                    F.get(f, USER_ID).alias("user_id"), F.get(f, FIRST_NAME).alias("first_name"),
-                    F.get(f, LAST_NAME).alias("last_name"), F.get(f, POSTAL_CODE).alias("postal_code")))
+    return _checked(lines).where(F.col("reason").isNull()).select(*RECORD_COLUMNS, *more)
 
 
 def account_quarantine(lines: DataFrame) -> DataFrame:
     """Lines with fewer than nine fields, with file, line and reason."""
-    f = F.col("_f")
-    return (_split(lines).where(F.size(f) < MIN_FIELDS)
-            .select("file_name", "line_no", "value",
-                    F.format_string("%d fields, at least %d needed", F.size(f), F.lit(MIN_FIELDS))
-                    .alias("reason")))
+    return _checked(lines).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
+def accepted_accounts(spark: SparkSession, folder: str, job: str, quarantine: Quarantine) -> DataFrame:
+    """Named fields of the stored account lines; short lines are quarantined in the same pass."""
+    return sort_out(spark, job, quarantine, ACCOUNT_LINES, _checked(account_lines(spark, folder)),
+                    RECORD_COLUMNS, REJECT_COLUMNS)
 
 
 def account_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,18 +62,20 @@ def account_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def account_records_parse(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
+def account_records_parse(spark: SparkSession, folder: str, quarantine: Quarantine = None) -> DataFrame:
     """Account lines as named text fields; short lines are stored in the quarantine."""
-    lines = account_lines(spark, folder)
-    store_rejects(spark, "account_records_parse", quarantine, account_lines=account_quarantine(lines))
-    return parse_accounts(lines)
+    return accepted_accounts(spark, folder, "account_records_parse", quarantine)
+
+
+def current_accounts(records: DataFrame) -> DataFrame:
+    """The record latest in (file_name, line_no) order for every user id."""
+    latest = latest_per_key(records, "user_id", ["file_name", "line_no"])
+    return latest.select("user_id", "first_name", "last_name", "postal_code", "file_name", "line_no")
 
 
 def latest_accounts(lines: DataFrame) -> DataFrame:
     """Current account per user id: the line latest in (file_name, line_no) order wins."""
-    recs = parse_accounts(lines)
-    latest = latest_per_key(recs, "user_id", ["file_name", "line_no"])
-    return latest.select("user_id", "first_name", "last_name", "postal_code", "file_name", "line_no")
+    return current_accounts(parse_accounts(lines))
 
 
 def closed_accounts(lines: DataFrame) -> DataFrame:
@@ -76,11 +90,9 @@ def closed_accounts(lines: DataFrame) -> DataFrame:
 
 
 @job
-def account_latest(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
+def account_latest(spark: SparkSession, folder: str, quarantine: Quarantine = None) -> DataFrame:
     """Upsert of all account exports keyed by user id, later lines replacing earlier ones."""
-    lines = account_lines(spark, folder)
-    store_rejects(spark, "account_latest", quarantine, account_lines=account_quarantine(lines))
-    return latest_accounts(lines)
+    return current_accounts(accepted_accounts(spark, folder, "account_latest", quarantine))
 
 
 @job
@@ -102,11 +114,9 @@ def postal_code_user_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def names_by_postal_code(spark: SparkSession, folder: str, n: int = 5, quarantine: str | bool | None = None) -> DataFrame:
+def names_by_postal_code(spark: SparkSession, folder: str, n: int = 5, quarantine: Quarantine = None) -> DataFrame:
     """(first_name, last_name) pairs of the ``n`` smallest postal codes, duplicates kept, sorted."""
-    lines = account_lines(spark, folder)
-    store_rejects(spark, "names_by_postal_code", quarantine, account_lines=account_quarantine(lines))
-    recs = parse_accounts(lines)
+    recs = accepted_accounts(spark, folder, "names_by_postal_code", quarantine)
     keys = smallest_keys(recs, "postal_code", n)
     chosen = recs.join(F.broadcast(keys), "postal_code", "left_semi")
     name = F.struct(F.col("first_name"), F.col("last_name"))

@@ -16,7 +16,7 @@ from logweave.functions.text import split_fields
 from logweave.functions.xml import ROW_TAG, element_fields, parse_activation_document
 from logweave.operators.relational import bounded_broadcast, count_by_key, latest_per_key, rows_where, top_k
 from logweave.plans.accounts import account_lines, latest_accounts, parse_accounts
-from logweave.plans.quarantine import store_rejects
+from logweave.plans.quarantine import Quarantine, sort_out, store_rejects
 from logweave.sources.files import xml_elements
 from logweave.sources.tables import ACTIVATION_FILES, MODEL_LOOKUP, read_table
 from logweave.session import job
@@ -99,12 +99,28 @@ def activation_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ACTIVATION_FILES)
 
 
+def accepted_activations(spark: SparkSession, folder: str, job: str, quarantine: Quarantine, *columns: str) -> DataFrame:
+    """``columns`` of the stored activations; files that are not well-formed are quarantined in the same pass.
+
+    The columns are those of ``activation_accounts``.
+    """
+    docs = parse_files(activation_files(spark, folder).select("file_name", "file_time", "xml"))
+    good = F.col("_doc.well_formed")
+    fields = F.arrays_zip(F.col("_doc.accounts").alias("account"), F.col("_doc.models").alias("model"),
+                          F.col("_doc.timestamps").alias("timestamp"))
+    nothing = F.array(F.struct(*[F.lit(None).cast("string").alias(c) for c in ("account", "model", "timestamp")]))
+    rows = docs.select("file_name", "file_time", F.length("xml").cast("bigint").alias("length"),
+                       F.when(~good, F.lit("not well-formed XML")).alias("reason"),
+                       F.posexplode(F.when(good, fields).otherwise(nothing)).alias("_pos", "_a"))
+    checked = rows.select("file_name", "file_time", "length", "reason", (F.col("_pos") + 1).cast("int").alias("ordinal"),
+                          "_a.account", "_a.model", activation_time(F.col("_a.timestamp")).alias("activated_at"))
+    return sort_out(spark, job, quarantine, ACTIVATION_FILES, checked, columns, ["file_name", "file_time", "length"])
+
+
 @job
-def activation_models_extract(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
+def activation_models_extract(spark: SparkSession, folder: str, quarantine: Quarantine = None) -> DataFrame:
     """Activation XML files flattened to one row per activation element with its model text."""
-    files = activation_files(spark, folder)
-    store_rejects(spark, "activation_models_extract", quarantine, activation_files=bad_files(files))
-    return activations(files)
+    return accepted_activations(spark, folder, "activation_models_extract", quarantine, "file_name", "ordinal", "model")
 
 
 @job
@@ -133,11 +149,9 @@ def model_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def top_activation_models(spark: SparkSession, folder: str, k: int = 5, quarantine: str | bool | None = None) -> DataFrame:
+def top_activation_models(spark: SparkSession, folder: str, k: int = 5, quarantine: Quarantine = None) -> DataFrame:
     """The ``k`` most activated models, ties broken by model text; malformed files are quarantined."""
-    files = activation_files(spark, folder)
-    store_rejects(spark, "top_activation_models", quarantine, activation_files=bad_files(files))
-    counts = model_counts_of(activations(files))
+    counts = model_counts_of(accepted_activations(spark, folder, "top_activation_models", quarantine, "model"))
     return top_k(counts, k, [F.desc("activations"), F.asc("model")]).select("activations", "model")
 
 
@@ -181,7 +195,7 @@ def model_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @job
-def model_lookup_resolve(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
+def model_lookup_resolve(spark: SparkSession, folder: str, quarantine: Quarantine = None) -> DataFrame:
     """The model-to-target lookup; for a repeated model the last line wins."""
     lines = model_lookup(spark, folder)
     store_rejects(spark, "model_lookup_resolve", quarantine, model_lookup=lookup_quarantine(lines))
@@ -207,12 +221,14 @@ def untranslated(acts: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 @job
-def activation_targets(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
+def activation_targets(spark: SparkSession, folder: str, quarantine: Quarantine = None) -> DataFrame:
     """Each activation's model translated through the lookup; unknown models are quarantined."""
     acts = activations(activation_files(spark, folder))
     lookup = checked_lookup(resolve_lookup(model_lookup(spark, folder)))
-    store_rejects(spark, "activation_targets", quarantine, activations=untranslated(acts, lookup))
-    return translate(acts, lookup).select("file_name", "ordinal", "model", "target")
+    checked = acts.join(lookup, "model", "left").withColumn(
+        "reason", F.when(F.col("target").isNull(), F.lit("unknown model")))
+    return sort_out(spark, "activation_targets", quarantine, "activations", checked,
+                    ["file_name", "ordinal", "model", "target"], ["file_name", "ordinal", "model", "reason"])
 
 
 @job

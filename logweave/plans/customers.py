@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from logweave.functions.xml import without_activations
 from logweave.operators.relational import rows_where
-from logweave.plans.accounts import account_lines, account_quarantine, closed_accounts, latest_accounts, parse_accounts
+from logweave.plans.accounts import accepted_accounts, account_quarantine, closed_accounts, current_accounts, parse_accounts
 from logweave.plans.activations import (
-    activation_accounts, activation_files, bad_files, checked_lookup, model_lookup, parse_files, resolve_lookup, well_formed)
-from logweave.plans.quarantine import store_rejects
-from logweave.plans.weblogs import KB_DOC_PATH, parse_weblog, weblog_lines, weblog_rejects
+    accepted_activations, activation_accounts, activation_files, checked_lookup, model_lookup, parse_files, resolve_lookup,
+    well_formed)
+from logweave.plans.quarantine import Quarantine, store_rejects
+from logweave.plans.weblogs import KB_DOC_PATH, accepted_requests, parse_weblog, weblog_lines, weblog_rejects
 from logweave.session import job, work_dir
 from logweave.sources.tables import ACCOUNT_LINES, ACTIVATION_FILES, WEBLOG_LINES, read_table, table_path
 
@@ -36,20 +37,20 @@ def activation_totals(acts: DataFrame) -> DataFrame:
 
 
 @job
-def account_overview(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
+def account_overview(spark: SparkSession, folder: str, quarantine: Quarantine = None) -> DataFrame:
     """One row per current account: its requests, documents, activations, latest device model and its replacement.
 
     Logs and activations are reduced to one row per user before they meet the accounts, so the join
     does not feel a user with very many requests. Accounts with neither are kept.
     """
-    logs = weblog_lines(spark, folder).select("file_name", "line_no", "value")
-    accounts, files = account_lines(spark, folder), activation_files(spark, folder)
-    store_rejects(spark, "account_overview", quarantine, weblog_lines=weblog_rejects(logs),
-                  account_lines=account_quarantine(accounts), activation_files=bad_files(files))
+    def accepted(read, *columns: str) -> DataFrame:
+        return read(spark, folder, "account_overview", quarantine, *columns)
+
+    activations = accepted(accepted_activations, "account", "activated_at", "file_name", "ordinal", "model")
     lookup = checked_lookup(resolve_lookup(model_lookup(spark, folder)))
-    return (latest_accounts(accounts).select("user_id", "first_name", "last_name")
-            .join(request_totals(parse_weblog(logs)), "user_id", "left")
-            .join(activation_totals(activation_accounts(files)), "user_id", "left")
+    return (current_accounts(accepted(accepted_accounts)).select("user_id", "first_name", "last_name")
+            .join(request_totals(accepted(accepted_requests)), "user_id", "left")
+            .join(activation_totals(activations), "user_id", "left")
             .join(lookup, "model", "left")
             .select("user_id", "first_name", "last_name", F.coalesce("requests", F.lit(0)).alias("requests"), "last_request",
                     F.coalesce("documents", F.lit(0)).alias("documents"),
@@ -58,7 +59,7 @@ def account_overview(spark: SparkSession, folder: str, quarantine: str | bool |
 
 @job
 def account_erasure(spark: SparkSession, folder: str, out: str | None = None,
-                    quarantine: str | bool | None = None) -> DataFrame:
+                    quarantine: Quarantine = None) -> DataFrame:
     """Write copies of the logs, account exports and activation files without the records of closed accounts.
 
     The copies lie in ``out`` (a fresh work folder when not given) under the names of the tables, with

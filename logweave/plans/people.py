@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logweave.functions import json as J
 from logweave.functions.dates import iso_instant
 from logweave.operators.relational import materialize
-from logweave.plans.quarantine import store_rejects
+from logweave.plans.quarantine import Quarantine, sort_out
 from logweave.sources.tables import PERSON_JSON, read_table
 from logweave.session import job
 
@@ -58,15 +58,15 @@ def valid_people(docs: DataFrame) -> DataFrame:
 
 
 @job
-def person_profiles(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
+def person_profiles(spark: SparkSession, folder: str, quarantine: Quarantine = None) -> DataFrame:
     """Name, city and the first child's age of every valid document; invalid ones are quarantined."""
-    docs = person_json(spark, folder)
-    rejects = checked(docs).where(F.col("_reason").isNotNull()).select(
-        "file_name", "line_no", "value", F.col("_reason").alias("reason"))
-    store_rejects(spark, "person_profiles", quarantine, person_json=rejects)
-    p = valid_people(docs)
-    age = F.try_variant_get(F.get("_children", 0), "$.age", "int")
-    return p.select("file_name", "line_no", "name", "city", age.alias("first_child_age"))
+    profiles = checked(person_json(spark, folder)).select(
+        "file_name", "line_no", "value", F.col("_reason").alias("reason"),
+        F.try_variant_get("_doc", "$.name", "string").alias("name"),
+        F.try_variant_get("_doc", "$.address.city", "string").alias("city"),
+        F.try_variant_get("_doc", "$.children[0].age", "int").alias("first_child_age"))
+    return sort_out(spark, "person_profiles", quarantine, PERSON_JSON, profiles,
+                    ["file_name", "line_no", "name", "city", "first_child_age"], ["file_name", "line_no", "value", "reason"])
 
 
 @job

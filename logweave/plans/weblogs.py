@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from logweave.functions.text import first_token, split_fields, utf16_length
 from logweave.functions.weblog import PARSED_COLUMNS, parse_line
 from logweave.operators.relational import approx_distinct, bounded_broadcast, count_by_key, smallest_keys, sorted_values_by_key, top_k
-from logweave.plans.accounts import account_lines, account_quarantine, latest_accounts, parse_accounts
-from logweave.plans.quarantine import store_rejects
+from logweave.plans.accounts import REJECT_COLUMNS, accepted_accounts, account_lines, latest_accounts, parse_accounts
+from logweave.plans.quarantine import Quarantine, sort_out
 from logweave.sources.tables import WEBLOG_LINES, read_table
 from logweave.session import job
 
@@ -38,25 +38,33 @@ def weblog_lines(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- raw fields
 
 
+PAGE_COLUMNS = ["file_name", "line_no", "ip", "user_id"]
+
+
+def _checked_pages(lines: DataFrame) -> DataFrame:
+    f = F.col("_f")
+    short = F.when(F.size(f) < MIN_FIELDS, F.lit("fewer than 3 space-separated fields"))
+    return (lines.where(F.col("value").contains(PAGE_MARK))
+            .select("file_name", "line_no", "value", split_fields("value", " ").alias("_f"))
+            .select("file_name", "line_no", "value", F.get(f, 0).alias("ip"), F.get(f, 2).alias("user_id"), short.alias("reason")))
+
+
 def page_requests(lines: DataFrame) -> DataFrame:
     """Lines containing ``.htm`` anywhere (case-sensitive) with at least three fields.
 
     Columns: file_name, line_no, ip (field 0), user_id (field 2).
     """
-    f = split_fields("value", " ")
-    return (lines.where(F.col("value").contains(PAGE_MARK))
-            .select("file_name", "line_no", f.alias("_f"))
-            .where(F.size("_f") >= MIN_FIELDS)
-            .select("file_name", "line_no", F.get("_f", 0).alias("ip"), F.get("_f", 2).alias("user_id")))
+    return _checked_pages(lines).where(F.col("reason").isNull()).select(*PAGE_COLUMNS)
 
 
 def page_request_quarantine(lines: DataFrame) -> DataFrame:
     """``.htm`` lines with fewer than three fields."""
-    f = split_fields("value", " ")
-    return (lines.where(F.col("value").contains(PAGE_MARK))
-            .where(F.size(f) < MIN_FIELDS)
-            .select("file_name", "line_no", "value",
-                    F.lit("fewer than 3 space-separated fields").alias("reason")))
+    return _checked_pages(lines).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
+def accepted_pages(spark: SparkSession, folder: str, job: str, quarantine: Quarantine, *columns: str) -> DataFrame:
+    """``columns`` of the stored page requests; lines that are too short are quarantined in the same pass."""
+    return sort_out(spark, job, quarantine, WEBLOG_LINES, _checked_pages(weblog_lines(spark, folder)), columns, REJECT_COLUMNS)
 
 
 def page_hits(lines: DataFrame) -> DataFrame:
@@ -65,36 +73,30 @@ def page_hits(lines: DataFrame) -> DataFrame:
 
 
 @job
-def user_hit_ranking(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
+def user_hit_ranking(spark: SparkSession, folder: str, quarantine: Quarantine = None) -> DataFrame:
     """Hits per user id, most first, then user id by code point; no limit."""
-    lines = weblog_lines(spark, folder)
-    store_rejects(spark, "user_hit_ranking", quarantine, weblog_lines=page_request_quarantine(lines))
-    return page_hits(lines).orderBy(F.desc("hits"), F.asc("user_id"))
+    requests = accepted_pages(spark, folder, "user_hit_ranking", quarantine, "user_id")
+    return count_by_key(requests, "user_id", "hits").orderBy(F.desc("hits"), F.asc("user_id"))
 
 
 @job
-def user_ip_lists(spark: SparkSession, folder: str, n: int = 5, quarantine: str | bool | None = None) -> DataFrame:
+def user_ip_lists(spark: SparkSession, folder: str, n: int = 5, quarantine: Quarantine = None) -> DataFrame:
     """All addresses (duplicates kept, sorted) of the ``n`` smallest user ids' page requests."""
-    lines = weblog_lines(spark, folder)
-    store_rejects(spark, "user_ip_lists", quarantine, weblog_lines=page_request_quarantine(lines))
-    reqs = page_requests(lines)
+    reqs = accepted_pages(spark, folder, "user_ip_lists", quarantine, "user_id", "ip")
     keys = smallest_keys(reqs, "user_id", n)
     chosen = reqs.join(F.broadcast(keys), "user_id", "left_semi")
     return sorted_values_by_key(chosen, "user_id", F.col("ip"), "ips").orderBy("user_id")
 
 
-def _hits_with_names(spark: SparkSession, folder: str, job: str, quarantine: str | bool | None) -> DataFrame:
-    logs, accts = weblog_lines(spark, folder), account_lines(spark, folder)
-    store_rejects(spark, job, quarantine, weblog_lines=page_request_quarantine(logs),
-                  account_lines=account_quarantine(accts))
+def _hits_with_names(spark: SparkSession, folder: str, job: str, quarantine: Quarantine) -> DataFrame:
     # Aggregate before the join: one row per user meets the account lines.
-    hits = page_hits(logs)
-    accounts = parse_accounts(accts).select("user_id", "first_name", "last_name")
+    hits = count_by_key(accepted_pages(spark, folder, job, quarantine, "user_id"), "user_id", "hits")
+    accounts = accepted_accounts(spark, folder, job, quarantine).select("user_id", "first_name", "last_name")
     return hits.join(accounts, "user_id", "inner").select("user_id", "hits", "first_name", "last_name")
 
 
 @job
-def account_hits(spark: SparkSession, folder: str, n: int = 10, quarantine: str | bool | None = None) -> DataFrame:
+def account_hits(spark: SparkSession, folder: str, n: int = 10, quarantine: Quarantine = None) -> DataFrame:
     """The ``n`` busiest users' page hits with their account names (one row per account line)."""
     return top_k(_hits_with_names(spark, folder, "account_hits", quarantine), n,
                  [F.desc("hits"), F.asc("user_id"), F.asc("first_name"), F.asc("last_name")])
@@ -102,7 +104,7 @@ def account_hits(spark: SparkSession, folder: str, n: int = 10, quarantine: str
 
 @job
 def account_hits_all(spark: SparkSession, folder: str, out: str | None = None,
-                     quarantine: str | bool | None = None) -> DataFrame:
+                     quarantine: Quarantine = None) -> DataFrame:
     """Every user's page hits joined to account names, stored as a Parquet table.
 
     Returns the table as read back from ``out`` (a fresh work folder when not
@@ -184,13 +186,17 @@ def weblog_rejects(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "value", F.col("_reason").alias("reason")))
 
 
+def accepted_requests(spark: SparkSession, folder: str, job: str, quarantine: Quarantine) -> DataFrame:
+    """Typed columns of the stored log lines; malformed lines are quarantined in the same pass."""
+    lines = weblog_lines(spark, folder).select("file_name", "line_no", "value")
+    return sort_out(spark, job, quarantine, WEBLOG_LINES, _with_parse(lines).withColumnRenamed("_reason", "reason"),
+                    ["file_name", "line_no", *PARSED_COLUMNS], REJECT_COLUMNS)
+
+
 @job
-def weblog_parse(spark: SparkSession, folder: str, quarantine: str | bool | None = None) -> DataFrame:
+def weblog_parse(spark: SparkSession, folder: str, quarantine: Quarantine = None) -> DataFrame:
     """Typed columns of every valid web-log line; malformed lines are stored in the quarantine."""
-    lines = weblog_lines(spark, folder).select("file_name", "line_no", "value")
-    store_rejects(spark, "weblog_parse", quarantine, weblog_lines=weblog_rejects(lines))
-    return (parse_weblog(lines)
-            .select("file_name", "line_no", *PARSED_COLUMNS))
+    return accepted_requests(spark, folder, "weblog_parse", quarantine)
 
 
 @job

@@ -6,6 +6,9 @@ checkpoint folder, and returns the started query or queries. Per-batch
 aggregates run inside ``foreachBatch`` so they are never cumulative; running
 totals use Spark's checkpointed state store instead.
 
+Rejected rows go to the folder ``quarantine``; with ``BadInput.STOP`` in its
+place the stream fails at the first one, before it stores anything of that batch.
+
 ``trigger=None`` processes everything available and stops (backfills and
 tests); otherwise it is a processing-time interval such as ``"10 seconds"``.
 """
@@ -24,10 +27,11 @@ from logweave.operators.messages import offset_ranges
 from logweave.operators.relational import count_matching
 from logweave.plans import activations as acts
 from logweave.plans import audit
+from logweave.plans.quarantine import BadInput
 from logweave.plans.text import count_words
 from logweave.plans.tweets import authored, authors_by_range, bad_messages
 from logweave.plans.weblogs import parse_weblog, weblog_rejects
-from logweave.streaming.sinks import BATCH_ID, jdbc_append_once, show, write_batch
+from logweave.streaming.sinks import BATCH_ID, jdbc_append_once, reject_batch, show, write_batch
 
 DEFAULT_WORDS_SQL = "select word, count(*) as total from words group by word"
 
@@ -128,7 +132,7 @@ def request_counts_per_batch(lines: DataFrame, out: str, checkpoint: str, needle
     return start(lines.select("value"), process, checkpoint, trigger)
 
 
-def weblog_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str,
+def weblog_ingest(lines: DataFrame, table: str, quarantine: str | BadInput, checkpoint: str,
                   trigger: str | None = "1 minute") -> StreamingQuery:
     """Parsed lines into a table partitioned by UTC event date; malformed lines to ``quarantine``.
 
@@ -137,9 +141,9 @@ def weblog_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        reject_batch(weblog_rejects(batch), batch_id, quarantine)
         parsed = parse_weblog(batch).drop("file_time").withColumn("event_date", F.to_date("event_time"))
         write_batch(parsed, batch_id, table, ["event_date"])
-        write_batch(weblog_rejects(batch), batch_id, quarantine)
         batch.unpersist()
     return start(lines, process, checkpoint, trigger)
 
@@ -147,23 +151,23 @@ def weblog_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint: str
 # -------------------------------------------------------------- activations
 
 
-def model_counts_per_batch(files: DataFrame, out: str, quarantine: str, checkpoint: str,
+def model_counts_per_batch(files: DataFrame, out: str, quarantine: str | BadInput, checkpoint: str,
                            console_rows: int = 20, trigger: str | None = "2 seconds") -> StreamingQuery:
     """Model counts of each batch of arriving XML files; malformed files go to ``quarantine``."""
     def process(batch: DataFrame, batch_id: int) -> None:
         docs = acts.parse_files(batch).persist()
+        bad = acts.well_formed(docs, keep=False).select("file_name", "file_time",
+                                                        F.lit("not well-formed XML").alias("reason"))
+        reject_batch(bad, batch_id, quarantine)
         rows = acts.well_formed(docs).select(F.explode("_doc.models").alias("model"))
         counts = acts.model_counts_of(rows)
         show(counts, batch_id, console_rows)
         write_batch(counts, batch_id, out)
-        bad = acts.well_formed(docs, keep=False).select("file_name", "file_time",
-                                                        F.lit("not well-formed XML").alias("reason"))
-        write_batch(bad, batch_id, quarantine)
         docs.unpersist()
     return start(files, process, checkpoint, trigger)
 
 
-def activation_lookup(files: DataFrame, lookup: DataFrame, out: str, quarantine: str, checkpoint: str,
+def activation_lookup(files: DataFrame, lookup: DataFrame, out: str, quarantine: str | BadInput, checkpoint: str,
                       trigger: str | None = "2 seconds") -> StreamingQuery:
     """Every arriving activation with its model translated through the lookup, no aggregation.
 
@@ -177,12 +181,12 @@ def activation_lookup(files: DataFrame, lookup: DataFrame, out: str, quarantine:
         rows = (acts.well_formed(docs)
                 .select("file_name", F.posexplode("_doc.models").alias("_pos", "model"))
                 .select("file_name", (F.col("_pos") + 1).cast("int").alias("ordinal"), "model"))
-        write_batch(acts.translate(rows, resolved).select("model", "target"), batch_id, out)
         unknown = acts.untranslated(rows, resolved).select("file_name", "ordinal", "model", "reason")
         malformed = acts.well_formed(docs, keep=False).select(
             "file_name", F.lit(None).cast("int").alias("ordinal"), F.lit(None).cast("string").alias("model"),
             F.lit("not well-formed XML").alias("reason"))
-        write_batch(unknown.unionByName(malformed), batch_id, quarantine)
+        reject_batch(unknown.unionByName(malformed), batch_id, quarantine)
+        write_batch(acts.translate(rows, resolved).select("model", "target"), batch_id, out)
         docs.unpersist()
     return start(files, process, checkpoint, trigger)
 
@@ -210,19 +214,19 @@ def kafka_decode(messages: DataFrame, out: str, checkpoint: str,
     return w.start(out)
 
 
-def store_audit_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str, report: str) -> None:
+def store_audit_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str | BadInput, report: str) -> None:
     """One batch of audit messages: valid rows to ``table``, the others to ``quarantine``, offset ranges to ``report``.
 
     Storing a batch again replaces its own rows in all three.
     """
     batch = batch.persist()
+    reject_batch(audit.rejected(batch.withColumn("raw_value", F.col("value")), "raw_value"), batch_id, quarantine)
     write_batch(audit.audit_records(batch), batch_id, table, [audit.PARTITION_COLUMN])
-    write_batch(audit.rejected(batch.withColumn("raw_value", F.col("value")), "raw_value"), batch_id, quarantine)
     write_batch(offset_ranges(batch.select("topic", "partition", "offset")), batch_id, report)
     batch.unpersist()
 
 
-def audit_ingest(messages: DataFrame, table: str, quarantine: str, report: str, checkpoint: str,
+def audit_ingest(messages: DataFrame, table: str, quarantine: str | BadInput, report: str, checkpoint: str,
                  trigger: str | None = "30 seconds") -> StreamingQuery:
     """Audit records into a table partitioned by creationDate; invalid ones quarantined with their raw bytes.
 
@@ -232,15 +236,15 @@ def audit_ingest(messages: DataFrame, table: str, quarantine: str, report: str,
     return start(messages, lambda b, i: store_audit_batch(b, i, table, quarantine, report), checkpoint, trigger)
 
 
-def tweet_authors(messages: DataFrame, out: str, quarantine: str, checkpoint: str, console_rows: int = 20,
+def tweet_authors(messages: DataFrame, out: str, quarantine: str | BadInput, checkpoint: str, console_rows: int = 20,
                   trigger: str | None = "10 seconds") -> StreamingQuery:
     """Per offset range and author of each batch: seeded score, true count and label."""
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        reject_batch(bad_messages(batch), batch_id, quarantine)
         rows = authors_by_range(batch).persist()
         show(rows, batch_id, console_rows)
         write_batch(rows, batch_id, out)
-        write_batch(bad_messages(batch), batch_id, quarantine)
         rows.unpersist()
         batch.unpersist()
     return start(messages, process, checkpoint, trigger)

@@ -11,6 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.plans.quarantine import BadInput, stop_at
+
 BATCH_ID = "batch_id"
 
 
@@ -30,6 +32,18 @@ def write_batch(df: DataFrame, batch_id: int, table: str, partition_by: list[str
      .partitionBy(*partition_by, BATCH_ID).parquet(table))
 
 
+def reject_batch(rejects: DataFrame, batch_id: int, quarantine: str | BadInput) -> None:
+    """Store a batch's rejected rows in ``quarantine``, or fail the stream at the first one (``BadInput.STOP``).
+
+    Called before anything else of the batch is written, so a stream that stops has stored nothing of it
+    and takes it up again when restarted.
+    """
+    if quarantine is BadInput.STOP:
+        stop_at(rejects)
+    else:
+        write_batch(rejects, batch_id, quarantine)
+
+
 def show(df: DataFrame, batch_id: int, rows: int) -> None:
     """Print at most ``rows`` rows of a batch, as a console sink does."""
     if rows > 0:

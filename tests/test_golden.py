@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from logweave.functions import dates, json, weblog
@@ -12,6 +13,7 @@ from logweave.functions.xml import activation_models
 from logweave.operators.messages import offset_ranges, seeded_max_sum
 from logweave.operators.relational import count_matching, latest_per_key, sorted_values_by_key
 from logweave.plans import accounts, activations, audit, people, text, tweets, weblogs
+from logweave.plans.quarantine import BadInput, store_rejects
 from tests.conftest import rows
 
 WEBLOG = [
@@ -393,3 +395,16 @@ def test_log_line_must_end_at_its_closing_quote(spark):
     line = '1.2.3.4 - 7 [02/Jun/2025:10:00:00 +0000] "GET /a.htm HTTP/1.1" 200 5 "-" "A"'
     df = spark.createDataFrame([(line + end,) for end in ("", "\n", "\r", "\u0085", "\u2028")], "value string")
     assert [r[0] for r in df.select(F.col("value").rlike(weblog.LINE_PATTERN)).collect()] == [True] + [False] * 4
+
+
+def test_jobs_can_stop_at_rejected_input(spark, scratch):
+    # Account lines made up for the test; the second is cut off on purpose.
+    good = "1,c,,Ann,Lee,s,t,st,123,5,u"
+    for name, lines in (("good", [good]), ("bad", [good, "2,c"])):
+        lines_df(spark, lines, "a.csv").write.parquet(f"{scratch}/{name}/account_lines.parquet")
+    assert accounts.account_latest(spark, f"{scratch}/good", BadInput.STOP).count() == 1
+    with pytest.raises(Exception, match="rejected input in account_lines: 2 fields"):
+        accounts.account_latest(spark, f"{scratch}/bad", BadInput.STOP).collect()
+    with pytest.raises(ValueError, match="rejected input"):
+        store_rejects(spark, "lookup", BadInput.STOP, model_lookup=activations.lookup_quarantine(
+            lines_df(spark, ["A B", "alone"], "lookup")))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from logweave.plans import audit
+from logweave.plans.quarantine import BadInput
 from logweave.streaming import jobs, sources
 from logweave.streaming.sinks import append_once, write_batch
 from tests.conftest import rows
@@ -176,6 +178,24 @@ def test_audit_ingest_keeps_every_message_across_restart_and_replay(spark, scrat
     assert [bytes(r[0]) for r in rows(spark.read.parquet(q).select("raw_value").distinct())] == [b"{broken"]
 
 
+def test_audit_ingest_can_stop_at_a_bad_message(spark, scratch):
+    # Made-up audit records for the test, one of them broken on purpose.
+    inbox, table, report, ck = (f"{scratch}/{name}" for name in ("in", "table", "report", "ck"))
+    good = AUDIT.format(id="e1", lm="2025-06-15T10:00:00", action="create")
+    kafka_file(spark, inbox, "p1", [("audit", 0, 0, good), ("audit", 0, 1, "{broken")])
+
+    def ingest(quarantine):
+        stream = sources.kafka_record_files(spark, f"{inbox}/*", topics="audit")
+        jobs.finish(jobs.audit_ingest(stream, table, quarantine, report, ck, trigger=None))
+
+    with pytest.raises(Exception, match="rejected input"):
+        ingest(BadInput.STOP)
+    assert not os.path.exists(table) and not os.path.exists(report)
+    # Started again with a quarantine, the stream takes up the same batch.
+    ingest(f"{scratch}/bad")
+    assert audit.read_audit_table(spark, table).count() == 1 and spark.read.parquet(f"{scratch}/bad").count() == 1
+
+
 def test_entity_merge_keeps_newest_change_and_replays_identically(spark, scratch):
     inbox = f"{scratch}/in"
     kafka_file(spark, inbox, "p1", [
