@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from math import exp, log, log1p
+from math import exp, log1p
 
 import ahocorasick
 import pandas as pd
@@ -23,7 +23,7 @@ from logweave.llm.keys import table
 
 LABELLED_DOCUMENTS = 20_000  # the lexicon is learned from at most so many labelled documents
 STEM_LENGTHS = range(3, 11)
-MIN_DOCUMENTS, MIN_WEIGHT, MAX_STEMS = 5, 4.0, 20_000
+MIN_DOCUMENTS, MIN_WEIGHT = 5, 4.0
 FULL_WEIGHT = 20.0  # a sum of weights that counts as toxic beyond doubt in a short text
 TOXIC = 0.3
 
@@ -59,15 +59,15 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """
     counts = (labelled.dropna().mapInPandas(_stem_counts, "stem string, toxic long, other long")
               .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
-    frequent = counts.where(F.col("toxic") >= MIN_DOCUMENTS).orderBy(F.desc(F.col("toxic") / (F.col("other") + 1)), "stem")
     total = counts.where("stem = ''").first()
     if total is None or not total["toxic"]:
         return {}
+    weight = F.log((F.col("toxic") + 0.5) / (total["toxic"] + 1)) - F.log((F.col("other") + 0.5) / (total["other"] + 1))
+    telling = (counts.where((F.col("toxic") >= MIN_DOCUMENTS) & (F.col("stem") != "")).withColumn("weight", weight)
+               .where(F.col("weight") >= MIN_WEIGHT).orderBy(F.desc(F.col("toxic") / (F.col("other") + 1)), "stem"))
     weights, often = {}, {}
-    for row in frequent.limit(MAX_STEMS).toLocalIterator():
-        weight = log((row["toxic"] + 0.5) / (total["toxic"] + 1)) - log((row["other"] + 0.5) / (total["other"] + 1))
-        if row["stem"] and weight >= MIN_WEIGHT:
-            weights[row["stem"]], often[row["stem"]] = weight, row["toxic"]
+    for row in telling.toLocalIterator():  # the labelled documents bound their number
+        weights[row["stem"]], often[row["stem"]] = row["weight"], row["toxic"]
     children: dict[str, str] = {}
     for stem in sorted(weights, key=often.__getitem__):
         children[stem[:-1]] = stem
