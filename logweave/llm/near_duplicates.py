@@ -158,12 +158,20 @@ def _band_key(band: int, size: int) -> Column:
     return F.xxhash64(F.lit(band), *[F.col("signature")[p] for p in places])
 
 
+def _merged(many: DataFrame, others: DataFrame, key: str | Column) -> DataFrame:
+    """Inner join that sends neither side to the driver.
+
+    Spark takes exploded rows to be as few as the rows they come from, and would broadcast them.
+    """
+    return many.hint("merge").join(others, key)
+
+
 def _with_leaders(members: DataFrame, key: str) -> DataFrame:
     """Pairs of each member with the first and the last node of its group, in an order drawn per group."""
     place = F.struct(F.xxhash64("node", key).alias("place"), F.col("node"))
     leaders = (members.groupBy(key).agg(F.min(place)["node"].alias("first"), F.max(place)["node"].alias("last"))
                .where("first <> last"))
-    met = members.join(leaders, key)
+    met = _merged(members, leaders, key)
     return met.select(F.explode(F.array(F.struct(F.col("node").alias("a"), F.col("first").alias("b")),
                                         F.struct(F.col("node").alias("a"), F.col("last").alias("b")))).alias("pair")
                       ).select("pair.*").where("a <> b")
@@ -182,8 +190,8 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
 
 def _shingle_sets(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node`` and its shingles as ``set``, for some nodes of ``texts``."""
-    # Sent to every task while 8 bytes a node allow it, so that the texts need no shuffle.
-    some = bounded_broadcast(nodes.distinct(), 5_000_000)
+    # Sent to every task while they are few enough for the driver, so that the texts need no shuffle.
+    some = bounded_broadcast(nodes.distinct())
     return stored(texts.join(some, "node", "left_semi").dropDuplicates(["node"])
                   .select("node", F.pandas_udf(_shingle_hashes, "array<int>")("text").alias("set")), "shingles")
 
@@ -205,7 +213,7 @@ def divided_members(classes: DataFrame) -> DataFrame:
                .groupBy("prefix").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
                                       F.count("*").alias("components"))
                .where("components > 1").select("prefix", "largest"))
-    return stored(keyed.join(divided, "prefix").groupBy("node", "component")
+    return stored(_merged(keyed, divided, "prefix").groupBy("node", "component")
                   .agg(F.max(F.col("component") != F.col("largest")).alias("apart")), "divided_groups")
 
 
@@ -227,7 +235,7 @@ def remaining_links(members: DataFrame, texts: DataFrame) -> DataFrame:
     each = sets.select("node", F.explode("set").alias("shingle"))
     held = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     ordered = F.array_sort(F.collect_list(F.struct("n", "shingle")))
-    shared = each.join(held, "shingle").groupBy("node").agg(ordered.alias("shared"))
+    shared = _merged(each, held, "shingle").groupBy("node").agg(ordered.alias("shared"))
     sized = sets.select("node", F.size("set").alias("size")).join(shared, "node").join(members, "node")
     own = F.col("size") - F.size("shared")  # shingles of no other member come first and meet nobody
     looked_at = F.floor((1 - MIN_SIMILARITY) * F.col("size") + 1e-6) + 1 - own
@@ -241,8 +249,8 @@ def remaining_links(members: DataFrame, texts: DataFrame) -> DataFrame:
         "node", "component", "apart", F.col("s.shingle").alias("shingle"), _size_bin(F.col("size")).alias("bin"),
         F.explode(F.sequence(_size_bin(least), _size_bin(reach))).alias("partner")), "rare_shingles")
     x, y = met.where("apart").alias("x"), met.alias("y")
-    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.bin") == F.col("y.partner"))
-                   & (F.col("x.partner") == F.col("y.bin"))).where("x.component <> y.component")
+    pairs = _merged(x, y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.bin") == F.col("y.partner"))
+                    & (F.col("x.partner") == F.col("y.bin"))).where("x.component <> y.component")
     pairs = pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
     return _checked(pairs, sets)
 
