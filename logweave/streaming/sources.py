@@ -71,9 +71,9 @@ def numbered_text_lines(spark: SparkSession, directory: str, files_per_batch: in
 
 def record_files(spark: SparkSession, directory: str, schema: T.StructType,
                  files_per_batch: int | None = 1) -> DataFrame:
-    """Records kept as Parquet, one folder ``file_name=<name>`` per source file, read as a stream.
+    """Records of source files kept as Parquet, read as a stream, oldest Parquet file first.
 
-    With ``files_per_batch=1`` each source file is one micro-batch, oldest first.
+    A Parquet file may hold several source files, each of them whole. A micro-batch takes ``files_per_batch`` Parquet files.
     """
     r = spark.readStream.schema(schema)
     if files_per_batch:
