@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 import sys
 import xml.etree.ElementTree as ET
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from xml.parsers import expat
 
 import pandas as pd
@@ -80,11 +80,17 @@ def activation_models(text: str | None) -> tuple[bool, list[str]]:
     return ok, models
 
 
+# Documents whose results a worker holds before it hands them on.
+TOGETHER = 128
+
+
 @F.pandas_udf(PARSED_DOCUMENT)
-def _parse_documents(xml: pd.Series) -> pd.DataFrame:
-    parsed = [activation_fields(x) for x in xml]
-    return pd.DataFrame({"well_formed": [p[0] for p in parsed], "models": [p[1] for p in parsed],
-                         "accounts": [p[2] for p in parsed], "timestamps": [p[3] for p in parsed]})
+def _parse_documents(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for xml in batches:
+        for at in range(0, len(xml), TOGETHER):
+            parsed = [activation_fields(x) for x in xml.iloc[at:at + TOGETHER]]
+            yield pd.DataFrame({"well_formed": [p[0] for p in parsed], "models": [p[1] for p in parsed],
+                                "accounts": [p[2] for p in parsed], "timestamps": [p[3] for p in parsed]})
 
 
 def parse_activation_document(xml: Column | str) -> Column:
@@ -154,9 +160,12 @@ def cut_activations(text: str | None, ordinals: Iterable[int] | None) -> str | N
 
 
 @F.pandas_udf(T.StringType())
-def without_activations(xml: pd.Series, ordinals: pd.Series) -> pd.Series:
+def without_activations(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """``cut_activations`` for a column of whole documents and a column of arrays of ordinals."""
-    return pd.Series([cut_activations(x, o) for x, o in zip(xml, ordinals)], dtype=object)
+    for xml, ordinals in batches:
+        for at in range(0, len(xml), TOGETHER):
+            some = slice(at, at + TOGETHER)
+            yield pd.Series([cut_activations(x, o) for x, o in zip(xml.iloc[some], ordinals.iloc[some])], dtype=object)
 
 
 def _plain_text(xml: Column) -> Column:
