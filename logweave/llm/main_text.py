@@ -5,17 +5,18 @@ styles are recognised by their tags, roles, classes and ids. A class tells only
 a whole (``site-footer``, but not ``has-sidebar``), an id only on a container, as
 headings and the sections of an article carry ids as link targets. Text inside an
 ``article`` (or ``main``) element is the main text. On pages without one, every
-other block is a suspect, and boilerplate is what repeats: the words of a host's
-suspect blocks form one long stream, whose suffixes are grouped by their first
-``REPEAT`` words. A suffix array would put exactly these suffixes next to each
-other; grouping by a shuffle finds the same repeats without sorting a host in
-one place. Stretches that a notable share of the host's pages hold are removed
-and the runs between them stay. Pages with the same text count once, so copies
-under several addresses keep it, and so does an article that an index page quotes.
+other block is a suspect, and boilerplate is what repeats across the pages of a host.
+
+Repeats are found in a suffix array of each host's pages: all suffixes of their text, sorted by
+their leading ``REPEAT`` words, so that repeated stretches become neighbours. Spark sorts it by ranges
+over all tasks, however large a host or common a passage is. Stretches that a notable share
+of the host's pages hold are removed and the runs between them stay. Pages with the same
+text count once, so copies under several addresses keep it, and so does an article that an index page quotes.
 
 Inside articles the markup decides what is doubtful: their sentences are never
-cut, but a whole block that nearly all pages of a host repeat within their
-articles (a call to subscribe, say) is boilerplate there too.
+cut, so only the suffixes that begin with a block enter the array, each up to the end of its block. A
+whole block that nearly all pages of a host repeat within their articles (a call to
+subscribe, say) is boilerplate there too.
 
 Null, empty and text-free pages give an empty text.
 """
@@ -29,10 +30,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import words
+from logweave.functions.json import let
 from logweave.llm.keys import stored, table
 from logweave.operators.relational import bounded_broadcast
 
@@ -41,6 +42,9 @@ LONG_REPEAT = 16  # words from which on a stretch goes wherever it stands; short
 LEAST_PAGES, PAGE_SHARE = 3, 0.05  # distinct pages of a host that must hold a stretch (all, if it has fewer)
 ARTICLE_PAGES, ARTICLE_SHARE = 10, 0.8  # distinct articles of a host that must hold a block
 
+STRETCH = ["host", "sure", "leading", "block"]  # equal for suffixes that begin with the same stretch
+ORDER = [*STRETCH, "text_key"]  # of the suffix array
+
 # Quotes hold a value only after an equals sign, and a new tag ends one that was never closed.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)
                         ((?:[^<>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s"'<>][^\s<>]*)?)*+)>""", re.S | re.X)
@@ -192,13 +196,59 @@ def _extract(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"blocks": [f[0] for f in found], "sure": [f[1] for f in found]})
 
 
-def _suffixes(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    """Per page, the hash of every suffix's first words, and whether the page holds them there for the first time."""
+def _distinct(texts: DataFrame) -> DataFrame:
+    """The first row (by the number ``row``) of every ``text_key``; only texts with copies are looked up, the others stay in place."""
+    copied = texts.groupBy("text_key").agg(F.min("row").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    return texts.join(bounded_broadcast(copied), "text_key", "left").where("_first is null or row = _first").drop("_first", "row")
+
+
+def suffix_array(texts: DataFrame) -> DataFrame:
+    """The suffixes of ``texts`` (row, host, sure, text_key, blocks), sorted within and across partitions.
+
+    ``leading`` holds a suffix's first ``REPEAT`` words and ``at`` the word it starts with. In articles (``sure``)
+    suffixes are blocks: ``at`` counts these, and the hash ``block`` tells apart those that begin alike.
+    """
+    return _suffixes(texts).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER, "at")
+
+
+def _suffixes(texts: DataFrame) -> DataFrame:
+    """The same in no order; texts that are there several times count once."""
+    def leading(stream: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(stream) - REPEAT + 1)
+        return F.when(F.size(stream) >= REPEAT, F.transform(
+            starts, lambda at: F.array_join(F.slice(stream, at, F.lit(REPEAT)), " ")))
+
+    anywhere = _distinct(texts.where(~F.col("sure")).select("row", "host", "sure", "text_key", "blocks")).select(
+        "host", "sure", "text_key", F.posexplode(let(F.split(F.array_join("blocks", " "), " "), leading)).alias("at", "leading"),
+        F.lit(0).cast("long").alias("block"))
+    starts = F.transform(F.array_distinct("blocks"), lambda block: F.struct(
+        F.substring_index(block, " ", REPEAT).alias("leading"), F.xxhash64(block).alias("block")))
+    whole = _distinct(texts.where("sure").select("row", "host", "sure", "text_key", starts.alias("starts"))).select(
+        "host", "sure", "text_key", F.posexplode("starts").alias("at", "start"))
+    return anywhere.unionByName(whole.select("host", "sure", "text_key", "at", "start.*"))
+
+
+def _shared_by_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Stretches that neighbours in a sorted part of the array begin with, and how many pages these are from.
+
+    The first and last stretch of a batch may go on in another one, so they are given even for a single page.
+    """
+    before = None
     for batch in batches:
-        found = words.hash_words([" ".join(own).encode("utf-8", "replace") for own in batch])
-        suffixes = [words.runs(found.hashes[a:b], REPEAT).view(np.int64) for a, b in zip(found.first, found.first[1:])]
-        new = [np.isin(np.arange(len(own)), np.unique(own, return_index=True)[1]) for own in suffixes]
-        yield pd.DataFrame({"suffix": suffixes, "new": new})
+        if batch.empty:
+            continue
+        rows = batch[ORDER]
+        above = rows.shift()
+        if before is not None:
+            above.iloc[0] = before
+        before = rows.iloc[-1].tolist()
+        alike = rows.eq(above)
+        starts = ~alike[STRETCH].all(axis=1)
+        starts.iloc[0] = True
+        pages = (~alike.all(axis=1)).groupby(starts.cumsum()).sum().to_numpy()
+        found = rows.loc[starts, STRETCH].assign(n=pages)
+        edge = np.isin(np.arange(len(found)), (0, len(found) - 1))
+        yield found[edge | (pages > 1)]
 
 
 def _repeated_words(sizes: list[int], starts: np.ndarray) -> np.ndarray:
@@ -232,16 +282,21 @@ def _unique_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         yield pd.Series(out, dtype=object)
 
 
-def _without_repeated_blocks(articles: DataFrame) -> DataFrame:
-    """``articles`` (host, text_key, blocks and more) without the blocks that nearly all of a host's articles hold."""
-    hashes = F.transform(F.array_distinct("blocks"), lambda block: F.xxhash64(block))  # the texts stay where they are
-    distinct = articles.where(F.size("blocks") > 0).select("host", "text_key", hashes.alias("held")).dropDuplicates(
-        ["text_key"])
-    held = (distinct.select("host", F.explode("held").alias("block")).groupBy("host", "block")
-            .agg(F.count("*").alias("n")).where(F.col("n") >= ARTICLE_PAGES))
-    hosts = distinct.groupBy("host").agg(F.count("*").alias("pages"))
-    repeated = (held.join(hosts, "host").where(F.col("n") >= ARTICLE_SHARE * F.col("pages"))
-                .groupBy("host").agg(F.collect_list("block").alias("repeated")))  # no longer than a page has blocks
+def _repeated_stretches(texts: DataFrame) -> DataFrame:
+    """host, sure, leading, block: what so many of a host's ``texts`` repeat that it is boilerplate."""
+    shared = suffix_array(texts).select(*ORDER).mapInPandas(
+        _shared_by_neighbours, "host string, sure boolean, leading string, block long, n long")
+    held = shared.groupBy(*STRETCH).agg(F.sum("n").alias("n")).where("n > 1")
+    hosts = (texts.where(F.size("blocks") > 0).select("host", "sure", "text_key").distinct()
+             .groupBy("host", "sure").agg(F.count("*").alias("pages")))
+    least = F.when(F.col("sure"), F.greatest(F.lit(ARTICLE_PAGES), ARTICLE_SHARE * F.col("pages"))).otherwise(
+        F.greatest(F.least(F.lit(LEAST_PAGES), "pages"), PAGE_SHARE * F.col("pages")))
+    return held.join(hosts, ["host", "sure"]).where(F.col("n") >= least).select(*STRETCH)
+
+
+def _without_repeated_blocks(articles: DataFrame, repeats: DataFrame) -> DataFrame:
+    """``articles`` (host, blocks and more) without the blocks among the ``repeats`` of their host."""
+    repeated = repeats.groupBy("host").agg(F.collect_list("block").alias("repeated"))  # no longer than a page has blocks
     kept = F.filter("blocks", lambda block: ~F.array_contains("repeated", F.xxhash64(block)))
     return articles.join(bounded_broadcast(repeated), "host", "left").withColumn(
         "blocks", F.when(F.col("repeated").isNull(), F.col("blocks")).otherwise(kept))
@@ -253,22 +308,16 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page
     found = F.pandas_udf(_extract, "blocks array<string>, sure boolean")(F.col(page))
     cut = stored(pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), host.alias("host"),
                               found.alias("found"))
-                 .select("page_id", "url", "host", "found.*")
+                 .select("page_id", "url", "host", "found.*", F.monotonically_increasing_id().alias("row"))
                  .withColumn("text_key", F.xxhash64("host", "sure", "blocks")), "page_blocks")
-    distinct = cut.where(~F.col("sure") & (F.size("blocks") > 0)).dropDuplicates(["text_key"])
-    suffixes = (distinct.select("host", "text_key", F.pandas_udf(_suffixes, "suffix array<bigint>, new array<boolean>")(
-                    "blocks").alias("s"))
-                .select("host", "text_key", F.posexplode(F.arrays_zip("s.suffix", "s.new")).alias("at", "s"))
-                .select("host", "text_key", "at", "s.*"))
-    held = suffixes.groupBy("host", "suffix").agg(F.count_if("new").alias("n")).where("n > 1")
-    hosts = distinct.groupBy("host").agg(F.count("*").alias("pages"))
-    shared = (held.join(hosts, "host")
-              .where(F.col("n") >= F.greatest(F.least(F.lit(LEAST_PAGES), "pages"), PAGE_SHARE * F.col("pages")))
-              .select("host", "suffix"))
-    repeats = (suffixes.join(shared, ["host", "suffix"]).groupBy("text_key").agg(F.collect_list("at").alias("repeats")))
+    shared = stored(_repeated_stretches(cut), "page_repeats")
+    stretch = F.xxhash64("host", "leading").alias("stretch")
+    repeats = (_suffixes(cut.where(~F.col("sure"))).select("text_key", "at", stretch)
+               .join(bounded_broadcast(shared.where(~F.col("sure")).select(stretch)), "stretch")
+               .groupBy("text_key").agg(F.collect_list("at").alias("repeats")))
     text = F.pandas_udf(_unique_runs, "string")("blocks", "repeats")
     searched = cut.where(~F.col("sure")).join(repeats, "text_key", "left").select("page_id", "url", text.alias("text"))
-    articles = _without_repeated_blocks(cut.where("sure"))
+    articles = _without_repeated_blocks(cut.where("sure"), shared.where("sure"))
     return searched.unionByName(articles.select("page_id", "url", F.array_join("blocks", "\n").alias("text")))
 
 
