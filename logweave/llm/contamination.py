Benchmark decontamination: shuffle only texts that may match

Symptom: every document's text was shuffled twice to compare the few that may hold a benchmark passage.
Evidence: over 0.51 GB of documents 1,335 MB were shuffled, most of it text, for about 7,000 of 256,410 documents with candidate places.
Fix: a list of at most one million hash buckets, whatever the input, filters the texts before the shuffle; repeated rows are merged after the comparison.
Effect: at 0.6 GB of input CPU 461 -> 411 s, shuffle 1.41 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3041 -> 1942 s, shuffle 14.07 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 18.31 -> 18.32 GB, longest task 121 -> 27 s, peak JVM execution memory of a task 237 -> 169 MB; with hot keys, at 0.6 GB of input CPU 332 -> 257 s, shuffle 0.48 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 75 -> 101 MB.

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.keys import row_key, stored, table
-from logweave.operators.relational import bounded_broadcast
+from logweave.operators.relational import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 WINDOW = 13
 HIT_ONE_IN = 20  # a document is contaminated when one in so many words lies in a benchmark window
@@ -86,11 +86,16 @@ def _covered(spans: Column) -> Column:
 def phrase_matches(docs: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFrame:
     """Per document its exact window matches: ``spans`` (item_id, start, end) from candidate places.
 
-    ``candidates`` has doc, item and ``origin``, the place where the item's first word would stand.
+    ``candidates`` has doc, item and ``origin``, the place where the item's first word would stand. It is read twice.
     """
     offers = (candidates.join(items, "item")
               .groupBy("doc").agg(F.collect_list(F.struct("item_id", "words", "origin")).alias("offers")))
-    texts = docs.join(offers, "doc").select("doc", "offers", _exact_words(F.col("text")).alias("own"))
+    # Most texts have no candidate and need no shuffle. Every task gets the hash buckets of those that have one, which
+    # never are more than BROADCAST_ROW_LIMIT numbers; a few other texts share a bucket with them and leave at the join.
+    bucket = F.pmod(F.xxhash64("doc"), F.lit(BROADCAST_ROW_LIMIT)).alias("bucket")
+    taken = F.broadcast(candidates.select(bucket).distinct())
+    texts = (docs.select("*", bucket).join(taken, "bucket", "left_semi").join(offers.hint("merge"), "doc")
+             .select("doc", "offers", _exact_words(F.col("text")).alias("own")))
 
     def matches(offer: Column) -> Column:
         length = F.least(F.lit(WINDOW), F.size(offer["words"]))
@@ -104,7 +109,7 @@ def phrase_matches(docs: DataFrame, candidates: DataFrame, items: DataFrame) ->
                                                     offer["item_id"].alias("item_id")))
 
     found = texts.select("doc", F.flatten(F.transform("offers", matches)).alias("spans"))
-    return found.where(F.size("spans") > 0).groupBy("doc").agg(F.first("spans").alias("spans"))
+    return found.groupBy("doc").agg(F.first("spans").alias("spans")).where(F.size("spans") > 0)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -125,10 +130,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 
     needed = rare.groupBy("item").agg(F.least(F.lit(2), F.count("*")).alias("needed"),
                                       F.least(F.lit(NEAR_TERMS), F.count_distinct("term")).alias("near_needed"))
-    candidates = (met.groupBy("doc", "item", (F.col("pos") - F.col("place")).alias("origin"))
-                  .agg(F.count("*").alias("terms")).join(needed, "item")
-                  .where("terms >= needed").select("doc", "item", "origin"))
-    phrases = phrase_matches(keyed.dropDuplicates(["doc"]), candidates, items)
+    candidates = stored(met.groupBy("doc", "item", (F.col("pos") - F.col("place")).alias("origin"))
+                        .agg(F.count("*").alias("terms")).join(needed, "item")
+                        .where("terms >= needed").select("doc", "item", "origin"), "candidates")
+    phrases = phrase_matches(keyed, candidates, items)
 
     # Blocks of twice the distance, laid twice, so that every stretch of NEAR_WORDS lies inside one.
     blocks = F.array(F.floor(F.col("pos") / (2 * NEAR_WORDS)) * 2,
