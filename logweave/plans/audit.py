@@ -217,7 +217,7 @@ def entity_history(messages: DataFrame) -> DataFrame:
     moved on by the number of changes on its earlier days, so the
     changes of an entity that changes all the time are spread over tasks.
     """
-    v = valid_rows(messages.withColumn("_digest", F.sha2(F.col("value"), 256))
+    v = valid_rows(messages.withColumn("_digest", F.unhex(F.sha2(F.col("value"), 256)))
                    .withColumn("_size", F.octet_length("value")))
     order = ["_last_modified", "timestamp", "partition", "offset"]
     changes = (latest_per_key(v.select("_digest", "_size", *order, *AUDIT_COLUMNS), ["_digest", "_size"], order)
@@ -243,27 +243,29 @@ def audit_entity_history(spark: SparkSession, folder: str) -> DataFrame:
 # Fields of an entity that a change can alter.
 CHANGING_FIELDS = ["chain", "hotel", "brand", "region", "category", "subCategory",
                    "code1", "code2", "code3", "date1", "date2"]
+VERSIONS_TOGETHER = 100  # so many versions of an entity are compared in one group
+
+
+def in_spans(history: DataFrame) -> DataFrame:
+    """Versions of entities under ``_span``, a group of following ones; the last of a span is in the next one too."""
+    own, following = [F.floor((F.col("version") + n) / VERSIONS_TOGETHER) for n in (0, 1)]
+    return history.select("id", "version", "valid_from", "userId", "action", F.struct(*CHANGING_FIELDS).alias("_new"),
+                          own.alias("_own"), F.explode(F.array_distinct(F.array(own, following))).alias("_span"))
 
 
 def field_changes(history: DataFrame) -> DataFrame:
     """Fields in which a version of an entity differs from the one before it, with both values.
 
-    ``history`` comes from ``entity_history``. Each version is sent to its own number and to the next one, so
-    both sides of a comparison meet under (id, version) and an entity with many versions is spread over tasks.
+    ``history`` comes from ``entity_history``. Versions are compared within spans of their numbers, so an entity with
+    many versions is spread over tasks.
     """
-    fields = F.struct(*CHANGING_FIELDS)
-    sides = history.select("id", "valid_from", "userId", "action", fields.alias("_fields"),
-                           F.explode(F.array("version", F.col("version") + 1)).alias("_at"), "version")
-    own = F.col("version") == F.col("_at")
-    pairs = (sides.groupBy("id", "_at")
-             .agg(F.max(F.when(own, F.struct("valid_from", "userId", "action", "_fields"))).alias("_new"),
-                  F.max(F.when(~own, F.col("_fields"))).alias("_old"))
-             .where(F.col("_new").isNotNull() & F.col("_old").isNotNull()))
+    before = F.lag("_new").over(Window.partitionBy("id", "_span").orderBy("version"))
+    pairs = in_spans(history).withColumn("_old", before).where((F.col("_own") == F.col("_span")) & F.col("_old").isNotNull())
     compared = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"_old.{c}").alias("old_value"),
-                                  F.col(f"_new._fields.{c}").alias("new_value")) for c in CHANGING_FIELDS])
+                                  F.col(f"_new.{c}").alias("new_value")) for c in CHANGING_FIELDS])
     differing = F.filter(compared, lambda f: ~f["old_value"].eqNullSafe(f["new_value"]))
-    return (pairs.select("id", F.col("_at").alias("version"), F.explode(differing).alias("_f"), "_new")
-            .select("id", "version", "_f.*", F.col("_new.valid_from").alias("changed_at"), "_new.userId", "_new.action"))
+    return (pairs.select("id", "version", F.explode(differing).alias("_f"), "valid_from", "userId", "action")
+            .select("id", "version", "_f.*", F.col("valid_from").alias("changed_at"), "userId", "action"))
 
 
 @job

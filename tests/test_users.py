@@ -96,3 +96,15 @@ def test_applied_field_changes_give_the_latest_state(spark, sf001):
         state[change["id"]][change["field"]] = change["new_value"]
     latest = audit.audit_entity_latest(spark, sf001).collect()
     assert state == {r["id"]: {f: r[f] for f in audit.CHANGING_FIELDS} for r in latest}
+
+
+def test_versions_are_sent_on_once(spark):
+    """An entity made up for the test has more versions than are compared together, another one has a single version."""
+    fields = [F.lit(None).cast("string").alias(c) for c in audit.CHANGING_FIELDS if c != "code1"]
+    versions = spark.range(1, 2501).select(F.lit("busy").alias("id"), F.col("id").cast("int").alias("version")).union(
+        spark.range(1).select(F.lit("quiet"), F.lit(1)))
+    history = versions.select("*", F.current_timestamp().alias("valid_from"), F.lit("u").alias("userId"), F.lit("a").alias("action"),
+                              F.floor(F.col("version") / 2).cast("string").alias("code1"), *fields)
+    assert audit.in_spans(history).count() == 2501 + 2500 // audit.VERSIONS_TOGETHER
+    got = rows(audit.field_changes(history).select("id", "version", "field", "old_value", "new_value"))
+    assert sorted(got) == [("busy", v, "code1", str(v // 2 - 1), str(v // 2)) for v in range(2, 2501, 2)]
